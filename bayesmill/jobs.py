@@ -280,3 +280,102 @@ def test_fold_rotation(spark, data_dir, cfg=ExperimentConfig()) -> DataFrame:
             F.lit(fold).alias("test_fold"), "phase", *SUMMARY).drop("n")
         out = rows if out is None else out.unionByName(rows)
     return out
+
+
+# -- profiles --------------------------------------------------------------
+from bayesmill.functions.text import UNICODE_WORD, term_hash, unicode_term_of  # noqa: E402
+from bayesmill.operators import profile  # noqa: E402
+from bayesmill.operators.text import kept_terms, term_counts as count_terms  # noqa: E402
+
+
+def term_class_frequencies(spark, data_dir, cfg=ExperimentConfig()) -> DataFrame:
+    return profile.term_class_frequencies(counts_of(spark, data_dir, cfg))
+
+
+def top_class_terms(spark, data_dir, cfg=ExperimentConfig()) -> DataFrame:
+    return profile.top_class_terms(counts_of(spark, data_dir, cfg))
+
+
+def hash_collision_profile(spark, data_dir, cfg=ExperimentConfig()) -> DataFrame:
+    return profile.hash_collision_profile(counts_of(spark, data_dir, cfg), cfg.sizes)
+
+
+def all_zero_documents(spark, data_dir, cfg=ExperimentConfig()) -> DataFrame:
+    from bayesmill.operators.features import hash_cells
+    counts = counts_of(spark, data_dir, cfg)
+    return profile.all_zero_documents(counts, hash_cells(counts, cfg.sizes, signed=True))
+
+
+def fold_profile(spark, data_dir, cfg=ExperimentConfig()) -> DataFrame:
+    mf, sl = inputs(spark, data_dir)
+    docs = mail.scan_corpus(mf, cfg.root, cfg.marker)
+    counts = count_terms(docs, stop_words_for(sl, cfg.stop_list))
+    return profile.fold_profile(docs, counts)
+
+
+def stopword_hits(spark, data_dir, cfg=ExperimentConfig()) -> DataFrame:
+    from bayesmill.operators.text import stopword_values
+    mf, sl = inputs(spark, data_dir)
+    stop = mail.scan_stopwords(sl, cfg.stop_list)
+    words = stopword_values(stop)
+    terms = normalize_terms(tokenize(mail.scan_corpus(mf, cfg.root, cfg.marker)))
+    return profile.stopword_hits(terms, stop, words)
+
+
+def duplicate_texts(spark, data_dir, cfg=ExperimentConfig()) -> DataFrame:
+    return profile.duplicate_texts(documents(spark, data_dir, cfg))
+
+
+def leakage_check(spark, data_dir, cfg=ExperimentConfig()) -> DataFrame:
+    return profile.leakage_check(documents(spark, data_dir, cfg), cfg.test_fold)
+
+
+def unicode_term_counts(spark, data_dir, cfg=ExperimentConfig()) -> DataFrame:
+    mf, sl = inputs(spark, data_dir)
+    docs = mail.scan_corpus(mf, cfg.root, cfg.marker)
+    return count_terms(docs, stop_words_for(sl, cfg.stop_list), pattern=UNICODE_WORD,
+                       term_fn=unicode_term_of).select("doc_id", "fold", "label", "term", "n")
+
+
+def approx_distinct_terms(spark, data_dir, cfg=ExperimentConfig()) -> DataFrame:
+    return profile.approx_distinct_terms(counts_of(spark, data_dir, cfg))
+
+
+def approx_top_terms(spark, data_dir, cfg=ExperimentConfig()) -> DataFrame:
+    return profile.approx_top_terms(counts_of(spark, data_dir, cfg))
+
+
+def approx_length_quantiles(spark, data_dir, cfg=ExperimentConfig()) -> DataFrame:
+    return profile.approx_length_quantiles(counts_of(spark, data_dir, cfg))
+
+
+def spam_indicative_terms(spark, data_dir, cfg=ExperimentConfig(), k: int = 20) -> DataFrame:
+    """Vocabulary terms whose exact-vocabulary weights most favour spam, and ham."""
+    mf, sl = inputs(spark, data_dir)
+    lex = LexiconExperiment(spark, mf, sl, cfg)
+    terms = lex.full_model_terms()
+    odds = terms.where(F.col("t0").isNotNull() & F.col("t1").isNotNull()).select(
+        "term", (F.col("t1") - F.col("t0")).alias("log_odds"))
+    spam = profile.ranked(odds, [F.col("log_odds").desc(), F.col("term").asc()], k).withColumn("direction", F.lit("spam"))
+    ham = profile.ranked(odds, [F.col("log_odds").asc(), F.col("term").asc()], k).withColumn("direction", F.lit("ham"))
+    return spam.unionByName(ham).select("direction", F.col("rank").cast("int"), "term", "log_odds")
+
+
+def spam_indicative_buckets(spark, data_dir, cfg=ExperimentConfig(), k: int = 10) -> DataFrame:
+    """Per size, the buckets whose weights most favour spam, with the terms hashed into them."""
+    ex = experiment(spark, data_dir, cfg)
+    model = ex.models(with_all=True, laps=[])
+    odds = model.where(F.col("t0").isNotNull() & F.col("t1").isNotNull()).select(
+        "num_features", "idx", (F.col("t1") - F.col("t0")).alias("log_odds"))
+    # At most sum(sizes) rows per window: bounded by the parameters.
+    w = Window.partitionBy("num_features").orderBy(F.col("log_odds").desc(), F.col("idx").asc())
+    top = odds.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    terms = (counts_of(spark, data_dir, cfg).select("term").distinct()
+             .select("term", term_hash("term").alias("_h"),
+                     F.explode(F.array(*[F.lit(s) for s in cfg.sizes])).alias("num_features"))
+             .select("term", "num_features", (F.col("_h") % F.col("num_features")).alias("idx")))
+    in_top = (terms.join(F.broadcast(top.select("num_features", "idx")), ["num_features", "idx"])
+              .groupBy("num_features", "idx").agg(F.sort_array(F.collect_set("term")).alias("terms")))
+    return (top.join(in_top, ["num_features", "idx"], "left")
+            .select("num_features", F.col("rank").cast("int"), "idx", "log_odds",
+                    F.coalesce("terms", F.array().cast("array<string>")).alias("terms")))
