@@ -1,0 +1,375 @@
+"""DuckDB statements of what the default jobs return, used as independent checks.
+
+Each constant is plain SQL over the input tables registered as views under
+their names (mail_files, stop_lists).  They restate the rules brute-force:
+every lap's model is fitted from its own training rows instead of from
+per-fold differences, so agreement with the Spark jobs tests the algebra too.
+Defaults: root mailcorpus/bare, stop list 'short', test fold part1, hash sizes
+100, 300, 1000, 3000, 10000, signed hashing, smoothing 1.
+"""
+
+from __future__ import annotations
+
+ROOT = "mailcorpus/bare"
+STOP = "short"
+TEST = "part1"
+SIZES = "[100, 300, 1000, 3000, 10000]"
+
+# Documents, stop words, kept occurrences and term counts.
+CORPUS_CTES = f"""
+files AS (
+  SELECT path, modified_at, body, string_split(substr(path, {len(ROOT) + 2}), '/') AS parts
+  FROM mail_files WHERE starts_with(path, '{ROOT}/')
+),
+docs AS (
+  SELECT path AS doc_id, parts[1] AS fold, parts[2] AS name,
+         CASE WHEN contains(parts[2], 'spmsg') THEN 1 ELSE 0 END AS label,
+         body AS text, modified_at
+  FROM files
+  WHERE len(parts) = 2 AND NOT starts_with(parts[2], '_') AND NOT starts_with(parts[2], '.')
+  QUALIFY row_number() OVER (PARTITION BY path ORDER BY modified_at DESC) = 1
+),
+stop AS (
+  SELECT DISTINCT unnest(regexp_split_to_array(line, '[^A-Za-z0-9_]+')) AS word
+  FROM stop_lists WHERE list_name = '{STOP}'
+),
+toks AS (
+  SELECT doc_id, fold, label, unnest(regexp_extract_all(text, '[A-Za-z0-9_]+')) AS token FROM docs
+),
+occ AS (SELECT *, regexp_replace(lower(token), 's$', '') AS term FROM toks),
+kept AS (
+  SELECT * FROM occ
+  WHERE token NOT IN (SELECT word FROM stop) AND term NOT IN (SELECT word FROM stop)
+),
+counts AS (SELECT doc_id, fold, label, term, count(*)::BIGINT AS n FROM kept GROUP BY ALL),
+doclist AS (SELECT DISTINCT doc_id, fold, label FROM counts)
+"""
+
+# Signed hashed cells (zero buckets kept) at every size.
+CELLS_CTES = f"""
+sizes AS (SELECT unnest({SIZES}) AS nf),
+hashed AS (
+  SELECT doc_id, fold, label, ('0x' || substr(md5(term), 1, 15))::BIGINT AS h, n,
+         CASE WHEN length(term) % 2 = 1 THEN 1 ELSE -1 END AS sgn
+  FROM counts
+),
+cells AS (
+  SELECT doc_id, fold, label, nf::INTEGER AS num_features, (h % nf)::BIGINT AS idx,
+         abs(sum(n * sgn))::BIGINT AS value, sum(n)::BIGINT AS uvalue
+  FROM hashed CROSS JOIN sizes GROUP BY ALL
+)
+"""
+
+# One model per lap (and '/' for all non-test folds), each fitted from its own rows.
+MODEL_CTES = f"""
+laps AS (SELECT DISTINCT fold AS lap FROM doclist WHERE fold <> '{TEST}'),
+specs AS (SELECT lap AS model, lap AS excl FROM laps UNION ALL SELECT '/' AS model, NULL AS excl),
+mdocs AS (
+  SELECT s.model, sum((d.label = 0)::INT)::BIGINT AS d0, sum((d.label = 1)::INT)::BIGINT AS d1
+  FROM specs s JOIN doclist d ON d.fold <> '{TEST}' AND (s.excl IS NULL OR d.fold <> s.excl)
+  GROUP BY s.model
+),
+mmass AS (
+  SELECT s.model, c.num_features, c.idx,
+         sum(CASE WHEN c.label = 0 THEN c.value ELSE 0 END)::BIGINT AS m0,
+         sum(CASE WHEN c.label = 1 THEN c.value ELSE 0 END)::BIGINT AS m1
+  FROM specs s JOIN cells c ON c.fold <> '{TEST}' AND (s.excl IS NULL OR c.fold <> s.excl)
+  GROUP BY ALL
+),
+mtot AS (SELECT model, num_features, sum(m0) AS tot0, sum(m1) AS tot1 FROM mmass GROUP BY ALL),
+grid AS (
+  SELECT d.model, s.nf::INTEGER AS num_features, unnest(generate_series(0, s.nf - 1))::BIGINT AS idx
+  FROM mdocs d CROSS JOIN sizes s
+),
+model AS (
+  SELECT g.model, g.num_features, g.idx, d.d0, d.d1,
+         coalesce(m.m0, 0) AS mass0, coalesce(m.m1, 0) AS mass1,
+         CASE WHEN d.d0 > 0 THEN ln((d.d0 + 1.0) / (d.d0 + d.d1 + (d.d0 > 0)::INT + (d.d1 > 0)::INT)) END AS p0,
+         CASE WHEN d.d1 > 0 THEN ln((d.d1 + 1.0) / (d.d0 + d.d1 + (d.d0 > 0)::INT + (d.d1 > 0)::INT)) END AS p1,
+         CASE WHEN d.d0 > 0 THEN ln((coalesce(m.m0, 0) + 1.0) / (t.tot0 + g.num_features)) END AS t0,
+         CASE WHEN d.d1 > 0 THEN ln((coalesce(m.m1, 0) + 1.0) / (t.tot1 + g.num_features)) END AS t1
+  FROM grid g JOIN mdocs d USING (model) JOIN mtot t USING (model, num_features)
+  LEFT JOIN mmass m USING (model, num_features, idx)
+),
+assigned AS (
+  SELECT doc_id, fold, label, fold AS model, 'lap' AS phase FROM doclist WHERE fold <> '{TEST}'
+  UNION ALL
+  SELECT doc_id, fold, label, (SELECT max(lap) FROM laps) AS model, 'holdout' FROM doclist WHERE fold = '{TEST}'
+  UNION ALL
+  SELECT doc_id, fold, label, '/' AS model, 'refit' FROM doclist WHERE fold = '{TEST}'
+),
+scores AS (
+  SELECT a.phase, a.model, a.doc_id, a.fold, a.label, c.num_features,
+         max(m.p0) + sum(c.value * m.t0) AS score_0, max(m.p1) + sum(c.value * m.t1) AS score_1
+  FROM assigned a JOIN cells c USING (doc_id)
+  JOIN model m ON m.model = a.model AND m.num_features = c.num_features AND m.idx = c.idx
+  GROUP BY ALL
+),
+pred AS (
+  SELECT *, CASE WHEN score_0 IS NULL THEN 1 WHEN score_1 IS NULL THEN 0
+                 WHEN score_1 > score_0 THEN 1 ELSE 0 END AS prediction
+  FROM scores
+)
+"""
+
+
+def _with(*parts: str) -> str:
+    return "WITH " + ",".join(parts)
+
+
+def _summary(source: str, keys: str) -> str:
+    """Confusion counts and the four summary ratios of ``source`` grouped by ``keys``."""
+    return f"""
+SELECT {keys}, tp, fp, fn, tn, tp + fp + fn + tn AS n,
+       CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp / (tp + fn) END AS recall,
+       CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp / (tp + fp) END AS precision,
+       CASE WHEN 2 * tp + fp + fn = 0 THEN 0.0 ELSE 2 * tp / (2 * tp + fp + fn) END AS f1,
+       CASE WHEN tp + fp + fn + tn = 0 THEN 0.0 ELSE (tp + tn) / (tp + fp + fn + tn) END AS accuracy
+FROM (
+  SELECT {keys},
+         count_if(label = 1 AND prediction = 1)::BIGINT AS tp, count_if(label = 0 AND prediction = 1)::BIGINT AS fp,
+         count_if(label = 1 AND prediction = 0)::BIGINT AS fn, count_if(label = 0 AND prediction = 0)::BIGINT AS tn
+  FROM {source} GROUP BY ALL
+)"""
+
+
+SCAN_CORPUS_SQL = _with(CORPUS_CTES) + " SELECT doc_id, fold, name, label, text, modified_at FROM docs"
+
+SCAN_STOPWORDS_SQL = _with(CORPUS_CTES) + " SELECT word FROM stop"
+
+LABEL_FROM_NAME_SQL = """
+SELECT path, name, CASE WHEN contains(name, 'spmsg') THEN 1 ELSE 0 END AS label
+FROM (SELECT DISTINCT path, regexp_extract(path, '[^/]*$') AS name FROM mail_files)
+"""
+
+TOKENIZE_SQL = _with(CORPUS_CTES) + """
+SELECT doc_id, unnest(generate_series(0, len(t) - 1))::INTEGER AS pos, unnest(t) AS token
+FROM (SELECT doc_id, regexp_extract_all(text, '[A-Za-z0-9_]+') AS t FROM docs WHERE text IS NOT NULL)
+"""
+
+NORMALIZE_TERMS_SQL = f"SELECT doc_id, pos, token, regexp_replace(lower(token), 's$', '') AS term FROM ({TOKENIZE_SQL})"
+
+REMOVE_STOPWORDS_SQL = _with(CORPUS_CTES) + f"""
+SELECT * FROM ({NORMALIZE_TERMS_SQL}) x
+WHERE token NOT IN (SELECT word FROM stop) AND term NOT IN (SELECT word FROM stop)
+"""
+
+TERM_COUNTS_SQL = _with(CORPUS_CTES) + " SELECT doc_id, fold, label, term, n FROM counts"
+
+CORPUS_STATS_SQL = _with(CORPUS_CTES) + """
+SELECT sum(n)::BIGINT AS n_tokens, count(DISTINCT term)::BIGINT AS n_terms, count(DISTINCT doc_id)::BIGINT AS n_docs
+FROM counts
+"""
+
+BUILD_VOCABULARY_SQL = _with(CORPUS_CTES) + f"""
+SELECT term, (row_number() OVER (ORDER BY term) - 1)::BIGINT AS idx
+FROM (SELECT DISTINCT term FROM counts WHERE fold <> '{TEST}')
+"""
+
+HOLDOUT_SPLIT_SQL = _with(CORPUS_CTES) + f"""
+SELECT doc_id, fold, label, CASE WHEN fold = '{TEST}' THEN 'test' ELSE 'train' END AS role FROM doclist
+"""
+
+HASH_FEATURES_SIGNED_SQL = _with(CORPUS_CTES, CELLS_CTES) + """
+SELECT doc_id, fold, label, num_features, idx, value FROM cells WHERE num_features = 1000 AND value <> 0
+"""
+
+HASH_FEATURES_UNSIGNED_SQL = _with(CORPUS_CTES, CELLS_CTES) + """
+SELECT doc_id, fold, label, num_features, idx, uvalue AS value FROM cells WHERE num_features = 1000 AND uvalue <> 0
+"""
+
+HASH_FEATURE_GRID_SQL = _with(CORPUS_CTES, CELLS_CTES) + """
+SELECT doc_id, fold, label, num_features, idx, value FROM cells WHERE value <> 0
+"""
+
+UNION_FOLDS_SQL = _with(CORPUS_CTES, CELLS_CTES) + f"""
+SELECT doc_id, fold, label, num_features, idx, value FROM cells WHERE value <> 0 AND fold <> '{TEST}'
+"""
+
+LEXICON_FEATURES_SQL = _with(CORPUS_CTES) + f""",
+vocab AS (
+  SELECT term, (row_number() OVER (ORDER BY term) - 1)::BIGINT AS idx
+  FROM (SELECT DISTINCT term FROM counts WHERE fold <> '{TEST}')
+)
+SELECT c.doc_id, c.fold, c.label, (SELECT count(*) FROM vocab)::INTEGER AS num_features, v.idx, c.n AS value
+FROM counts c JOIN vocab v USING (term)
+"""
+
+FOLD_TRAINING_SETS_SQL = _with(CORPUS_CTES) + f"""
+SELECT l.lap, d.doc_id, d.fold, d.label
+FROM (SELECT DISTINCT fold AS lap FROM doclist WHERE fold <> '{TEST}') l
+JOIN doclist d ON d.fold <> '{TEST}' AND d.fold <> l.lap
+"""
+
+TRAIN_NAIVE_BAYES_SQL = _with(CORPUS_CTES, CELLS_CTES, MODEL_CTES) + """
+SELECT num_features, 0 AS label, idx, d0 AS n_docs, mass0 AS mass, p0 AS log_prior, t0 AS log_theta
+FROM model WHERE model = '/' AND d0 > 0
+UNION ALL
+SELECT num_features, 1 AS label, idx, d1 AS n_docs, mass1 AS mass, p1 AS log_prior, t1 AS log_theta
+FROM model WHERE model = '/' AND d1 > 0
+"""
+
+DOCUMENT_SCORES_SQL = _with(CORPUS_CTES, CELLS_CTES, MODEL_CTES) + """
+SELECT doc_id, num_features, label, score_0, score_1, score_1 - score_0 AS margin, prediction
+FROM pred WHERE phase = 'refit'
+"""
+
+PREDICT_SQL = _with(CORPUS_CTES, CELLS_CTES, MODEL_CTES) + """
+SELECT doc_id, num_features, label, prediction FROM pred WHERE phase = 'refit'
+"""
+
+CONFUSION_MATRIX_SQL = _with(CORPUS_CTES, CELLS_CTES, MODEL_CTES) + """
+SELECT num_features,
+       count_if(label = 0 AND prediction = 0)::BIGINT AS tn, count_if(label = 0 AND prediction = 1)::BIGINT AS fp,
+       count_if(label = 1 AND prediction = 0)::BIGINT AS fn, count_if(label = 1 AND prediction = 1)::BIGINT AS tp
+FROM pred WHERE phase = 'refit' GROUP BY num_features
+"""
+
+CV_PREDICTIONS_SQL = _with(CORPUS_CTES, CELLS_CTES, MODEL_CTES) + """
+SELECT model AS lap, doc_id, num_features, label, prediction FROM pred WHERE phase = 'lap'
+"""
+
+MISCLASSIFIED_DOCUMENTS_SQL = _with(CORPUS_CTES, CELLS_CTES, MODEL_CTES) + """
+SELECT model AS lap, doc_id, num_features, label, CASE WHEN label = 0 THEN 'fp' ELSE 'fn' END AS error,
+       score_1 - score_0 AS margin
+FROM pred WHERE phase = 'lap' AND prediction <> label
+"""
+
+CROSS_VALIDATE_SQL = _with(CORPUS_CTES, CELLS_CTES, MODEL_CTES) + _summary(
+    "(SELECT model AS lap, num_features, label, prediction FROM pred WHERE phase = 'lap')", "lap, num_features")
+
+POOLED_CV_SUMMARY_SQL = _with(CORPUS_CTES, CELLS_CTES, MODEL_CTES) + _summary(
+    "(SELECT num_features, label, prediction FROM pred WHERE phase = 'lap')", "num_features")
+
+HOLDOUT_EVALUATION_SQL = _with(CORPUS_CTES, CELLS_CTES, MODEL_CTES) + _summary(
+    "(SELECT num_features, label, prediction FROM pred WHERE phase = 'holdout')", "num_features")
+
+MEAN_CV_SUMMARY_SQL = f"""
+SELECT num_features, count(*)::BIGINT AS n_laps, avg(recall) AS mean_recall, avg(precision) AS mean_precision,
+       avg(f1) AS mean_f1, avg(accuracy) AS mean_accuracy
+FROM ({CROSS_VALIDATE_SQL}) GROUP BY num_features
+"""
+
+RESULTS_REPORT_SQL = _with(CORPUS_CTES, CELLS_CTES, MODEL_CTES) + f""",
+lap_rows AS ({_summary("(SELECT model AS lap, num_features, label, prediction FROM pred WHERE phase = 'lap')",
+                       "lap, num_features")}),
+pooled_rows AS ({_summary("(SELECT num_features, label, prediction FROM pred WHERE phase = 'lap')", "num_features")}),
+hold_rows AS ({_summary("(SELECT num_features, label, prediction FROM pred WHERE phase = 'holdout')", "num_features")})
+SELECT phase, lap, num_features, true AS signed, tp, fp, fn, tn,
+       round(recall, 3) AS recall, round(precision, 3) AS precision, round(f1, 3) AS f1,
+       round(accuracy, 3) AS accuracy
+FROM (
+  SELECT 'lap' AS phase, lap, num_features, tp, fp, fn, tn, recall, precision, f1, accuracy FROM lap_rows
+  UNION ALL
+  SELECT 'pooled', NULL, num_features, tp, fp, fn, tn, recall, precision, f1, accuracy FROM pooled_rows
+  UNION ALL
+  SELECT 'holdout', NULL, num_features, tp, fp, fn, tn, recall, precision, f1, accuracy FROM hold_rows
+)
+"""
+
+TERM_CLASS_FREQUENCIES_SQL = _with(CORPUS_CTES) + """
+SELECT term, count_if(label = 1)::BIGINT AS df_spam, count_if(label = 0)::BIGINT AS df_ham,
+       sum(CASE WHEN label = 1 THEN n ELSE 0 END)::BIGINT AS n_spam,
+       sum(CASE WHEN label = 0 THEN n ELSE 0 END)::BIGINT AS n_ham
+FROM counts GROUP BY term
+"""
+
+TOP_CLASS_TERMS_SQL = _with(CORPUS_CTES) + """
+SELECT label, rank, term, df, n_total FROM (
+  SELECT label, term, df, n_total,
+         row_number() OVER (PARTITION BY label ORDER BY df DESC, n_total DESC, term)::INTEGER AS rank
+  FROM (SELECT label, term, count(*)::BIGINT AS df, sum(n)::BIGINT AS n_total FROM counts GROUP BY ALL)
+) WHERE rank <= 20
+"""
+
+HASH_COLLISION_PROFILE_SQL = _with(CORPUS_CTES) + f"""
+SELECT num_features, sum(k)::BIGINT AS n_terms, count(*)::BIGINT AS buckets_used, max(k)::BIGINT AS max_terms,
+       sum(CASE WHEN k > 1 THEN k ELSE 0 END)::BIGINT AS colliding_terms
+FROM (
+  SELECT nf::INTEGER AS num_features, h % nf AS idx, count(*) AS k
+  FROM (SELECT DISTINCT ('0x' || substr(md5(term), 1, 15))::BIGINT AS h, term FROM counts)
+  CROSS JOIN (SELECT unnest({SIZES}) AS nf) GROUP BY ALL
+) GROUP BY num_features
+"""
+
+ALL_ZERO_DOCUMENTS_SQL = _with(CORPUS_CTES, CELLS_CTES) + """
+SELECT z.doc_id, z.num_features, z.fold, z.label, s.n_terms, s.n_tokens
+FROM (SELECT doc_id, fold, label, num_features FROM cells GROUP BY ALL HAVING max(value) = 0) z
+JOIN (SELECT doc_id, count(*)::BIGINT AS n_terms, sum(n)::BIGINT AS n_tokens FROM counts GROUP BY doc_id) s
+USING (doc_id)
+"""
+
+FOLD_PROFILE_SQL = _with(CORPUS_CTES) + """
+SELECT f.fold, f.n_files, coalesce(s.n_docs, 0)::BIGINT AS n_docs, coalesce(s.n_spam, 0)::BIGINT AS n_spam,
+       coalesce(s.n_ham, 0)::BIGINT AS n_ham, coalesce(s.n_tokens, 0)::BIGINT AS n_tokens,
+       coalesce(t.n_terms, 0)::BIGINT AS n_terms, f.n_non_ascii, f.n_null
+FROM (
+  SELECT fold, count(*)::BIGINT AS n_files,
+         count_if(regexp_matches(text, '[^\\x00-\\x7F]'))::BIGINT AS n_non_ascii,
+         count_if(text IS NULL)::BIGINT AS n_null
+  FROM docs GROUP BY fold
+) f
+LEFT JOIN (
+  SELECT fold, count(*) AS n_docs, count_if(label = 1) AS n_spam, count_if(label = 0) AS n_ham, sum(n) AS n_tokens
+  FROM (SELECT doc_id, fold, label, sum(n) AS n FROM counts GROUP BY ALL) GROUP BY fold
+) s USING (fold)
+LEFT JOIN (SELECT fold, count(DISTINCT term) AS n_terms FROM counts GROUP BY fold) t USING (fold)
+"""
+
+STOPWORD_HITS_SQL = _with(CORPUS_CTES) + """
+SELECT s.word, (SELECT count(*) FROM occ WHERE token = s.word)::BIGINT AS token_hits,
+       (SELECT count(*) FROM occ WHERE term = s.word)::BIGINT AS term_hits
+FROM stop s
+"""
+
+DUPLICATE_TEXTS_SQL = _with(CORPUS_CTES) + """
+SELECT min(doc_id) AS first_doc, count(*)::BIGINT AS n_docs, list_sort(list(DISTINCT doc_id)) AS doc_ids,
+       list_sort(list(DISTINCT fold)) AS folds, count(DISTINCT label)::INTEGER AS n_labels,
+       length(text)::BIGINT AS text_chars
+FROM docs WHERE text IS NOT NULL GROUP BY text HAVING count(*) > 1
+"""
+
+LEAKAGE_CHECK_SQL = _with(CORPUS_CTES) + f"""
+SELECT t.doc_id AS test_doc, r.doc_id AS train_doc, r.fold AS train_fold, t.label = r.label AS same_label
+FROM docs t JOIN docs r ON t.text = r.text
+WHERE t.fold = '{TEST}' AND r.fold <> '{TEST}'
+"""
+
+# Query name -> statement, for the jobs whose defaults these statements follow.
+ORACLES = {
+    "scan_corpus": SCAN_CORPUS_SQL,
+    "scan_stopwords": SCAN_STOPWORDS_SQL,
+    "label_from_name": LABEL_FROM_NAME_SQL,
+    "tokenize": TOKENIZE_SQL,
+    "normalize_terms": NORMALIZE_TERMS_SQL,
+    "remove_stopwords": REMOVE_STOPWORDS_SQL,
+    "term_counts": TERM_COUNTS_SQL,
+    "corpus_stats": CORPUS_STATS_SQL,
+    "build_vocabulary": BUILD_VOCABULARY_SQL,
+    "holdout_split": HOLDOUT_SPLIT_SQL,
+    "hash_features_signed": HASH_FEATURES_SIGNED_SQL,
+    "hash_features_unsigned": HASH_FEATURES_UNSIGNED_SQL,
+    "hash_feature_grid": HASH_FEATURE_GRID_SQL,
+    "union_folds": UNION_FOLDS_SQL,
+    "lexicon_features": LEXICON_FEATURES_SQL,
+    "fold_training_sets": FOLD_TRAINING_SETS_SQL,
+    "train_naive_bayes": TRAIN_NAIVE_BAYES_SQL,
+    "document_scores": DOCUMENT_SCORES_SQL,
+    "predict": PREDICT_SQL,
+    "confusion_matrix": CONFUSION_MATRIX_SQL,
+    "cv_predictions": CV_PREDICTIONS_SQL,
+    "misclassified_documents": MISCLASSIFIED_DOCUMENTS_SQL,
+    "cross_validate": CROSS_VALIDATE_SQL,
+    "pooled_cv_summary": POOLED_CV_SUMMARY_SQL,
+    "holdout_evaluation": HOLDOUT_EVALUATION_SQL,
+    "mean_cv_summary": MEAN_CV_SUMMARY_SQL,
+    "results_report": RESULTS_REPORT_SQL,
+    "term_class_frequencies": TERM_CLASS_FREQUENCIES_SQL,
+    "top_class_terms": TOP_CLASS_TERMS_SQL,
+    "hash_collision_profile": HASH_COLLISION_PROFILE_SQL,
+    "all_zero_documents": ALL_ZERO_DOCUMENTS_SQL,
+    "fold_profile": FOLD_PROFILE_SQL,
+    "stopword_hits": STOPWORD_HITS_SQL,
+    "duplicate_texts": DUPLICATE_TEXTS_SQL,
+    "leakage_check": LEAKAGE_CHECK_SQL,
+}

@@ -1,0 +1,56 @@
+"""Every job with a DuckDB statement returns exactly the statement's rows at sf0.01."""
+
+from __future__ import annotations
+
+import pytest
+
+from bayesmill import jobs
+from bayesmill.reference_sql import ORACLES
+from tests.compare import diff, duck, rows_of_duck, rows_of_spark
+
+JOBS = {
+    "scan_corpus": jobs.scan_corpus,
+    "scan_stopwords": jobs.scan_stopwords,
+    "label_from_name": jobs.label_from_name,
+    "tokenize": jobs.tokenize_job,
+    "normalize_terms": jobs.normalize_terms_job,
+    "remove_stopwords": jobs.remove_stopwords_job,
+    "term_counts": jobs.term_counts_job,
+    "corpus_stats": jobs.corpus_stats_job,
+    "build_vocabulary": jobs.build_vocabulary_job,
+    "holdout_split": jobs.holdout_split,
+    "hash_features_signed": jobs.hash_features_signed,
+    "hash_features_unsigned": jobs.hash_features_unsigned,
+    "hash_feature_grid": jobs.hash_feature_grid_job,
+    "union_folds": jobs.union_folds,
+    "lexicon_features": jobs.lexicon_features_job,
+    "fold_training_sets": jobs.fold_training_sets,
+    "train_naive_bayes": jobs.train_naive_bayes,
+    "document_scores": jobs.document_scores,
+    "predict": jobs.predict,
+    "confusion_matrix": jobs.confusion_matrix,
+    "cv_predictions": jobs.cv_predictions,
+    "misclassified_documents": jobs.misclassified_documents,
+    "cross_validate": jobs.cross_validate,
+    "pooled_cv_summary": jobs.pooled_cv_summary,
+    "holdout_evaluation": jobs.holdout_evaluation,
+    "mean_cv_summary": jobs.mean_cv_summary,
+    "results_report": jobs.results_report,
+    "term_class_frequencies": jobs.term_class_frequencies,
+    "top_class_terms": jobs.top_class_terms,
+    "hash_collision_profile": jobs.hash_collision_profile,
+    "all_zero_documents": jobs.all_zero_documents,
+    "fold_profile": jobs.fold_profile,
+    "stopword_hits": jobs.stopword_hits,
+    "duplicate_texts": jobs.duplicate_texts,
+    "leakage_check": jobs.leakage_check,
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(ORACLES))
+def test_job_matches_sql(spark, data_root, name, folder):
+    data_dir = f"{data_root}/{folder}" if folder != "odd" else f"{data_root.rstrip('/')}/odd"
+    got = rows_of_spark(JOBS[name](spark, data_dir))
+    want = rows_of_duck(duck(data_dir), ORACLES[name])
+    assert got == want, diff(got, want)
