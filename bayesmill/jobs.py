@@ -379,3 +379,125 @@ def spam_indicative_buckets(spark, data_dir, cfg=ExperimentConfig(), k: int = 10
     return (top.join(in_top, ["num_features", "idx"], "left")
             .select("num_features", F.col("rank").cast("int"), "idx", "log_odds",
                     F.coalesce("terms", F.array().cast("array<string>")).alias("terms")))
+
+
+# -- stored tables and whole runs -----------------------------------------
+from bayesmill.plans import ingest as ingest_plan  # noqa: E402
+from bayesmill.plans import runs, stores  # noqa: E402
+from bayesmill.session import work_folder  # noqa: E402
+from bayesmill.sources.results import read_results  # noqa: E402
+
+
+def feature_store_build(spark, data_dir, cfg=ExperimentConfig(), folder: str | None = None) -> DataFrame:
+    mf, sl = inputs(spark, data_dir)
+    return stores.build_feature_store(spark, mf, sl, cfg, folder or work_folder(spark, "features"))
+
+
+def model_store_build(spark, data_dir, cfg=ExperimentConfig(), folder: str | None = None) -> DataFrame:
+    mf, sl = inputs(spark, data_dir)
+    return stores.build_model_store(spark, mf, sl, cfg, folder or work_folder(spark, "model"))
+
+
+def classified_inbox(spark, data_dir, size: int = 1000, cfg=ExperimentConfig(),
+                     model_folder: str | None = None, out_folder: str | None = None) -> DataFrame:
+    """Score each message once with the stored model; returns the predictions table with sender."""
+    mf, sl = inputs(spark, data_dir)
+    model_folder = model_folder or work_folder(spark, "model")
+    if not stores.exists(spark, model_folder):
+        stores.build_model_store(spark, mf, sl, cfg.with_(sizes=(size,)), model_folder)
+    model = spark.read.parquet(model_folder)
+    messages = stores.first_deliveries(read_table(spark, data_dir, "inbox_events"))
+    scored = stores.score_messages(messages, model, stop_words_for(sl, cfg.stop_list), size, cfg.signed)
+    out_folder = out_folder or work_folder(spark, "inbox-predictions")
+    (scored.select("message_id", "event_id", "mailbox", "received_at", "sender", "n_terms", "prediction")
+     .write.mode("overwrite").parquet(out_folder))
+    return spark.read.parquet(out_folder)
+
+
+def classify_inbox(spark, data_dir) -> DataFrame:
+    return classified_inbox(spark, data_dir).select("message_id", "event_id", "mailbox", "received_at",
+                                                    "n_terms", "prediction")
+
+
+def inbox_sender_summary(spark, data_dir) -> DataFrame:
+    return classified_inbox(spark, data_dir).groupBy("sender").agg(
+        F.count(F.lit(1)).alias("n_messages"), F.count_if(F.col("prediction") == 1).alias("n_spam"),
+        F.count_distinct("mailbox").alias("n_mailboxes"), F.min("received_at").alias("first_seen"))
+
+
+def model_incremental_update(spark, data_dir, cutoff: str = "2026-04-01 00:00:00",
+                             cfg=ExperimentConfig()) -> DataFrame:
+    """Build the model from files before ``cutoff``, then fold in the later files."""
+    mf, sl = inputs(spark, data_dir)
+    pcfg = stores.production_config(cfg)
+    stop = stop_words_for(sl, cfg.stop_list)
+    before = mf.where(F.col("modified_at") < F.to_timestamp(F.lit(cutoff)))
+    after = mf.where(F.col("modified_at") >= F.to_timestamp(F.lit(cutoff)))
+    old_docs = mail.scan_corpus(before, cfg.root, cfg.marker)
+    from bayesmill.operators.features import hash_cells
+    old_cells = hash_cells(count_terms(old_docs, stop), cfg.sizes, cfg.signed)
+    folder = work_folder(spark, "incremental")
+    # The stored state: per-document cells and the ledger of stored versions.
+    old_cells.write.mode("overwrite").parquet(f"{folder}/cells")
+    old_docs.select("doc_id", "modified_at").write.mode("overwrite").parquet(f"{folder}/ledger")
+    stored_cells = spark.read.parquet(f"{folder}/cells")
+    ledger = spark.read.parquet(f"{folder}/ledger")
+    new_docs = mail.scan_corpus(after, cfg.root, cfg.marker)
+    new_cells = hash_cells(count_terms(new_docs, stop), cfg.sizes, cfg.signed)
+    stats, docs, _ = stores.update_model(spark, stored_cells, ledger, new_docs.select("doc_id", "modified_at"),
+                                         new_cells, pcfg)
+    model = stores.model_from_statistics(stats, docs, cfg.sizes, cfg.smoothing)
+    model.write.mode("overwrite").parquet(f"{folder}/model")
+    return spark.read.parquet(f"{folder}/model")
+
+
+def resumable_cross_validate(spark, data_dir, cfg=ExperimentConfig(), folder: str | None = None) -> DataFrame:
+    mf, sl = inputs(spark, data_dir)
+    return stores.resumable_cross_validate(spark, mf, sl, cfg, folder or work_folder(spark, "cv"))
+
+
+def corpus_ingest(spark, data_dir, roots=("mailcorpus/bare", "mailcorpus/lemm")) -> DataFrame:
+    folder = work_folder(spark, "ingest")
+    ingest_plan.ingest(read_table(spark, data_dir, "mail_files"), list(roots), f"{folder}/documents",
+                       f"{folder}/quarantine")
+    return ingest_plan.read_ingested(spark, f"{folder}/documents", f"{folder}/quarantine")
+
+
+def corpus_upsert(spark, data_dir, root: str = "mailcorpus/bare", n_batches: int = 3) -> DataFrame:
+    """Merge mail_files into a documents table in batches, newest months first.
+
+    Merging the later batches first makes every earlier batch arrive late,
+    which exercises the rule that older versions never replace newer ones.
+    """
+    mf = read_table(spark, data_dir, "mail_files")
+    folder = work_folder(spark, "documents")
+    month = F.month("modified_at")
+    batch_of = F.pmod(month, F.lit(n_batches))
+    for b in reversed(range(n_batches)):
+        ingest_plan.upsert(spark, mf.where(batch_of == b), folder, root)
+    return ingest_plan.read_documents(spark, folder)
+
+
+def write_results(spark, data_dir, run_id: str = "run-1", cfg=ExperimentConfig(),
+                  folder: str | None = None) -> DataFrame:
+    from bayesmill.sources.results import append_results
+    folder = folder or work_folder(spark, "results")
+    append_results(results_report(spark, data_dir, cfg), folder, run_id)
+    return read_results(spark, folder)
+
+
+def bayes_spam_experiment(spark, data_dir, cfg=ExperimentConfig(), folder: str | None = None,
+                          run_id: str = "run-1") -> DataFrame:
+    mf, sl = inputs(spark, data_dir)
+    return runs.spam_experiment(spark, mf, sl, cfg, folder or work_folder(spark, "results"), run_id)
+
+
+def experiment_batch(spark, data_dir, folder: str | None = None) -> DataFrame:
+    mf, sl = inputs(spark, data_dir)
+    return runs.run_batch(spark, mf, sl, read_table(spark, data_dir, "experiments"),
+                          folder or work_folder(spark, "batch"))
+
+
+def report_text_file(spark, data_dir, cfg=ExperimentConfig(), folder: str | None = None) -> DataFrame:
+    mf, sl = inputs(spark, data_dir)
+    return runs.write_report_file(spark, mf, sl, cfg, folder or work_folder(spark, "report"))
