@@ -501,3 +501,42 @@ def experiment_batch(spark, data_dir, folder: str | None = None) -> DataFrame:
 def report_text_file(spark, data_dir, cfg=ExperimentConfig(), folder: str | None = None) -> DataFrame:
     mf, sl = inputs(spark, data_dir)
     return runs.write_report_file(spark, mf, sl, cfg, folder or work_folder(spark, "report"))
+
+
+# -- streams -----------------------------------------------------------------
+from bayesmill.streaming.corpus import run_corpus_stream  # noqa: E402
+from bayesmill.streaming.inbox import run_inbox_stream  # noqa: E402
+
+
+def corpus_stream(spark, data_dir, cfg=ExperimentConfig()):
+    sl = read_table(spark, data_dir, "stop_lists")
+    return run_corpus_stream(spark, data_dir, "mail_files.parquet", work_folder(spark, "corpus-stream"),
+                             stop_words_for(sl, cfg.stop_list), cfg.root)
+
+
+def stream_corpus_ingest(spark, data_dir) -> DataFrame:
+    return corpus_stream(spark, data_dir).documents()
+
+
+def stream_term_counts(spark, data_dir) -> DataFrame:
+    return corpus_stream(spark, data_dir).term_counts()
+
+
+def stream_corpus_stats(spark, data_dir) -> DataFrame:
+    return corpus_stream(spark, data_dir).stats()
+
+
+def inbox_stream(spark, data_dir, size: int = 1000, cfg=ExperimentConfig()):
+    mf, sl = inputs(spark, data_dir)
+    model_folder = work_folder(spark, "model")
+    model = stores.build_model_store(spark, mf, sl, cfg.with_(sizes=(size,)), model_folder)
+    return run_inbox_stream(spark, data_dir, "inbox_events.parquet", work_folder(spark, "inbox-stream"), model,
+                            stop_words_for(sl, cfg.stop_list), size)
+
+
+def stream_classify_inbox(spark, data_dir) -> DataFrame:
+    return inbox_stream(spark, data_dir).predictions_table()
+
+
+def stream_inbox_hourly(spark, data_dir) -> DataFrame:
+    return inbox_stream(spark, data_dir).hourly_table()
