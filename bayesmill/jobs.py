@@ -10,17 +10,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bayesmill.config import DEFAULT_SIZES, ExperimentConfig
-from bayesmill.operators import bayes
+from bayesmill.config import ExperimentConfig
 from bayesmill.operators.features import hash_features, hash_feature_grid, lexicon_features
 from bayesmill.operators.metrics import classification_metrics, confusion, summary_ratios
 from bayesmill.operators.text import (bag_of_words, corpus_stats, document_list, normalize_terms,
                                       remove_stopwords, tokenize)
 from bayesmill.operators.vocabulary import build_vocabulary
-from bayesmill.plans.experiment import HashExperiment, KEYS, corpus_counts, stop_words_for
+from bayesmill.plans.experiment import HashExperiment, corpus_counts, stop_words_for
 from bayesmill.plans.lexicon import LexiconExperiment
 from bayesmill.sources import mail
 from bayesmill.sources.tables import read_table
+from bayesmill.functions.text import UNICODE_WORD, term_hash, unicode_term_of
+from bayesmill.operators import profile
+from bayesmill.operators.text import term_counts as count_terms
+from bayesmill.plans import ingest as ingest_plan
+from bayesmill.plans import runs, stores
+from bayesmill.session import work_folder
+from bayesmill.sources.results import read_results
+from bayesmill.streaming.corpus import run_corpus_stream
+from bayesmill.streaming.inbox import run_inbox_stream
 
 SUMMARY = ["num_features", "tp", "fp", "fn", "tn", "n", "recall", "precision", "f1", "accuracy"]
 
@@ -283,9 +291,6 @@ def test_fold_rotation(spark, data_dir, cfg=ExperimentConfig()) -> DataFrame:
 
 
 # -- profiles --------------------------------------------------------------
-from bayesmill.functions.text import UNICODE_WORD, term_hash, unicode_term_of  # noqa: E402
-from bayesmill.operators import profile  # noqa: E402
-from bayesmill.operators.text import kept_terms, term_counts as count_terms  # noqa: E402
 
 
 def term_class_frequencies(spark, data_dir, cfg=ExperimentConfig()) -> DataFrame:
@@ -382,10 +387,6 @@ def spam_indicative_buckets(spark, data_dir, cfg=ExperimentConfig(), k: int = 10
 
 
 # -- stored tables and whole runs -----------------------------------------
-from bayesmill.plans import ingest as ingest_plan  # noqa: E402
-from bayesmill.plans import runs, stores  # noqa: E402
-from bayesmill.session import work_folder  # noqa: E402
-from bayesmill.sources.results import read_results  # noqa: E402
 
 
 def feature_store_build(spark, data_dir, cfg=ExperimentConfig(), folder: str | None = None) -> DataFrame:
@@ -504,8 +505,6 @@ def report_text_file(spark, data_dir, cfg=ExperimentConfig(), folder: str | None
 
 
 # -- streams -----------------------------------------------------------------
-from bayesmill.streaming.corpus import run_corpus_stream  # noqa: E402
-from bayesmill.streaming.inbox import run_inbox_stream  # noqa: E402
 
 
 def corpus_stream(spark, data_dir, cfg=ExperimentConfig()):
@@ -540,3 +539,8 @@ def stream_classify_inbox(spark, data_dir) -> DataFrame:
 
 def stream_inbox_hourly(spark, data_dir) -> DataFrame:
     return inbox_stream(spark, data_dir).hourly_table()
+
+
+def near_duplicate_pairs(spark, data_dir, cfg=ExperimentConfig()) -> DataFrame:
+    from bayesmill.operators.near_duplicates import near_duplicate_pairs as pairs
+    return pairs(counts_of(spark, data_dir, cfg))

@@ -11,11 +11,11 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from bayesmill.session import build_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def spark():
+    from bayesmill.session import build_session
+
     spark = build_session("local[4]", shuffle_partitions=4,
                           extra={"spark.checkpoint.dir": tempfile.mkdtemp(prefix="bayesmill-test-")})
     spark.sparkContext.setLogLevel("ERROR")
