@@ -57,6 +57,7 @@ class HashExperiment:
                  counts: DataFrame | None = None, materialize: bool = True, cells: DataFrame | None = None):
         self.spark = spark
         self.cfg = cfg
+        self.materialize = materialize
         if cells is None:
             self.counts = counts if counts is not None else corpus_counts(mail_files, stop_lists, cfg)
             cells = hash_cells(self.counts, cfg.sizes, cfg.signed)
@@ -95,11 +96,26 @@ class HashExperiment:
     def training_cells(self) -> DataFrame:
         return self.cells.where(F.col("fold") != self.cfg.test_fold)
 
+    @cached_property
+    def fold_mass(self) -> DataFrame:
+        """Per-fold class sums of the non-test cells, materialised once.
+
+        At most folds x sum(sizes) rows whatever the corpus size; every model
+        of the run is derived from this table, so the cells are read for
+        training only once.
+        """
+        mass = bayes.fold_mass(self.training_cells())
+        return mass.checkpoint() if self.materialize else mass
+
+    def training_docs(self) -> DataFrame:
+        """Per-fold class document counts of the non-test folds, from the collected fold list."""
+        rows = [(r["fold"], r["d0"], r["d1"]) for r in self.docs_per_fold if r["fold"] != self.cfg.test_fold]
+        return self.spark.createDataFrame(rows, "fold string, d0 long, d1 long")
+
     def models(self, with_all: bool = False, laps: list[str] | None = None) -> DataFrame:
         laps = self.laps if laps is None else laps
         specs = bayes.model_specs(self.spark, laps, with_all)
-        docs = bayes.fold_docs(self.documents.where(F.col("fold") != self.cfg.test_fold))
-        return bayes.train_models(bayes.fold_mass(self.training_cells()), docs, specs,
+        return bayes.train_models(self.fold_mass, self.training_docs(), specs,
                                   self.cfg.sizes, self.cfg.smoothing)
 
     def broadcast_ok(self, n_models: int) -> bool:
