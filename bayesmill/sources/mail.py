@@ -120,3 +120,22 @@ def ingest_status(mail_files: DataFrame, roots: list[str], marker: str = SPAM_MA
         F.when(F.col("_exact"), F.col("_root")).alias("root"), "fold", "name",
         F.when(F.col("_exact"), label_of_name("name", marker)).alias("label"),
         "modified_at", "text")
+
+
+def read_folder_tree(spark, folder: str, root: str) -> DataFrame:
+    """Read mail files on disk under ``folder`` as rows shaped like ``mail_files``.
+
+    Each file becomes one row (``wholetext``); its path is reported as
+    ``root`` plus the part below ``folder``, so ``scan_corpus(df, root)``
+    applies the same layout rules.  Spark's file listing already skips names
+    starting with '_' or '.'.
+    """
+    base = folder.rstrip("/")
+    files = (spark.read.option("recursiveFileLookup", "true").text(base, wholetext=True)
+             .select(F.col("_metadata.file_path").alias("_uri"),
+                     F.col("_metadata.file_modification_time").alias("modified_at"),
+                     F.col("_metadata.file_size").alias("size_bytes"),
+                     F.col("value").alias("body")))
+    relative = F.regexp_extract(F.url_decode(F.col("_uri")), r"^(?:file:)?/*" + base.lstrip("/") + "/(.*)$", 1)
+    return files.select(F.concat(F.lit(root.rstrip("/") + "/"), relative).alias("path"), "modified_at",
+                        F.col("size_bytes").cast("long"), F.lit(None).cast("string").alias("sender"), "body")

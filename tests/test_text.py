@@ -72,3 +72,16 @@ def test_unicode_terms(spark):
     docs = scan_corpus(mail_files(spark, [("part1/m.txt", "café CAFÉS ΣΟΦΟΣ")]), "mailcorpus/bare")
     got = {r["term"]: r["n"] for r in term_counts(docs, None, pattern=UNICODE_WORD, term_fn=unicode_term_of).collect()}
     assert got == {"café": 2, "σοφοσ": 1}
+
+
+def test_folder_tree_reads_like_the_table(spark, tmp_path):
+    from bayesmill.sources.mail import read_folder_tree
+    for rel, body in MINI:
+        p = tmp_path / rel
+        p.parent.mkdir(parents=True, exist_ok=True)
+        p.write_text(body)
+    (tmp_path / "stray.txt").write_text("a file directly in the root")
+    docs = scan_corpus(read_folder_tree(spark, str(tmp_path), "mailcorpus/bare"), "mailcorpus/bare")
+    got = {(r["doc_id"], r["fold"], r["label"], r["text"]) for r in docs.collect()}
+    want = {(f"mailcorpus/bare/{p}", p.split("/")[0], int("spmsg" in p.split("/")[1]), b) for p, b in MINI}
+    assert got == want
