@@ -9,10 +9,13 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are written for: adaptive execution re-plans joins and
 # coalesces partitions at run time, skew-join splitting handles hot keys, and
-# all timestamps are UTC.
+# all timestamps are UTC.  Mail text expands many times into tokens after the
+# shuffle that picks each file's newest version, so coalescing is allowed to
+# go down to small partitions rather than leave cores idle on small inputs.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
