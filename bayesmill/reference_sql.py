@@ -45,13 +45,15 @@ counts AS (SELECT doc_id, fold, label, term, count(*)::BIGINT AS n FROM kept GRO
 doclist AS (SELECT DISTINCT doc_id, fold, label FROM counts)
 """
 
-# Signed hashed cells (zero buckets kept) at every size.
-CELLS_CTES = f"""
-sizes AS (SELECT unnest({SIZES}) AS nf),
+
+def cells_ctes(sizes: str = SIZES, source: str = "counts") -> str:
+    """Signed hashed cells (zero buckets kept) at every size."""
+    return f"""
+sizes AS (SELECT unnest({sizes}) AS nf),
 hashed AS (
   SELECT doc_id, fold, label, ('0x' || substr(md5(term), 1, 15))::BIGINT AS h, n,
          CASE WHEN length(term) % 2 = 1 THEN 1 ELSE -1 END AS sgn
-  FROM counts
+  FROM {source}
 ),
 cells AS (
   SELECT doc_id, fold, label, nf::INTEGER AS num_features, (h % nf)::BIGINT AS idx,
@@ -60,20 +62,25 @@ cells AS (
 )
 """
 
-# One model per lap (and '/' for all non-test folds), each fitted from its own rows.
-MODEL_CTES = f"""
-laps AS (SELECT DISTINCT fold AS lap FROM doclist WHERE fold <> '{TEST}'),
+
+CELLS_CTES = cells_ctes()
+
+
+def model_ctes(test: str = TEST, value: str = "value") -> str:
+    """One model per lap (and '/' for all non-test folds), each fitted from its own rows."""
+    return f"""
+laps AS (SELECT DISTINCT fold AS lap FROM doclist WHERE fold <> '{test}'),
 specs AS (SELECT lap AS model, lap AS excl FROM laps UNION ALL SELECT '/' AS model, NULL AS excl),
 mdocs AS (
   SELECT s.model, sum((d.label = 0)::INT)::BIGINT AS d0, sum((d.label = 1)::INT)::BIGINT AS d1
-  FROM specs s JOIN doclist d ON d.fold <> '{TEST}' AND (s.excl IS NULL OR d.fold <> s.excl)
+  FROM specs s JOIN doclist d ON d.fold <> '{test}' AND (s.excl IS NULL OR d.fold <> s.excl)
   GROUP BY s.model
 ),
 mmass AS (
   SELECT s.model, c.num_features, c.idx,
-         sum(CASE WHEN c.label = 0 THEN c.value ELSE 0 END)::BIGINT AS m0,
-         sum(CASE WHEN c.label = 1 THEN c.value ELSE 0 END)::BIGINT AS m1
-  FROM specs s JOIN cells c ON c.fold <> '{TEST}' AND (s.excl IS NULL OR c.fold <> s.excl)
+         sum(CASE WHEN c.label = 0 THEN c.{value} ELSE 0 END)::BIGINT AS m0,
+         sum(CASE WHEN c.label = 1 THEN c.{value} ELSE 0 END)::BIGINT AS m1
+  FROM specs s JOIN cells c ON c.fold <> '{test}' AND (s.excl IS NULL OR c.fold <> s.excl)
   GROUP BY ALL
 ),
 mtot AS (SELECT model, num_features, sum(m0) AS tot0, sum(m1) AS tot1 FROM mmass GROUP BY ALL),
@@ -92,15 +99,15 @@ model AS (
   LEFT JOIN mmass m USING (model, num_features, idx)
 ),
 assigned AS (
-  SELECT doc_id, fold, label, fold AS model, 'lap' AS phase FROM doclist WHERE fold <> '{TEST}'
+  SELECT doc_id, fold, label, fold AS model, 'lap' AS phase FROM doclist WHERE fold <> '{test}'
   UNION ALL
-  SELECT doc_id, fold, label, (SELECT max(lap) FROM laps) AS model, 'holdout' FROM doclist WHERE fold = '{TEST}'
+  SELECT doc_id, fold, label, (SELECT max(lap) FROM laps) AS model, 'holdout' FROM doclist WHERE fold = '{test}'
   UNION ALL
-  SELECT doc_id, fold, label, '/' AS model, 'refit' FROM doclist WHERE fold = '{TEST}'
+  SELECT doc_id, fold, label, '/' AS model, 'refit' FROM doclist WHERE fold = '{test}'
 ),
 scores AS (
   SELECT a.phase, a.model, a.doc_id, a.fold, a.label, c.num_features,
-         max(m.p0) + sum(c.value * m.t0) AS score_0, max(m.p1) + sum(c.value * m.t1) AS score_1
+         max(m.p0) + sum(c.{value} * m.t0) AS score_0, max(m.p1) + sum(c.{value} * m.t1) AS score_1
   FROM assigned a JOIN cells c USING (doc_id)
   JOIN model m ON m.model = a.model AND m.num_features = c.num_features AND m.idx = c.idx
   GROUP BY ALL
@@ -113,6 +120,9 @@ pred AS (
 """
 
 
+MODEL_CTES = model_ctes()
+
+
 def _with(*parts: str) -> str:
     return "WITH " + ",".join(parts)
 
@@ -335,6 +345,162 @@ FROM docs t JOIN docs r ON t.text = r.text
 WHERE t.fold = '{TEST}' AND r.fold <> '{TEST}'
 """
 
+
+def _lexicon_ctes(test: str = TEST) -> str:
+    """Per-lap exact vocabularies, fitted from each lap's own training rows."""
+    return f"""
+laps AS (SELECT DISTINCT fold AS lap FROM doclist WHERE fold <> '{test}'),
+lex_vocab AS (
+  SELECT s.lap, c.term, sum(CASE WHEN c.label = 0 THEN c.n ELSE 0 END) AS m0,
+         sum(CASE WHEN c.label = 1 THEN c.n ELSE 0 END) AS m1
+  FROM laps s JOIN counts c ON c.fold <> '{test}' AND c.fold <> s.lap GROUP BY ALL
+),
+lex_size AS (SELECT lap, count(*) AS v, sum(m0) AS tot0, sum(m1) AS tot1 FROM lex_vocab GROUP BY lap),
+lex_docs AS (
+  SELECT s.lap, count_if(d.label = 0) AS d0, count_if(d.label = 1) AS d1
+  FROM laps s JOIN doclist d ON d.fold <> '{test}' AND d.fold <> s.lap GROUP BY s.lap
+),
+lex_rows AS (
+  SELECT d.doc_id, d.fold AS lap, d.label, c.n, v.term IS NOT NULL AS in_vocab,
+         ln((coalesce(v.m0, 0) + 1.0) / (z.tot0 + z.v)) AS w0, ln((coalesce(v.m1, 0) + 1.0) / (z.tot1 + z.v)) AS w1
+  FROM doclist d JOIN counts c USING (doc_id) JOIN lex_size z ON z.lap = d.fold
+  LEFT JOIN lex_vocab v ON v.lap = d.fold AND v.term = c.term
+  WHERE d.fold <> '{test}'
+),
+lex_scores AS (
+  SELECT r.doc_id, r.lap, r.label, z.v AS num_features,
+         CASE WHEN k.d0 > 0 THEN ln((k.d0 + 1.0) / (k.d0 + k.d1 + (k.d0 > 0)::INT + (k.d1 > 0)::INT))
+              + sum(CASE WHEN r.in_vocab THEN r.n * r.w0 ELSE 0 END) END AS score_0,
+         CASE WHEN k.d1 > 0 THEN ln((k.d1 + 1.0) / (k.d0 + k.d1 + (k.d0 > 0)::INT + (k.d1 > 0)::INT))
+              + sum(CASE WHEN r.in_vocab THEN r.n * r.w1 ELSE 0 END) END AS score_1,
+         sum(r.n) AS tokens, sum(CASE WHEN r.in_vocab THEN 0 ELSE r.n END) AS oov, count_if(r.in_vocab) AS n_vocab
+  FROM lex_rows r JOIN lex_size z USING (lap) JOIN lex_docs k USING (lap)
+  WHERE k.d0 + k.d1 > 0
+  GROUP BY r.doc_id, r.lap, r.label, z.v, k.d0, k.d1
+),
+lex_pred AS (
+  SELECT *, CASE WHEN score_0 IS NULL THEN 1 WHEN score_1 IS NULL THEN 0
+                 WHEN score_1 > score_0 THEN 1 ELSE 0 END AS prediction
+  FROM lex_scores
+)
+"""
+
+
+LEXICON_CROSS_VALIDATE_SQL = _with(CORPUS_CTES, _lexicon_ctes()) + f"""
+SELECT 'lap' AS phase, lap, num_features::INTEGER AS num_features, tp, fp, fn, tn, recall, precision, f1, accuracy
+FROM ({_summary("(SELECT lap, num_features, label, prediction FROM lex_pred)", "lap, num_features")})
+UNION ALL
+SELECT 'pooled', NULL, NULL, tp, fp, fn, tn, recall, precision, f1, accuracy
+FROM ({_summary("(SELECT 1 AS k, label, prediction FROM lex_pred)", "k")})
+"""
+
+LAP_VOCABULARY_COVERAGE_SQL = _with(CORPUS_CTES, _lexicon_ctes()) + """
+SELECT lap, max(num_features)::BIGINT AS vocab_size, count(*)::BIGINT AS val_docs, sum(tokens)::BIGINT AS val_tokens,
+       sum(oov)::BIGINT AS oov_tokens, count_if(n_vocab = 0)::BIGINT AS zero_docs
+FROM lex_pred GROUP BY lap
+"""
+
+SPAM_INDICATIVE_TERMS_SQL = _with(CORPUS_CTES) + f""",
+vocab AS (
+  SELECT term, sum(CASE WHEN label = 0 THEN n ELSE 0 END) AS m0, sum(CASE WHEN label = 1 THEN n ELSE 0 END) AS m1
+  FROM counts WHERE fold <> '{TEST}' GROUP BY term
+),
+size AS (SELECT count(*) AS v, sum(m0) AS tot0, sum(m1) AS tot1 FROM vocab),
+odds AS (
+  SELECT term, ln((m1 + 1.0) / (tot1 + v)) - ln((m0 + 1.0) / (tot0 + v)) AS log_odds FROM vocab, size
+)
+SELECT direction, rank::INTEGER AS rank, term, log_odds FROM (
+  SELECT 'spam' AS direction, term, log_odds, row_number() OVER (ORDER BY log_odds DESC, term) AS rank FROM odds
+  UNION ALL
+  SELECT 'ham', term, log_odds, row_number() OVER (ORDER BY log_odds ASC, term) FROM odds
+) WHERE rank <= 20
+"""
+
+UNICODE_TERM_COUNTS_SQL = _with(CORPUS_CTES) + """,
+utoks AS (
+  SELECT doc_id, fold, label, unnest(regexp_extract_all(text, '[\\p{L}\\p{M}\\p{Nd}_]+')) AS token FROM docs
+),
+uterms AS (SELECT *, regexp_replace(lower(token), 's$', '') AS term FROM utoks)
+SELECT doc_id, fold, label, term, count(*)::BIGINT AS n
+FROM uterms WHERE token NOT IN (SELECT word FROM stop) AND term NOT IN (SELECT word FROM stop)
+GROUP BY ALL
+"""
+
+# The production model (every fold, size 1000) scores the first delivery of each message.
+_INBOX_CTES = f"""
+first_delivery AS (
+  SELECT * FROM inbox_events
+  QUALIFY row_number() OVER (PARTITION BY message_id ORDER BY received_at, event_id) = 1
+),
+mtoks AS (
+  SELECT message_id, unnest(regexp_extract_all(body, '[A-Za-z0-9_]+')) AS token FROM first_delivery
+),
+mocc AS (SELECT *, regexp_replace(lower(token), 's$', '') AS term FROM mtoks),
+mcounts AS (
+  SELECT message_id, term, count(*)::BIGINT AS n FROM mocc
+  WHERE token NOT IN (SELECT word FROM stop) AND term NOT IN (SELECT word FROM stop) GROUP BY ALL
+),
+mcells AS (
+  SELECT message_id, (('0x' || substr(md5(term), 1, 15))::BIGINT % 1000)::BIGINT AS idx,
+         abs(sum(n * CASE WHEN length(term) % 2 = 1 THEN 1 ELSE -1 END)) AS value
+  FROM mcounts GROUP BY ALL
+),
+prod AS (SELECT * FROM model WHERE model = '/' AND num_features = 1000),
+prior AS (SELECT max(p0) AS p0, max(p1) AS p1 FROM prod),
+mscores AS (
+  SELECT c.message_id, sum(c.value * m.t0) AS s0, sum(c.value * m.t1) AS s1
+  FROM mcells c JOIN prod m USING (idx) GROUP BY c.message_id
+),
+classified AS (
+  SELECT f.message_id, f.event_id, f.mailbox, f.received_at, f.sender,
+         coalesce((SELECT sum(n) FROM mcounts k WHERE k.message_id = f.message_id), 0)::BIGINT AS n_terms,
+         p.p0 + coalesce(s.s0, 0) AS score_0, p.p1 + coalesce(s.s1, 0) AS score_1
+  FROM first_delivery f CROSS JOIN prior p LEFT JOIN mscores s USING (message_id)
+),
+inbox_pred AS (
+  SELECT *, CASE WHEN score_0 IS NULL THEN 1 WHEN score_1 IS NULL THEN 0
+                 WHEN score_1 > score_0 THEN 1 ELSE 0 END AS prediction
+  FROM classified
+)
+"""
+
+CLASSIFY_INBOX_SQL = _with(CORPUS_CTES, cells_ctes("[1000]"), model_ctes("/"), _INBOX_CTES) + """
+SELECT message_id, event_id, mailbox, received_at, n_terms, prediction FROM inbox_pred
+"""
+
+INBOX_SENDER_SUMMARY_SQL = _with(CORPUS_CTES, cells_ctes("[1000]"), model_ctes("/"), _INBOX_CTES) + """
+SELECT sender, count(*)::BIGINT AS n_messages, count_if(prediction = 1)::BIGINT AS n_spam,
+       count(DISTINCT mailbox)::BIGINT AS n_mailboxes, min(received_at) AS first_seen
+FROM inbox_pred GROUP BY sender
+"""
+
+HOLDOUT_REFIT_COMPARISON_SQL = _with(CORPUS_CTES, CELLS_CTES, MODEL_CTES) + f"""
+SELECT refit, num_features, tp, fp, fn, tn, recall, precision, f1, accuracy FROM ({_summary(
+    "(SELECT phase = 'refit' AS refit, num_features, label, prediction FROM pred WHERE phase <> 'lap')",
+    "refit, num_features")})
+"""
+
+BEST_HASH_SIZE_SQL = _with(CORPUS_CTES, CELLS_CTES, MODEL_CTES) + f""",
+pooled AS ({_summary("(SELECT num_features, label, prediction FROM pred WHERE phase = 'lap')", "num_features")}),
+hold AS ({_summary("(SELECT num_features, label, prediction FROM pred WHERE phase = 'holdout')", "num_features")}),
+best AS (SELECT num_features, f1 AS cv_f1 FROM pooled ORDER BY f1 DESC, num_features LIMIT 1)
+SELECT b.num_features, b.cv_f1, h.tp AS holdout_tp, h.fp AS holdout_fp, h.fn AS holdout_fn, h.tn AS holdout_tn,
+       h.f1 AS holdout_f1
+FROM best b LEFT JOIN hold h USING (num_features)
+"""
+
+
+def _pooled_with(value: str) -> str:
+    return "(" + _with(CORPUS_CTES, CELLS_CTES, model_ctes(TEST, value)) + _summary(
+        "(SELECT num_features, label, prediction FROM pred WHERE phase = 'lap')", "num_features") + ")"
+
+
+SIGNED_UNSIGNED_COMPARISON_SQL = f"""
+SELECT true AS signed, num_features, tp, fp, fn, tn, recall, precision, f1, accuracy FROM {_pooled_with("value")}
+UNION ALL
+SELECT false, num_features, tp, fp, fn, tn, recall, precision, f1, accuracy FROM {_pooled_with("uvalue")}
+"""
+
 # Query name -> statement, for the jobs whose defaults these statements follow.
 ORACLES = {
     "scan_corpus": SCAN_CORPUS_SQL,
@@ -372,4 +538,13 @@ ORACLES = {
     "stopword_hits": STOPWORD_HITS_SQL,
     "duplicate_texts": DUPLICATE_TEXTS_SQL,
     "leakage_check": LEAKAGE_CHECK_SQL,
+    "lexicon_cross_validate": LEXICON_CROSS_VALIDATE_SQL,
+    "lap_vocabulary_coverage": LAP_VOCABULARY_COVERAGE_SQL,
+    "spam_indicative_terms": SPAM_INDICATIVE_TERMS_SQL,
+    "unicode_term_counts": UNICODE_TERM_COUNTS_SQL,
+    "classify_inbox": CLASSIFY_INBOX_SQL,
+    "inbox_sender_summary": INBOX_SENDER_SUMMARY_SQL,
+    "holdout_refit_comparison": HOLDOUT_REFIT_COMPARISON_SQL,
+    "best_hash_size": BEST_HASH_SIZE_SQL,
+    "signed_unsigned_comparison": SIGNED_UNSIGNED_COMPARISON_SQL,
 }
