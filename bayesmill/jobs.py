@@ -274,20 +274,8 @@ def best_hash_size(spark, data_dir, cfg=ExperimentConfig()) -> DataFrame:
 
 
 def test_fold_rotation(spark, data_dir, cfg=ExperimentConfig()) -> DataFrame:
-    """Pooled and hold-out rows with each fold in turn as the test fold."""
-    base = experiment(spark, data_dir, cfg)
-    out = None
-    for fold in base.folds:
-        ex = HashExperiment(spark, None, None, cfg.with_(test_fold=fold), cells=base.cells)
-        counts = ex.phase_counts(holdout_refits=(cfg.refit,))
-        pooled = (counts.where(F.col("phase") == "lap").groupBy("num_features")
-                  .agg(*[F.sum(c).cast("long").alias(c) for c in ("tp", "fp", "fn", "tn")])
-                  .withColumn("phase", F.lit("pooled")))
-        hold = counts.where(F.col("phase") == "holdout").select("num_features", "tp", "fp", "fn", "tn", "phase")
-        rows = summary_ratios(pooled.unionByName(hold)).select(
-            F.lit(fold).alias("test_fold"), "phase", *SUMMARY).drop("n")
-        out = rows if out is None else out.unionByName(rows)
-    return out
+    """Pooled and hold-out rows with each fold in turn as the test fold, in one plan."""
+    return experiment(spark, data_dir, cfg).rotation()
 
 
 # -- profiles --------------------------------------------------------------

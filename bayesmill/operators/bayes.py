@@ -65,8 +65,9 @@ def train_models(mass: DataFrame, docs_per_fold: DataFrame, specs: DataFrame, si
     """Full-width models: one row per (model, num_features, idx) for idx in 0..D-1.
 
     ``mass`` and ``docs_per_fold`` hold only candidate training folds; model M
-    is trained on all of them except ``specs.exclude``.  Models with no
-    training document are dropped.  Columns: model, num_features, idx, d0, d1,
+    is trained on all of them except ``specs.exclude`` (and ``specs.exclude2``
+    when the specs carry that column).  Models with no training document are
+    dropped.  Columns: model, num_features, idx, d0, d1,
     mass0, mass1, p0, p1, t0, t1.
     """
     a = float(smoothing)
@@ -77,18 +78,32 @@ def train_models(mass: DataFrame, docs_per_fold: DataFrame, specs: DataFrame, si
     total = mass.groupBy("num_features", "idx").agg(F.sum("m0").alias("M0"), F.sum("m1").alias("M1"))
     left_out = mass.select(F.col("fold").alias("exclude"), "num_features", "idx",
                            F.col("m0").alias("x0"), F.col("m1").alias("x1"))
-    cells = (frame.join(total, ["num_features", "idx"], "left")
-             .join(left_out, ["exclude", "num_features", "idx"], "left")
-             .select("model", "num_features", "idx",
-                     (F.coalesce("M0", F.lit(0)) - F.coalesce("x0", F.lit(0))).cast("long").alias("mass0"),
-                     (F.coalesce("M1", F.lit(0)) - F.coalesce("x1", F.lit(0))).cast("long").alias("mass1")))
+    two = "exclude2" in specs.columns
+    joined = frame.join(total, ["num_features", "idx"], "left").join(left_out, ["exclude", "num_features", "idx"], "left")
+    y0 = y1 = F.lit(0)
+    if two:
+        left_out2 = left_out.select(F.col("exclude").alias("exclude2"), "num_features", "idx",
+                                    F.col("x0").alias("z0"), F.col("x1").alias("z1"))
+        joined = joined.join(left_out2, ["exclude2", "num_features", "idx"], "left")
+        y0, y1 = F.coalesce("z0", F.lit(0)), F.coalesce("z1", F.lit(0))
+    cells = joined.select(
+        "model", "num_features", "idx",
+        (F.coalesce("M0", F.lit(0)) - F.coalesce("x0", F.lit(0)) - y0).cast("long").alias("mass0"),
+        (F.coalesce("M1", F.lit(0)) - F.coalesce("x1", F.lit(0)) - y1).cast("long").alias("mass1"))
     doc_total = docs_per_fold.agg(F.coalesce(F.sum("d0"), F.lit(0)).alias("D0"),
                                   F.coalesce(F.sum("d1"), F.lit(0)).alias("D1"))
     doc_left_out = docs_per_fold.select(F.col("fold").alias("exclude"), F.col("d0").alias("y0"),
                                         F.col("d1").alias("y1"))
-    per_model = (specs.crossJoin(doc_total).join(doc_left_out, "exclude", "left")
-                 .select("model", (F.col("D0") - F.coalesce("y0", F.lit(0))).cast("long").alias("d0"),
-                         (F.col("D1") - F.coalesce("y1", F.lit(0))).cast("long").alias("d1"))
+    per_model = specs.crossJoin(doc_total).join(doc_left_out, "exclude", "left")
+    w0 = w1 = F.lit(0)
+    if two:
+        doc_left_out2 = doc_left_out.select(F.col("exclude").alias("exclude2"), F.col("y0").alias("v0"),
+                                            F.col("y1").alias("v1"))
+        per_model = per_model.join(doc_left_out2, "exclude2", "left")
+        w0, w1 = F.coalesce("v0", F.lit(0)), F.coalesce("v1", F.lit(0))
+    per_model = (per_model
+                 .select("model", (F.col("D0") - F.coalesce("y0", F.lit(0)) - w0).cast("long").alias("d0"),
+                         (F.col("D1") - F.coalesce("y1", F.lit(0)) - w1).cast("long").alias("d1"))
                  .where((F.col("d0") + F.col("d1")) > 0))
     n_classes = (F.col("d0") > 0).cast("int") + (F.col("d1") > 0).cast("int")
     n_docs = F.col("d0") + F.col("d1")

@@ -198,6 +198,49 @@ class HashExperiment:
         return report_rows(summary_ratios(rows), self.cfg.signed)
 
 
+    # -- every fold as the test fold ---------------------------------------------
+    def rotation(self, refit: bool | None = None) -> DataFrame:
+        """Pooled validation and hold-out rows with each fold in turn as the test fold.
+
+        One plan: per-fold class sums over all folds are computed once; the
+        model for test fold T and lap L is the total minus folds T and L
+        (and the refit model the total minus T).  Each cell is scored once per
+        test fold against its broadcast model, so the corpus is read once.
+        """
+        refit = self.cfg.refit if refit is None else refit
+        folds = self.folds
+        last = {t: max(f for f in folds if f != t) for t in folds if len(folds) > 1}
+        specs = [(f"{t}/{lap}", t, lap) for t in last for lap in folds if lap != t]
+        if refit:
+            specs += [(f"{t}/", t, None) for t in last]
+        spec_df = self.spark.createDataFrame(specs, "model string, exclude string, exclude2 string")
+        docs = self.spark.createDataFrame([(r["fold"], r["d0"], r["d1"]) for r in self.docs_per_fold],
+                                          "fold string, d0 long, d1 long")
+        mass = bayes.fold_mass(self.cells)
+        mass = mass.checkpoint() if self.materialize else mass
+        models = bayes.train_models(mass, docs, spec_df, self.cfg.sizes, self.cfg.smoothing)
+        tests = list(last)
+        hold = {t: (f"{t}/" if refit else f"{t}/{last[t]}") for t in tests}
+        hold_map = F.create_map(*[x for t in tests for x in (F.lit(t), F.lit(hold[t]))])
+        fold = F.col("fold")
+        per_test = F.transform(F.array(*[F.lit(t) for t in tests]), lambda t: F.struct(
+            t.alias("test_fold"),
+            F.when(fold == t, F.element_at(hold_map, t)).otherwise(F.concat(t, F.lit("/"), fold)).alias("model")))
+        assigned = (self.cells.select("*", F.explode(per_test).alias("_a"))
+                    .select("doc_id", "fold", "label", "num_features", "idx", "value",
+                            F.col("_a.test_fold").alias("test_fold"), F.col("_a.model").alias("model")))
+        scores = bayes.score_cells(assigned, models, self.broadcast_ok(len(specs)),
+                                   keys=("doc_id", "fold", "label", "test_fold"))
+        phase = F.when(F.col("fold") == F.col("test_fold"), "holdout").otherwise("lap")
+        counts = confusion(scores.withColumn("phase", phase), ["test_fold", "phase", "num_features"])
+        sums = [F.sum(c).cast("long").alias(c) for c in ("tp", "fp", "fn", "tn")]
+        pooled = (counts.where(F.col("phase") == "lap").groupBy("test_fold", "num_features").agg(*sums)
+                  .withColumn("phase", F.lit("pooled")))
+        rows = pooled.unionByName(counts.where(F.col("phase") == "holdout"))
+        return summary_ratios(rows).select("test_fold", "phase", "num_features", "tp", "fp", "fn", "tn",
+                                           "recall", "precision", "f1", "accuracy")
+
+
 def report_rows(rows: DataFrame, signed) -> DataFrame:
     """Shape summary rows as report rows: ratios to 3 decimals, in report order."""
     order = F.when(F.col("phase") == "lap", 0).when(F.col("phase") == "pooled", 1).otherwise(2)

@@ -125,3 +125,17 @@ def test_sizes_below_one_are_rejected():
     import pytest
     with pytest.raises(ValueError):
         ExperimentConfig(sizes=(0, 300))
+
+
+def test_rotation_equals_one_experiment_per_test_fold(spark):
+    ex = mini_experiment(spark)
+    got = {tuple(r) for r in ex.rotation().collect()}
+    want = set()
+    for fold in ex.folds:
+        one = HashExperiment(spark, None, None, ex.cfg.with_(test_fold=fold), cells=ex.cells)
+        if not one.laps:
+            continue
+        for phase, rows in (("pooled", one.pooled()), ("holdout", one.holdout())):
+            for r in rows.collect():
+                want.add((fold, phase) + tuple(r)[:5] + tuple(r)[6:])
+    assert got == want
