@@ -247,11 +247,23 @@ def signed_unsigned_comparison(spark, data_dir, cfg=ExperimentConfig()) -> DataF
 
 
 def stopword_ablation(spark, data_dir, cfg=ExperimentConfig()) -> DataFrame:
+    """Pooled validation metrics with no stop words and with each stored stop list.
+
+    The text is tokenised once; every occurrence is tagged with the lists that
+    keep it, and the tagged counts are materialised once for all lists.
+    """
+    from bayesmill.operators.text import stopword_values, term_counts_by_stop_list
     mf, sl = inputs(spark, data_dir)
     names = sorted(r["list_name"] for r in sl.select("list_name").distinct().collect())
+    lists = {"none": []}
+    for name in names:
+        lists[name] = stopword_values(mail.scan_stopwords(sl, name))
+    docs = mail.scan_corpus(mf, cfg.root, cfg.marker)
+    tagged = term_counts_by_stop_list(docs, lists).checkpoint()
     out = None
-    for label, name in [("none", None)] + [(n, n) for n in names]:
-        rows = (HashExperiment(spark, mf, sl, cfg.with_(stop_list=name)).pooled()
+    for label in lists:
+        counts = tagged.where(F.col("stop_list") == label).drop("stop_list")
+        rows = (HashExperiment(spark, mf, sl, cfg.with_(stop_list=None), counts=counts).pooled()
                 .select(F.lit(label).alias("stop_list"), *SUMMARY).drop("n"))
         out = rows if out is None else out.unionByName(rows)
     return out

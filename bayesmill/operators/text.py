@@ -90,3 +90,21 @@ def corpus_stats(counts: DataFrame) -> DataFrame:
                           F.count(F.lit(1)).alias("n_terms"))
     docs = counts.select("doc_id").distinct().agg(F.count(F.lit(1)).alias("n_docs"))
     return totals.crossJoin(docs)
+
+
+def term_counts_by_stop_list(docs: DataFrame, stop_lists: dict[str, list[str]],
+                             keep=("doc_id", "fold", "label"), pattern: str = ASCII_WORD,
+                             term_fn=term_of) -> DataFrame:
+    """Term counts under several stop lists from one pass over the text.
+
+    ``stop_lists`` maps a name to its (short, inlined) words.  Each occurrence
+    is tagged with the names of the lists that keep it, so the text is
+    tokenised once however many lists are compared.  Adds ``stop_list``.
+    """
+    occ = docs.select(*keep, F.explode(token_array("text", pattern)).alias("token"))
+    occ = occ.withColumn("term", term_fn("token"))
+    tags = [F.when(~F.col("token").isin(words) & ~F.col("term").isin(words), F.lit(name)) if words else F.lit(name)
+            for name, words in stop_lists.items()]
+    kept_by = F.filter(F.array(*tags), lambda x: x.isNotNull())
+    return (occ.select(*keep, "term", F.explode(kept_by).alias("stop_list"))
+            .groupBy("stop_list", *keep, "term").agg(F.count(F.lit(1)).alias("n")))
