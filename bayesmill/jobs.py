@@ -134,8 +134,11 @@ def fold_training_sets(spark, data_dir, cfg=ExperimentConfig()) -> DataFrame:
 
 
 # -- models and scoring ----------------------------------------------------
-def train_naive_bayes(spark, data_dir, cfg=ExperimentConfig()) -> DataFrame:
-    return experiment(spark, data_dir, cfg).full_model().drop("model")
+def train_naive_bayes(spark, data_dir, cfg=ExperimentConfig(), folder: str | None = None) -> DataFrame:
+    """Model per size from the non-test folds, kept as a table for scoring."""
+    folder = folder or work_folder(spark, "nb-model")
+    experiment(spark, data_dir, cfg).full_model().drop("model").write.mode("overwrite").parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def document_scores(spark, data_dir, cfg=ExperimentConfig()) -> DataFrame:
@@ -180,9 +183,13 @@ def train_and_test(spark, data_dir, featurizers=("lexicon", "hash"), size: int =
 
 
 # -- cross-validation ------------------------------------------------------
-def cv_predictions(spark, data_dir, cfg=ExperimentConfig()) -> DataFrame:
+def cv_predictions(spark, data_dir, cfg=ExperimentConfig(), folder: str | None = None) -> DataFrame:
+    """Every validation prediction, written as a table partitioned by size."""
+    folder = folder or work_folder(spark, "cv-predictions")
     scored = experiment(spark, data_dir, cfg).scored(holdout_refits=())
-    return scored.select("lap", "doc_id", "num_features", "label", "prediction")
+    (scored.select("lap", "doc_id", "num_features", "label", "prediction")
+     .write.mode("overwrite").partitionBy("num_features").parquet(folder))
+    return spark.read.parquet(folder).select("lap", "doc_id", "num_features", "label", "prediction")
 
 
 def misclassified_documents(spark, data_dir, cfg=ExperimentConfig()) -> DataFrame:
@@ -427,29 +434,24 @@ def inbox_sender_summary(spark, data_dir) -> DataFrame:
 
 
 def model_incremental_update(spark, data_dir, cutoff: str = "2026-04-01 00:00:00",
-                             cfg=ExperimentConfig()) -> DataFrame:
-    """Build the model from files before ``cutoff``, then fold in the later files."""
+                             cfg=ExperimentConfig(), folder: str | None = None) -> DataFrame:
+    """Store the model of the files before ``cutoff``, then fold in the later files.
+
+    The store holds the model statistics (class sums per bucket and class
+    document counts), a ledger of stored file versions and their cells; the
+    update reads the statistics, subtracts replaced versions and adds new ones.
+    """
+    from bayesmill.operators.features import hash_cells
     mf, sl = inputs(spark, data_dir)
-    pcfg = stores.production_config(cfg)
     stop = stop_words_for(sl, cfg.stop_list)
-    before = mf.where(F.col("modified_at") < F.to_timestamp(F.lit(cutoff)))
-    after = mf.where(F.col("modified_at") >= F.to_timestamp(F.lit(cutoff)))
-    old_docs = mail.scan_corpus(before, cfg.root, cfg.marker)
-    from bayesmill.operators.features import hash_cells
-    old_cells = hash_cells(count_terms(old_docs, stop), cfg.sizes, cfg.signed)
-    folder = work_folder(spark, "incremental")
-    # The stored state: per-document cells and the ledger of stored versions.
-    old_cells.write.mode("overwrite").parquet(f"{folder}/cells")
-    old_docs.select("doc_id", "modified_at").write.mode("overwrite").parquet(f"{folder}/ledger")
-    stored_cells = spark.read.parquet(f"{folder}/cells")
-    ledger = spark.read.parquet(f"{folder}/ledger")
-    new_docs = mail.scan_corpus(after, cfg.root, cfg.marker)
+    at = F.to_timestamp(F.lit(cutoff))
+    folder = folder or work_folder(spark, "incremental")
+    old_docs = mail.scan_corpus(mf.where(F.col("modified_at") < at), cfg.root, cfg.marker)
+    stores.write_model_state(spark, old_docs, hash_cells(count_terms(old_docs, stop), cfg.sizes, cfg.signed),
+                             folder)
+    new_docs = mail.scan_corpus(mf.where(F.col("modified_at") >= at), cfg.root, cfg.marker)
     new_cells = hash_cells(count_terms(new_docs, stop), cfg.sizes, cfg.signed)
-    stats, docs, _ = stores.update_model(spark, stored_cells, ledger, new_docs.select("doc_id", "modified_at"),
-                                         new_cells, pcfg)
-    model = stores.model_from_statistics(stats, docs, cfg.sizes, cfg.smoothing)
-    model.write.mode("overwrite").parquet(f"{folder}/model")
-    return spark.read.parquet(f"{folder}/model")
+    return stores.apply_update(spark, folder, new_docs.select("doc_id", "modified_at"), new_cells, cfg)
 
 
 def resumable_cross_validate(spark, data_dir, cfg=ExperimentConfig(), folder: str | None = None) -> DataFrame:

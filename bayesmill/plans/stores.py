@@ -121,33 +121,40 @@ def statistics_of(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
     return stats, docs
 
 
-def update_model(spark, stored_cells: DataFrame, stored_ledger: DataFrame, batch_docs: DataFrame,
-                 batch_cells: DataFrame, cfg: ExperimentConfig) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Fold a batch of newer file versions into stored model statistics.
+def write_model_state(spark, docs: DataFrame, cells: DataFrame, folder: str) -> None:
+    """Store model statistics, the ledger of stored versions and their cells under ``folder``."""
+    stats, counts = statistics_of(cells)
+    stats.write.mode("overwrite").parquet(f"{folder}/stats")
+    counts.write.mode("overwrite").parquet(f"{folder}/doc_counts")
+    docs.select("doc_id", "modified_at").write.mode("overwrite").parquet(f"{folder}/ledger")
+    cells.write.mode("overwrite").parquet(f"{folder}/cells")
 
-    ``stored_ledger`` is (doc_id, modified_at) of every stored version;
-    ``batch_docs`` the newest version of each path in the batch.  A batch
+
+def apply_update(spark, folder: str, batch_docs: DataFrame, batch_cells: DataFrame,
+                 cfg: ExperimentConfig) -> DataFrame:
+    """Fold a batch of newer file versions into the stored statistics and write the updated model.
+
+    ``batch_docs`` is the newest version of each path in the batch.  A batch
     version replaces a stored one only when strictly newer: the stored
-    version's cells are subtracted and the new version's added.  Returns the
-    updated statistics, document counts and the cells of the kept versions.
+    version's cells are subtracted and the new version's added.
     """
-    newer = (batch_docs.alias("b").join(stored_ledger.alias("s"), "doc_id", "left")
+    stats = spark.read.parquet(f"{folder}/stats")
+    counts = spark.read.parquet(f"{folder}/doc_counts")
+    ledger = spark.read.parquet(f"{folder}/ledger")
+    stored_cells = spark.read.parquet(f"{folder}/cells")
+    newer = (batch_docs.alias("b").join(ledger.alias("s"), "doc_id", "left")
              .where(F.col("s.modified_at").isNull() | (F.col("b.modified_at") > F.col("s.modified_at")))
              .select("doc_id"))
-    replaced = stored_cells.join(newer, "doc_id", "left_semi")
-    added = batch_cells.join(newer, "doc_id", "left_semi")
-    kept = stored_cells.join(newer, "doc_id", "left_anti").unionByName(added)
-    old_stats, old_docs = statistics_of(stored_cells)
-    minus_stats, minus_docs = statistics_of(replaced)
-    plus_stats, plus_docs = statistics_of(added)
-    signed = [old_stats.select("num_features", "idx", "m0", "m1"),
-              minus_stats.select("num_features", "idx", (-F.col("m0")).alias("m0"), (-F.col("m1")).alias("m1")),
-              plus_stats.select("num_features", "idx", "m0", "m1")]
-    stats = (signed[0].unionByName(signed[1]).unionByName(signed[2])
-             .groupBy("num_features", "idx").agg(F.sum("m0").alias("m0"), F.sum("m1").alias("m1")))
-    d = (old_docs.unionByName(minus_docs.select((-F.col("d0")).alias("d0"), (-F.col("d1")).alias("d1")))
-         .unionByName(plus_docs).agg(F.sum("d0").alias("d0"), F.sum("d1").alias("d1")))
-    return stats, d, kept
+    minus_stats, minus_docs = statistics_of(stored_cells.join(newer, "doc_id", "left_semi"))
+    plus_stats, plus_docs = statistics_of(batch_cells.join(newer, "doc_id", "left_semi"))
+    neg = minus_stats.select("num_features", "idx", (-F.col("m0")).alias("m0"), (-F.col("m1")).alias("m1"))
+    updated = (stats.unionByName(neg).unionByName(plus_stats)
+               .groupBy("num_features", "idx").agg(F.sum("m0").alias("m0"), F.sum("m1").alias("m1")))
+    docs = (counts.unionByName(minus_docs.select((-F.col("d0")).alias("d0"), (-F.col("d1")).alias("d1")))
+            .unionByName(plus_docs).agg(F.sum("d0").alias("d0"), F.sum("d1").alias("d1")))
+    model = model_from_statistics(updated, docs, cfg.sizes, cfg.smoothing)
+    model.write.mode("overwrite").parquet(f"{folder}/model")
+    return spark.read.parquet(f"{folder}/model")
 
 
 # -- inbox -----------------------------------------------------------------
@@ -199,28 +206,32 @@ def score_messages(messages: DataFrame, model: DataFrame, stop_words, size: int,
 
 # -- resumable cross-validation -------------------------------------------
 CV_COLUMNS = ["lap", "num_features", "tp", "fp", "fn", "tn", "recall", "precision", "f1", "accuracy"]
-CV_SCHEMA = ("lap string, tp bigint, fp bigint, fn bigint, tn bigint, recall double, precision double, "
-             "f1 double, accuracy double, num_features int")
+CV_SCHEMA = ("tp bigint, fp bigint, fn bigint, tn bigint, recall double, precision double, "
+             "f1 double, accuracy double, num_features int, lap string")
 
 
 def resumable_cross_validate(spark, mail_files, stop_lists, cfg: ExperimentConfig, folder: str,
                              stop_after: int | None = None) -> DataFrame:
-    """Cross-validation stored one size at a time; finished sizes are skipped on rerun.
+    """Cross-validation stored per (size, lap); stored laps and sizes are skipped on rerun.
 
-    ``stop_after`` ends the run after that many sizes, as a stop would.
+    Each size's pending laps are scored in one job and written as
+    (num_features, lap) partitions with a partition overwrite, then marked
+    done.  ``stop_after`` ends the run after that many sizes, as a stop would.
     """
-    pending = [s for s in cfg.sizes if not has_marker(spark, folder, f"size={s}")]
+    ex = HashExperiment(spark, mail_files, stop_lists, cfg)
     done = 0
-    if pending:
-        ex = HashExperiment(spark, mail_files, stop_lists, cfg.with_(sizes=tuple(pending)))
-        for size in pending:
-            if stop_after is not None and done >= stop_after:
-                break
-            scored = ex.scored(holdout_refits=()).where(F.col("num_features") == size)
-            rows = summary_ratios(confusion(scored, ["lap", "num_features"])).select(*CV_COLUMNS)
-            overwrite_partitions(rows, folder, "num_features")
-            put_marker(spark, folder, f"size={size}")
-            done += 1
+    for size in cfg.sizes:
+        pending = [lap for lap in ex.laps if not has_marker(spark, folder, f"size={size}/lap={lap}")]
+        if not pending:
+            continue
+        if stop_after is not None and done >= stop_after:
+            break
+        scored = ex.scored(holdout_refits=(), laps=pending).where(F.col("num_features") == size)
+        rows = summary_ratios(confusion(scored, ["lap", "num_features"])).select(*CV_COLUMNS)
+        overwrite_partitions(rows, folder, "num_features", "lap")
+        for lap in pending:
+            put_marker(spark, folder, f"size={size}/lap={lap}")
+        done += 1
     if not exists(spark, folder):
         return spark.createDataFrame([], CV_SCHEMA).select(*CV_COLUMNS)
     return spark.read.schema(CV_SCHEMA).parquet(folder).select(*CV_COLUMNS)
