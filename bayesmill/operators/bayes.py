@@ -19,7 +19,7 @@ never predicted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Model key of the model trained on every candidate fold (fold names hold no '/').
@@ -111,11 +111,26 @@ def train_models(mass: DataFrame, docs_per_fold: DataFrame, specs: DataFrame, si
         "model", "d0", "d1",
         F.when(F.col("d0") > 0, F.log((F.col("d0") + a) / (n_docs + n_classes * a))).alias("p0"),
         F.when(F.col("d1") > 0, F.log((F.col("d1") + a) / (n_docs + n_classes * a))).alias("p1"))
-    by_model_size = Window.partitionBy("model", "num_features")
+    # Class totals per (model, size): the size's total minus the left-out folds'
+    # totals, from tables of at most folds x sizes rows.
+    per_size = mass.groupBy("num_features").agg(F.sum("m0").alias("T0"), F.sum("m1").alias("T1"))
+    per_fold = mass.groupBy("fold", "num_features").agg(F.sum("m0").alias("f0"), F.sum("m1").alias("f1"))
+    totals = (specs.crossJoin(F.broadcast(size_df)).join(F.broadcast(per_size), "num_features", "left")
+              .join(F.broadcast(per_fold.withColumnRenamed("fold", "exclude")), ["exclude", "num_features"], "left"))
+    g0 = g1 = F.lit(0)
+    if two:
+        second = per_fold.select(F.col("fold").alias("exclude2"), "num_features",
+                                 F.col("f0").alias("h0"), F.col("f1").alias("h1"))
+        totals = totals.join(F.broadcast(second), ["exclude2", "num_features"], "left")
+        g0, g1 = F.coalesce("h0", F.lit(0)), F.coalesce("h1", F.lit(0))
+    totals = totals.select(
+        "model", "num_features",
+        (F.coalesce("T0", F.lit(0)) - F.coalesce("f0", F.lit(0)) - g0).alias("total0"),
+        (F.coalesce("T1", F.lit(0)) - F.coalesce("f1", F.lit(0)) - g1).alias("total1"))
     width = F.col("num_features").cast("double") * a
-    return (cells.join(per_model, "model")
-            .withColumn("total0", F.sum("mass0").over(by_model_size))
-            .withColumn("total1", F.sum("mass1").over(by_model_size))
+    # per_model and totals hold one row per model (and size): bounded by the specs.
+    return (cells.join(F.broadcast(per_model), "model")
+            .join(F.broadcast(totals), ["model", "num_features"])
             .select("model", "num_features", "idx", "d0", "d1", "mass0", "mass1", "p0", "p1",
                     F.when(F.col("d0") > 0, F.log((F.col("mass0") + a) / (F.col("total0") + width))).alias("t0"),
                     F.when(F.col("d1") > 0, F.log((F.col("mass1") + a) / (F.col("total1") + width))).alias("t1")))
