@@ -159,9 +159,15 @@ def apply_update(spark, folder: str, batch_docs: DataFrame, batch_cells: DataFra
 
 # -- inbox -----------------------------------------------------------------
 def first_deliveries(inbox: DataFrame) -> DataFrame:
-    """One delivery per message_id: earliest received_at, then smallest event_id."""
-    w = Window.partitionBy("message_id").orderBy("received_at", "event_id")
-    return inbox.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
+    """One delivery per message_id: earliest received_at, then smallest event_id.
+
+    event_id is unique, so the windowed minimum of (received_at, event_id)
+    names exactly one row; unlike a rank filter it adds no map-side sort of
+    the message bodies before the shuffle.
+    """
+    key = F.struct("received_at", "event_id")
+    first = F.min(key).over(Window.partitionBy("message_id"))
+    return inbox.withColumn("_first", first).where(key == F.col("_first")).drop("_first")
 
 
 def wide_model(model: DataFrame, size: int) -> DataFrame:

@@ -25,9 +25,14 @@ def latest_versions(files: DataFrame, key: str = "path") -> DataFrame:
     and every later per-document step (tokens, counts, hashed features, scores)
     keys on the document id and runs without another exchange.
     """
-    newest_first = Window.partitionBy(key).orderBy(F.col("modified_at").desc())
-    return (files.withColumn("_version", F.row_number().over(newest_first))
-            .where(F.col("_version") == 1).drop("_version"))
+    # A windowed max plus a duplicate drop, rather than row_number() == 1: a rank
+    # filter would add a map-side partial limit that sorts the whole text before
+    # the shuffle, while here the rows are sorted once, after it, and the drop of
+    # exact repeats reuses that partitioning and order.
+    by_path = Window.partitionBy(key)
+    return (files.withColumn("_newest", F.max("modified_at").over(by_path))
+            .where(F.col("modified_at") == F.col("_newest")).drop("_newest")
+            .dropDuplicates([key]))
 
 
 def path_parts(root: str):
