@@ -15,8 +15,13 @@ STOP = "short"
 TEST = "part1"
 SIZES = "[100, 300, 1000, 3000, 10000]"
 
-# Documents, stop words, kept occurrences and term counts.
-CORPUS_CTES = f"""
+
+def corpus_ctes(stop: str | None = STOP) -> str:
+    """Documents, stop words, kept occurrences and term counts (``stop`` None: no stop words)."""
+    stop_rows = ("SELECT NULL::VARCHAR AS word WHERE false" if stop is None else
+                 f"SELECT DISTINCT unnest(regexp_split_to_array(line, '[^A-Za-z0-9_]+')) AS word "
+                 f"FROM stop_lists WHERE list_name = '{stop}'")
+    return f"""
 files AS (
   SELECT path, modified_at, body, string_split(substr(path, {len(ROOT) + 2}), '/') AS parts
   FROM mail_files WHERE starts_with(path, '{ROOT}/')
@@ -29,10 +34,7 @@ docs AS (
   WHERE len(parts) = 2 AND NOT starts_with(parts[2], '_') AND NOT starts_with(parts[2], '.')
   QUALIFY row_number() OVER (PARTITION BY path ORDER BY modified_at DESC) = 1
 ),
-stop AS (
-  SELECT DISTINCT unnest(regexp_split_to_array(line, '[^A-Za-z0-9_]+')) AS word
-  FROM stop_lists WHERE list_name = '{STOP}'
-),
+stop AS ({stop_rows}),
 toks AS (
   SELECT doc_id, fold, label, unnest(regexp_extract_all(text, '[A-Za-z0-9_]+')) AS token FROM docs
 ),
@@ -46,6 +48,9 @@ doclist AS (SELECT DISTINCT doc_id, fold, label FROM counts)
 """
 
 
+CORPUS_CTES = corpus_ctes()
+
+
 def cells_ctes(sizes: str = SIZES, source: str = "counts") -> str:
     """Signed hashed cells (zero buckets kept) at every size."""
     return f"""
@@ -501,6 +506,64 @@ UNION ALL
 SELECT false, num_features, tp, fp, fn, tn, recall, precision, f1, accuracy FROM {_pooled_with("uvalue")}
 """
 
+CLASSIFICATION_METRICS_SQL = f"""
+SELECT num_features, tp, fp, fn, tn, actual_pos, actual_neg, n, predicted_pos, predicted_neg, n_correct, n_errors,
+       recall, precision, tp_share, tn_share, error_rate, accuracy, f1,
+       CASE WHEN precision > 0 AND recall > 0 THEN 1.0 / (1.0 / precision + 1.0 / recall) ELSE 0.0 END AS half_f1,
+       CASE WHEN precision + recall = 0 THEN 0.0 ELSE 2 * precision * recall / (precision + recall) END AS f1_from_pr
+FROM (
+  SELECT *, tp + fn AS actual_pos, tn + fp AS actual_neg, tp + fp + fn + tn AS n, tp + fp AS predicted_pos,
+         tn + fn AS predicted_neg, tp + tn AS n_correct, fn + fp AS n_errors,
+         CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp / (tp + fn) END AS recall,
+         CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp / (tp + fp) END AS precision,
+         CASE WHEN tp + fp + fn + tn = 0 THEN 0.0 ELSE tp / (tp + fp + fn + tn) END AS tp_share,
+         CASE WHEN tp + fp + fn + tn = 0 THEN 0.0 ELSE tn / (tp + fp + fn + tn) END AS tn_share,
+         CASE WHEN tp + fp + fn + tn = 0 THEN 0.0 ELSE (fn + fp) / (tp + fp + fn + tn) END AS error_rate,
+         CASE WHEN tp + fp + fn + tn = 0 THEN 0.0 ELSE (tp + tn) / (tp + fp + fn + tn) END AS accuracy,
+         CASE WHEN 2 * tp + fp + fn = 0 THEN 0.0 ELSE 2 * tp / (2 * tp + fp + fn) END AS f1
+  FROM ({CONFUSION_MATRIX_SQL})
+)
+"""
+
+# Test documents scored by the exact-vocabulary model of all non-test folds, and by
+# the hashed model of all non-test folds at size 1000.
+TRAIN_AND_TEST_SQL = _with(CORPUS_CTES, cells_ctes("[1000]"), MODEL_CTES) + f""",
+vocab AS (
+  SELECT term, sum(CASE WHEN label = 0 THEN n ELSE 0 END) AS m0, sum(CASE WHEN label = 1 THEN n ELSE 0 END) AS m1
+  FROM counts WHERE fold <> '{TEST}' GROUP BY term
+),
+size AS (SELECT count(*) AS v, sum(m0) AS tot0, sum(m1) AS tot1 FROM vocab),
+tdocs AS (SELECT count_if(label = 0) AS d0, count_if(label = 1) AS d1 FROM doclist WHERE fold <> '{TEST}'),
+lex AS (
+  SELECT d.doc_id, d.label, z.v,
+         CASE WHEN k.d0 > 0 THEN ln((k.d0 + 1.0) / (k.d0 + k.d1 + (k.d0 > 0)::INT + (k.d1 > 0)::INT))
+              + sum(CASE WHEN w.term IS NULL THEN 0 ELSE c.n * ln((w.m0 + 1.0) / (z.tot0 + z.v)) END) END AS s0,
+         CASE WHEN k.d1 > 0 THEN ln((k.d1 + 1.0) / (k.d0 + k.d1 + (k.d0 > 0)::INT + (k.d1 > 0)::INT))
+              + sum(CASE WHEN w.term IS NULL THEN 0 ELSE c.n * ln((w.m1 + 1.0) / (z.tot1 + z.v)) END) END AS s1
+  FROM doclist d JOIN counts c USING (doc_id) LEFT JOIN vocab w ON w.term = c.term CROSS JOIN size z CROSS JOIN tdocs k
+  WHERE d.fold = '{TEST}'
+  GROUP BY d.doc_id, d.label, z.v, k.d0, k.d1
+)
+SELECT doc_id, 'lexicon' AS featurizer, v::INTEGER AS num_features, label,
+       CASE WHEN s0 IS NULL THEN 1 WHEN s1 IS NULL THEN 0 WHEN s1 > s0 THEN 1 ELSE 0 END AS prediction
+FROM lex
+UNION ALL
+SELECT doc_id, 'hash', num_features, label, prediction FROM pred WHERE phase = 'refit'
+"""
+
+
+def _pooled_for_stop(stop: str | None) -> str:
+    return "(" + _with(corpus_ctes(stop), CELLS_CTES, MODEL_CTES) + _summary(
+        "(SELECT num_features, label, prediction FROM pred WHERE phase = 'lap')", "num_features") + ")"
+
+
+# One block per stop list stored in the test tables, plus no stop words.
+STOPWORD_ABLATION_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{label}' AS stop_list, num_features, tp, fp, fn, tn, recall, precision, f1, accuracy "
+    f"FROM {_pooled_for_stop(stop)}"
+    for label, stop in (("none", None), ("blank", "blank"), ("common", "common"), ("mixed_case", "mixed_case"),
+                        ("short", "short")))
+
 # Query name -> statement, for the jobs whose defaults these statements follow.
 ORACLES = {
     "scan_corpus": SCAN_CORPUS_SQL,
@@ -547,4 +610,7 @@ ORACLES = {
     "holdout_refit_comparison": HOLDOUT_REFIT_COMPARISON_SQL,
     "best_hash_size": BEST_HASH_SIZE_SQL,
     "signed_unsigned_comparison": SIGNED_UNSIGNED_COMPARISON_SQL,
+    "classification_metrics": CLASSIFICATION_METRICS_SQL,
+    "train_and_test": TRAIN_AND_TEST_SQL,
+    "stopword_ablation": STOPWORD_ABLATION_SQL,
 }

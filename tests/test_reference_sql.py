@@ -53,9 +53,21 @@ JOBS = {
     "holdout_refit_comparison": jobs.holdout_refit_comparison,
     "best_hash_size": jobs.best_hash_size,
     "signed_unsigned_comparison": jobs.signed_unsigned_comparison,
+    "classification_metrics": jobs.classification_metrics_job,
+    "train_and_test": jobs.train_and_test,
+    "stopword_ablation": jobs.stopword_ablation,
 }
 
 
+def test_stopword_ablation_matches_sql(spark, data_root):
+    """The ablation statement names the stop lists of the test tables, so it is checked here."""
+    from bayesmill.reference_sql import STOPWORD_ABLATION_SQL
+    data_dir = f"{data_root}/sf0.01"
+    got = rows_of_spark(jobs.stopword_ablation(spark, data_dir))
+    want = rows_of_duck(duck(data_dir), STOPWORD_ABLATION_SQL)
+    assert got == want, diff(got, want)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(ORACLES))
 def test_job_matches_sql(spark, data_root, name, folder):
