@@ -546,3 +546,9 @@ def stream_inbox_hourly(spark, data_dir) -> DataFrame:
 def near_duplicate_pairs(spark, data_dir, cfg=ExperimentConfig()) -> DataFrame:
     from bayesmill.operators.near_duplicates import near_duplicate_pairs as pairs
     return pairs(counts_of(spark, data_dir, cfg))
+
+
+def sender_spam_rates(spark, data_dir, cfg=ExperimentConfig()) -> DataFrame:
+    """Per sender of the corpus documents: spam share and the number of folds reached."""
+    docs = mail.scan_corpus(read_table(spark, data_dir, "mail_files"), cfg.root, cfg.marker, extra=("sender",))
+    return profile.sender_spam_rates(docs)

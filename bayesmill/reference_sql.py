@@ -564,6 +564,18 @@ STOPWORD_ABLATION_SQL = "\nUNION ALL\n".join(
     for label, stop in (("none", None), ("blank", "blank"), ("common", "common"), ("mixed_case", "mixed_case"),
                         ("short", "short")))
 
+SENDER_SPAM_RATES_SQL = f"""
+SELECT sender, count(*)::BIGINT AS n_docs, count_if(label = 1)::BIGINT AS n_spam,
+       count_if(label = 1) / count(*) AS spam_share, count(DISTINCT fold)::BIGINT AS n_folds
+FROM (
+  SELECT path, parts[1] AS fold, CASE WHEN contains(parts[2], 'spmsg') THEN 1 ELSE 0 END AS label, sender
+  FROM (SELECT *, string_split(substr(path, {len(ROOT) + 2}), '/') AS parts
+        FROM mail_files WHERE starts_with(path, '{ROOT}/'))
+  WHERE len(parts) = 2 AND NOT starts_with(parts[2], '_') AND NOT starts_with(parts[2], '.')
+  QUALIFY row_number() OVER (PARTITION BY path ORDER BY modified_at DESC) = 1
+) GROUP BY sender
+"""
+
 # Query name -> statement, for the jobs whose defaults these statements follow.
 ORACLES = {
     "scan_corpus": SCAN_CORPUS_SQL,
@@ -613,4 +625,5 @@ ORACLES = {
     "classification_metrics": CLASSIFICATION_METRICS_SQL,
     "train_and_test": TRAIN_AND_TEST_SQL,
     "stopword_ablation": STOPWORD_ABLATION_SQL,
+    "sender_spam_rates": SENDER_SPAM_RATES_SQL,
 }

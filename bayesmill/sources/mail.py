@@ -49,7 +49,7 @@ def path_parts(root: str):
     return in_root, exact, parts
 
 
-def scan_corpus(mail_files: DataFrame, root: str, marker: str = SPAM_MARKER) -> DataFrame:
+def scan_corpus(mail_files: DataFrame, root: str, marker: str = SPAM_MARKER, extra=()) -> DataFrame:
     """Documents of one corpus root: (doc_id, fold, name, label, text, modified_at).
 
     The prefix filter reaches the Parquet scan, so other roots are skipped at
@@ -58,13 +58,13 @@ def scan_corpus(mail_files: DataFrame, root: str, marker: str = SPAM_MARKER) ->
     """
     in_root, exact, parts = path_parts(root)
     files = (mail_files.where(in_root)
-             .select("path", "modified_at", "body",
+             .select("path", "modified_at", "body", *extra,
                      parts.getItem(0).alias("fold"), parts.getItem(1).alias("name"), exact.alias("_exact"))
              .where(F.col("_exact") & ~F.col("name").startswith("_") & ~F.col("name").startswith(".")))
     return (latest_versions(files)
             .select(F.col("path").alias("doc_id"), "fold", "name",
                     label_of_name("name", marker).alias("label"),
-                    F.col("body").alias("text"), "modified_at"))
+                    F.col("body").alias("text"), "modified_at", *extra))
 
 
 def label_from_name(mail_files: DataFrame, marker: str = SPAM_MARKER) -> DataFrame:

@@ -56,6 +56,7 @@ JOBS = {
     "classification_metrics": jobs.classification_metrics_job,
     "train_and_test": jobs.train_and_test,
     "stopword_ablation": jobs.stopword_ablation,
+    "sender_spam_rates": jobs.sender_spam_rates,
 }
 
 
