@@ -577,7 +577,7 @@ FROM (
 """
 
 # Query name -> statement, for the jobs whose defaults these statements follow.
-ORACLES = {
+STATEMENTS = {
     "scan_corpus": SCAN_CORPUS_SQL,
     "scan_stopwords": SCAN_STOPWORDS_SQL,
     "label_from_name": LABEL_FROM_NAME_SQL,

@@ -23,7 +23,7 @@ def stop_lists(spark, lines, name="x"):
     return spark.createDataFrame([(name, i + 1, line) for i, line in enumerate(lines)], STOP_LISTS_SCHEMA)
 
 
-# The hand-worked mini corpus: test fold part1, stop list 'the', 4 buckets.
+# A made-up mini corpus worked by hand: test fold part1, stop list 'the', 4 buckets.
 MINI = [
     ("part1/spmsg1.txt", "Win prizes, WIN!"), ("part1/msg1.txt", "the meeting notes"),
     ("part2/spmsg1.txt", "free cash cash"), ("part2/msg2.txt", "meeting meeting agenda meeting"),

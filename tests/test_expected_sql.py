@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from bayesmill import jobs
-from bayesmill.reference_sql import ORACLES
+from bayesmill.expected_sql import STATEMENTS
 from tests.compare import diff, duck, rows_of_duck, rows_of_spark
 
 JOBS = {
@@ -62,7 +62,7 @@ JOBS = {
 
 def test_stopword_ablation_matches_sql(spark, data_root):
     """The ablation statement names the stop lists of the test tables, so it is checked here."""
-    from bayesmill.reference_sql import STOPWORD_ABLATION_SQL
+    from bayesmill.expected_sql import STOPWORD_ABLATION_SQL
     data_dir = f"{data_root}/sf0.01"
     got = rows_of_spark(jobs.stopword_ablation(spark, data_dir))
     want = rows_of_duck(duck(data_dir), STOPWORD_ABLATION_SQL)
@@ -70,9 +70,9 @@ def test_stopword_ablation_matches_sql(spark, data_root):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", sorted(ORACLES))
+@pytest.mark.parametrize("name", sorted(STATEMENTS))
 def test_job_matches_sql(spark, data_root, name, folder):
     data_dir = f"{data_root}/{folder}" if folder != "odd" else f"{data_root.rstrip('/')}/odd"
     got = rows_of_spark(JOBS[name](spark, data_dir))
-    want = rows_of_duck(duck(data_dir), ORACLES[name])
+    want = rows_of_duck(duck(data_dir), STATEMENTS[name])
     assert got == want, diff(got, want)

@@ -13,6 +13,7 @@ from bayesmill.operators.metrics import classification_metrics
 from bayesmill.plans.experiment import HashExperiment
 from tests.helpers import MINI, mail_files, stop_lists
 
+# Made-up bags of words worked by hand at 4 buckets.
 BAGS = {"d1": {"cash": 2, "win": 3, "prize": 1, "note": 1},
         "d2": {"cash": 2, "free": 1, "agenda": 1},
         "d3": {"cash": 1, "win": 1}}
