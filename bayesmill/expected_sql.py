@@ -576,6 +576,52 @@ FROM (
 ) GROUP BY sender
 """
 
+# The production model: every fold trains it (no fold is named '/').
+MODEL_STORE_BUILD_SQL = _with(CORPUS_CTES, CELLS_CTES, model_ctes("/")) + """
+SELECT num_features, 0 AS label, idx, d0 AS n_docs, mass0 AS mass, p0 AS log_prior, t0 AS log_theta
+FROM model WHERE model = '/' AND d0 > 0
+UNION ALL
+SELECT num_features, 1 AS label, idx, d1 AS n_docs, mass1 AS mass, p1 AS log_prior, t1 AS log_theta
+FROM model WHERE model = '/' AND d1 > 0
+"""
+
+FEATURE_STORE_BUILD_SQL = _with(CORPUS_CTES, CELLS_CTES) + """
+SELECT doc_id, fold, label, num_features, idx, value FROM cells WHERE value <> 0
+UNION ALL
+SELECT doc_id, fold, label, num_features, NULL::BIGINT, NULL::BIGINT
+FROM cells GROUP BY doc_id, fold, label, num_features HAVING max(value) = 0
+"""
+
+RESUMABLE_CROSS_VALIDATE_SQL = f"""
+SELECT lap, num_features, tp, fp, fn, tn, recall, precision, f1, accuracy FROM ({CROSS_VALIDATE_SQL})
+"""
+
+WRITE_RESULTS_SQL = f"SELECT 'run-1' AS run_id, * FROM ({RESULTS_REPORT_SQL})"
+
+CORPUS_INGEST_SQL = """
+WITH latest AS (
+  SELECT path, modified_at, body FROM mail_files
+  QUALIFY row_number() OVER (PARTITION BY path ORDER BY modified_at DESC) = 1
+),
+placed AS (
+  SELECT *, CASE WHEN starts_with(path, 'mailcorpus/lemm/') THEN 'mailcorpus/lemm'
+                 WHEN starts_with(path, 'mailcorpus/bare/') THEN 'mailcorpus/bare' END AS r
+  FROM latest
+),
+parts AS (SELECT *, string_split(substr(path, len(r) + 2), '/') AS p FROM placed),
+shaped AS (SELECT *, r IS NOT NULL AND len(p) = 2 AS exact FROM parts)
+SELECT path AS doc_id,
+       CASE WHEN r IS NULL THEN 'unknown_root' WHEN NOT exact THEN 'outside_fold'
+            WHEN starts_with(p[2], '_') OR starts_with(p[2], '.') THEN 'hidden_name'
+            WHEN body IS NULL THEN 'unreadable'
+            WHEN NOT regexp_matches(body, '[A-Za-z0-9_]') THEN 'no_tokens' ELSE 'ok' END AS status,
+       CASE WHEN exact THEN r END AS root, CASE WHEN exact THEN p[1] END AS fold,
+       CASE WHEN exact THEN p[2] END AS name,
+       CASE WHEN exact THEN CASE WHEN contains(p[2], 'spmsg') THEN 1 ELSE 0 END END AS label,
+       modified_at, body AS text
+FROM shaped
+"""
+
 # Query name -> statement, for the jobs whose defaults these statements follow.
 STATEMENTS = {
     "scan_corpus": SCAN_CORPUS_SQL,
@@ -626,4 +672,15 @@ STATEMENTS = {
     "train_and_test": TRAIN_AND_TEST_SQL,
     "stopword_ablation": STOPWORD_ABLATION_SQL,
     "sender_spam_rates": SENDER_SPAM_RATES_SQL,
+    "model_store_build": MODEL_STORE_BUILD_SQL,
+    "model_incremental_update": MODEL_STORE_BUILD_SQL,
+    "feature_store_build": FEATURE_STORE_BUILD_SQL,
+    "resumable_cross_validate": RESUMABLE_CROSS_VALIDATE_SQL,
+    "bayes_spam_experiment": RESULTS_REPORT_SQL,
+    "write_results": WRITE_RESULTS_SQL,
+    "corpus_ingest": CORPUS_INGEST_SQL,
+    "corpus_upsert": SCAN_CORPUS_SQL,
+    "stream_corpus_ingest": SCAN_CORPUS_SQL,
+    "stream_term_counts": TERM_COUNTS_SQL,
+    "stream_corpus_stats": CORPUS_STATS_SQL,
 }
