@@ -622,6 +622,28 @@ SELECT path AS doc_id,
 FROM shaped
 """
 
+SPAM_INDICATIVE_BUCKETS_SQL = _with(CORPUS_CTES, CELLS_CTES, MODEL_CTES) + """,
+odds AS (
+  SELECT num_features, idx, t1 - t0 AS log_odds FROM model
+  WHERE model = '/' AND t0 IS NOT NULL AND t1 IS NOT NULL
+),
+top AS (
+  SELECT * FROM (
+    SELECT num_features, idx, log_odds,
+           row_number() OVER (PARTITION BY num_features ORDER BY log_odds DESC, idx)::INTEGER AS rank
+    FROM odds
+  ) WHERE rank <= 10
+),
+bucket_terms AS (
+  SELECT s.nf::INTEGER AS num_features, (('0x' || substr(md5(t.term), 1, 15))::BIGINT % s.nf)::BIGINT AS idx, t.term
+  FROM (SELECT DISTINCT term FROM counts) t CROSS JOIN sizes s
+)
+SELECT p.num_features, p.rank, p.idx, p.log_odds,
+       coalesce((SELECT list_sort(list(DISTINCT b.term)) FROM bucket_terms b
+                 WHERE b.num_features = p.num_features AND b.idx = p.idx), []::VARCHAR[]) AS terms
+FROM top p
+"""
+
 # Query name -> statement, for the jobs whose defaults these statements follow.
 STATEMENTS = {
     "scan_corpus": SCAN_CORPUS_SQL,
@@ -683,4 +705,5 @@ STATEMENTS = {
     "stream_corpus_ingest": SCAN_CORPUS_SQL,
     "stream_term_counts": TERM_COUNTS_SQL,
     "stream_corpus_stats": CORPUS_STATS_SQL,
+    "spam_indicative_buckets": SPAM_INDICATIVE_BUCKETS_SQL,
 }
