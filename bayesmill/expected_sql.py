@@ -644,6 +644,56 @@ SELECT p.num_features, p.rank, p.idx, p.log_odds,
 FROM top p
 """
 
+# Every fold in turn as the test fold: models keyed by (test fold, lap), each fitted
+# from its own training rows.
+TEST_FOLD_ROTATION_SQL = _with(CORPUS_CTES, CELLS_CTES) + f""",
+tfolds AS (SELECT DISTINCT fold AS t FROM doclist),
+rlaps AS (SELECT a.t, b.t AS lap FROM tfolds a JOIN tfolds b ON b.t <> a.t),
+rlast AS (SELECT t, max(lap) AS last FROM rlaps GROUP BY t),
+rdocs AS (
+  SELECT s.t, s.lap, count_if(d.label = 0) AS d0, count_if(d.label = 1) AS d1
+  FROM rlaps s JOIN doclist d ON d.fold <> s.t AND d.fold <> s.lap GROUP BY ALL
+),
+rmass AS (
+  SELECT s.t, s.lap, c.num_features, c.idx,
+         sum(CASE WHEN c.label = 0 THEN c.value ELSE 0 END) AS m0, sum(CASE WHEN c.label = 1 THEN c.value ELSE 0 END) AS m1
+  FROM rlaps s JOIN cells c ON c.fold <> s.t AND c.fold <> s.lap GROUP BY ALL
+),
+rtot AS (SELECT t, lap, num_features, sum(m0) AS tot0, sum(m1) AS tot1 FROM rmass GROUP BY ALL),
+rgrid AS (
+  SELECT d.t, d.lap, s.nf::INTEGER AS num_features, unnest(generate_series(0, s.nf - 1))::BIGINT AS idx
+  FROM rdocs d CROSS JOIN sizes s
+),
+rmodel AS (
+  SELECT g.t, g.lap, g.num_features, g.idx,
+         CASE WHEN d.d0 > 0 THEN ln((d.d0 + 1.0) / (d.d0 + d.d1 + (d.d0 > 0)::INT + (d.d1 > 0)::INT)) END AS p0,
+         CASE WHEN d.d1 > 0 THEN ln((d.d1 + 1.0) / (d.d0 + d.d1 + (d.d0 > 0)::INT + (d.d1 > 0)::INT)) END AS p1,
+         CASE WHEN d.d0 > 0 THEN ln((coalesce(m.m0, 0) + 1.0) / (r.tot0 + g.num_features)) END AS t0,
+         CASE WHEN d.d1 > 0 THEN ln((coalesce(m.m1, 0) + 1.0) / (r.tot1 + g.num_features)) END AS t1
+  FROM rgrid g JOIN rdocs d USING (t, lap) JOIN rtot r USING (t, lap, num_features)
+  LEFT JOIN rmass m USING (t, lap, num_features, idx)
+),
+rassigned AS (
+  SELECT l.t, d.doc_id, d.label, CASE WHEN d.fold = l.t THEN l.last ELSE d.fold END AS lap,
+         CASE WHEN d.fold = l.t THEN 'holdout' ELSE 'lap' END AS phase
+  FROM rlast l CROSS JOIN doclist d
+),
+rscores AS (
+  SELECT a.t, a.phase, a.doc_id, a.label, c.num_features,
+         max(m.p0) + sum(c.value * m.t0) AS s0, max(m.p1) + sum(c.value * m.t1) AS s1
+  FROM rassigned a JOIN cells c USING (doc_id)
+  JOIN rmodel m ON m.t = a.t AND m.lap = a.lap AND m.num_features = c.num_features AND m.idx = c.idx
+  GROUP BY ALL
+),
+rpred AS (
+  SELECT t, CASE WHEN phase = 'lap' THEN 'pooled' ELSE phase END AS phase, num_features, label,
+         CASE WHEN s0 IS NULL THEN 1 WHEN s1 IS NULL THEN 0 WHEN s1 > s0 THEN 1 ELSE 0 END AS prediction
+  FROM rscores
+)
+SELECT t AS test_fold, phase, num_features, tp, fp, fn, tn, recall, precision, f1, accuracy
+FROM ({_summary("rpred", "t, phase, num_features")})
+"""
+
 # Query name -> statement, for the jobs whose defaults these statements follow.
 STATEMENTS = {
     "scan_corpus": SCAN_CORPUS_SQL,
@@ -706,4 +756,5 @@ STATEMENTS = {
     "stream_term_counts": TERM_COUNTS_SQL,
     "stream_corpus_stats": CORPUS_STATS_SQL,
     "spam_indicative_buckets": SPAM_INDICATIVE_BUCKETS_SQL,
+    "test_fold_rotation": TEST_FOLD_ROTATION_SQL,
 }
