@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bayesmill.session import ensure_checkpoint_dir
+
 MAIL_FILES_SCHEMA = (
     "path string, modified_at timestamp, size_bytes bigint, sender string, body string"
 )
@@ -35,5 +37,10 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the input tables from ``data_dir`` with its declared schema."""
+    """Read one of the input tables from ``data_dir`` with its declared schema.
+
+    Jobs materialise intermediate results with ``checkpoint()``, so the shared
+    checkpoint folder is resolved here, where every job starts.
+    """
+    ensure_checkpoint_dir(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
