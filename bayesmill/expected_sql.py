@@ -479,6 +479,12 @@ SELECT sender, count(*)::BIGINT AS n_messages, count_if(prediction = 1)::BIGINT
 FROM inbox_pred GROUP BY sender
 """
 
+INBOX_MAILBOX_SUMMARY_SQL = _with(CORPUS_CTES, cells_ctes("[1000]"), model_ctes("/"), _INBOX_CTES) + """
+SELECT mailbox, count(*)::BIGINT AS n_messages, count_if(prediction = 1)::BIGINT AS n_spam,
+       count(DISTINCT sender)::BIGINT AS n_senders
+FROM inbox_pred GROUP BY mailbox
+"""
+
 HOLDOUT_REFIT_COMPARISON_SQL = _with(CORPUS_CTES, CELLS_CTES, MODEL_CTES) + f"""
 SELECT refit, num_features, tp, fp, fn, tn, recall, precision, f1, accuracy FROM ({_summary(
     "(SELECT phase = 'refit' AS refit, num_features, label, prediction FROM pred WHERE phase <> 'lap')",
@@ -757,4 +763,5 @@ STATEMENTS = {
     "stream_corpus_stats": CORPUS_STATS_SQL,
     "spam_indicative_buckets": SPAM_INDICATIVE_BUCKETS_SQL,
     "test_fold_rotation": TEST_FOLD_ROTATION_SQL,
+    "inbox_mailbox_summary": INBOX_MAILBOX_SUMMARY_SQL,
 }

@@ -433,6 +433,18 @@ def inbox_sender_summary(spark, data_dir) -> DataFrame:
         F.count_distinct("mailbox").alias("n_mailboxes"), F.min("received_at").alias("first_seen"))
 
 
+def inbox_mailbox_summary(spark, data_dir) -> DataFrame:
+    """Per mailbox: messages received (one per message id), spam flagged and distinct senders.
+
+    Mailboxes are skewed; the counts combine map-side and the distinct senders
+    are counted after a (mailbox, sender) pre-aggregation, so a busy mailbox
+    never gathers its rows in one task.
+    """
+    return classified_inbox(spark, data_dir).groupBy("mailbox").agg(
+        F.count(F.lit(1)).alias("n_messages"), F.count_if(F.col("prediction") == 1).alias("n_spam"),
+        F.count_distinct("sender").alias("n_senders"))
+
+
 def model_incremental_update(spark, data_dir, cutoff: str = "2026-04-01 00:00:00",
                              cfg=ExperimentConfig(), folder: str | None = None) -> DataFrame:
     """Store the model of the files before ``cutoff``, then fold in the later files.

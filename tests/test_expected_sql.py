@@ -70,6 +70,7 @@ JOBS = {
     "stream_corpus_stats": jobs.stream_corpus_stats,
     "spam_indicative_buckets": jobs.spam_indicative_buckets,
     "test_fold_rotation": jobs.test_fold_rotation,
+    "inbox_mailbox_summary": jobs.inbox_mailbox_summary,
 }
 
 
