@@ -56,8 +56,11 @@ def test_inbox_stream_keeps_first_delivery_in_table_order(spark, data_root):
     from bayesmill.config import ExperimentConfig
     model = stores.build_model_store(spark, mf, sl, ExperimentConfig(sizes=(1000,)),
                                      tempfile.mkdtemp(prefix="bayesmill-model-") + "/m")
-    ib = run_inbox_stream(spark, src, "inbox_events-*.parquet", tempfile.mkdtemp(prefix="bayesmill-inbox-"),
-                          model, stop_words_for(sl, "short"), files_per_batch=1)
+    out = tempfile.mkdtemp(prefix="bayesmill-inbox-")
+    stop = stop_words_for(sl, "short")
+    # A first run sees one file; the second resumes from the checkpoint with the rest.
+    run_inbox_stream(spark, src, "inbox_events-000.parquet", out, model, stop, files_per_batch=1)
+    ib = run_inbox_stream(spark, src, "inbox_events-*.parquet", out, model, stop, files_per_batch=1)
     got = ib.predictions_table()
     # Brute force: the first row of each message_id in file order.
     pos = inbox.withColumn("_pos", F.monotonically_increasing_id())
@@ -66,5 +69,6 @@ def test_inbox_stream_keeps_first_delivery_in_table_order(spark, data_root):
     assert rows_of_spark(got.select("message_id", "event_id")) == \
         rows_of_spark(first.select("message_id", "event_id"))
     assert got.count() == inbox.select("message_id").distinct().count()
+    assert got.select("message_id").distinct().count() == got.count()
     hourly = ib.hourly_table()
     assert hourly.agg(F.sum("n_messages")).first()[0] == got.count()
