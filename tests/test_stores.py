@@ -98,3 +98,24 @@ def test_spam_experiment_rejects_bad_arguments(spark, data_root):
             runs.spam_experiment(spark, mf, sl, cfg, f, "r")
         assert err.value.reason == reason
         assert not stores.exists(spark, f)
+
+
+def test_feature_store_resumes_and_reruns_without_duplicates(spark, data_root):
+    d = f"{data_root}/sf0.01"
+    mf, sl = jobs.inputs(spark, d)
+    f = folder()
+    stores.build_feature_store(spark, mf, sl, ExperimentConfig(sizes=(100,)), f)  # a build stopped after one size
+    once = rows_of_spark(stores.build_feature_store(spark, mf, sl, ExperimentConfig(), f))
+    again = rows_of_spark(stores.build_feature_store(spark, mf, sl, ExperimentConfig(), f))
+    assert once == again == rows_of_spark(jobs.feature_store_build(spark, d, folder=folder()))
+
+
+def test_ingest_rerun_replaces_tables_with_same_content(spark, data_root):
+    d = f"{data_root}/odd"
+    mf = read_table(spark, d, "mail_files")
+    base = folder()
+    roots = ["mailcorpus/bare", "mailcorpus/lemm"]
+    ingest.ingest(mf, roots, f"{base}/docs", f"{base}/quarantine")
+    first = rows_of_spark(ingest.read_ingested(spark, f"{base}/docs", f"{base}/quarantine"))
+    ingest.ingest(mf, roots, f"{base}/docs", f"{base}/quarantine")
+    assert rows_of_spark(ingest.read_ingested(spark, f"{base}/docs", f"{base}/quarantine")) == first
