@@ -71,6 +71,11 @@ def test_experiment_batch_resumes_without_duplicates(spark, data_root):
     assert keys.where(F.col("count") > 1).count() == 0
     first = out.where(F.col("exp_id") == 1).drop("exp_id", "status", "reason", "featurizer")
     assert rows_of_spark(first) == rows_of_spark(jobs.results_report(spark, d))
+    lexicon = (out.where((F.col("exp_id") == 7) & (F.col("phase") != "holdout"))
+               .select("phase", "lap", "tp", "fp", "fn", "tn", "recall", "precision", "f1", "accuracy"))
+    from bayesmill.operators.metrics import round3
+    want = round3(jobs.lexicon_cross_validate(spark, d)).drop("num_features")
+    assert rows_of_spark(lexicon) == rows_of_spark(want)
 
 
 def test_results_accumulate(spark, data_root):
