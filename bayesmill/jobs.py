@@ -22,6 +22,7 @@ from bayesmill.sources import mail
 from bayesmill.sources.tables import read_table
 from bayesmill.functions.text import UNICODE_WORD, term_hash, unicode_term_of
 from bayesmill.operators import profile
+from bayesmill.operators.near_duplicates import near_duplicate_pairs as find_near_duplicates
 from bayesmill.operators.text import term_counts as count_terms
 from bayesmill.plans import ingest as ingest_plan
 from bayesmill.plans import runs, stores
@@ -298,8 +299,6 @@ def test_fold_rotation(spark, data_dir, cfg=ExperimentConfig()) -> DataFrame:
 
 
 # -- profiles --------------------------------------------------------------
-
-
 def term_class_frequencies(spark, data_dir, cfg=ExperimentConfig()) -> DataFrame:
     return profile.term_class_frequencies(counts_of(spark, data_dir, cfg))
 
@@ -393,9 +392,17 @@ def spam_indicative_buckets(spark, data_dir, cfg=ExperimentConfig(), k: int = 10
                     F.coalesce("terms", F.array().cast("array<string>")).alias("terms")))
 
 
-# -- stored tables and whole runs -----------------------------------------
+def near_duplicate_pairs(spark, data_dir, cfg=ExperimentConfig()) -> DataFrame:
+    return find_near_duplicates(counts_of(spark, data_dir, cfg))
 
 
+def sender_spam_rates(spark, data_dir, cfg=ExperimentConfig()) -> DataFrame:
+    """Per sender of the corpus documents: spam share and the number of folds reached."""
+    docs = mail.scan_corpus(read_table(spark, data_dir, "mail_files"), cfg.root, cfg.marker, extra=("sender",))
+    return profile.sender_spam_rates(docs)
+
+
+# -- stored tables and whole runs -----------------------------------------
 def feature_store_build(spark, data_dir, cfg=ExperimentConfig(), folder: str | None = None) -> DataFrame:
     mf, sl = inputs(spark, data_dir)
     return stores.build_feature_store(spark, mf, sl, cfg, folder or work_folder(spark, "features"))
@@ -519,8 +526,6 @@ def report_text_file(spark, data_dir, cfg=ExperimentConfig(), folder: str | None
 
 
 # -- streams -----------------------------------------------------------------
-
-
 def corpus_stream(spark, data_dir, cfg=ExperimentConfig()):
     sl = read_table(spark, data_dir, "stop_lists")
     return run_corpus_stream(spark, data_dir, "mail_files.parquet", work_folder(spark, "corpus-stream"),
@@ -554,13 +559,3 @@ def stream_classify_inbox(spark, data_dir) -> DataFrame:
 def stream_inbox_hourly(spark, data_dir) -> DataFrame:
     return inbox_stream(spark, data_dir).hourly_table()
 
-
-def near_duplicate_pairs(spark, data_dir, cfg=ExperimentConfig()) -> DataFrame:
-    from bayesmill.operators.near_duplicates import near_duplicate_pairs as pairs
-    return pairs(counts_of(spark, data_dir, cfg))
-
-
-def sender_spam_rates(spark, data_dir, cfg=ExperimentConfig()) -> DataFrame:
-    """Per sender of the corpus documents: spam share and the number of folds reached."""
-    docs = mail.scan_corpus(read_table(spark, data_dir, "mail_files"), cfg.root, cfg.marker, extra=("sender",))
-    return profile.sender_spam_rates(docs)
