@@ -124,3 +124,15 @@ def test_ingest_rerun_replaces_tables_with_same_content(spark, data_root):
     first = rows_of_spark(ingest.read_ingested(spark, f"{base}/docs", f"{base}/quarantine"))
     ingest.ingest(mf, roots, f"{base}/docs", f"{base}/quarantine")
     assert rows_of_spark(ingest.read_ingested(spark, f"{base}/docs", f"{base}/quarantine")) == first
+
+
+def test_run_log_has_a_line_per_report_row(spark, data_root):
+    d = f"{data_root}/sf0.01"
+    f = folder()
+    lines = [r["line"] for r in jobs.report_text_file(spark, d, folder=f).orderBy("line_no").collect()]
+    report = jobs.results_report(spark, d).collect()
+    results = [ln for ln in lines if ln and ln[0].isdigit()]
+    assert len(results) == len(report)
+    laps = sorted({r["lap"] for r in report if r["phase"] == "lap"})
+    assert [ln for ln in lines if ln.startswith("== lap ")] == [f"== lap {lap} ==" for lap in laps]
+    assert spark.read.text(f).count() == len(lines)
