@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from bayesmill import jobs
 
 
@@ -41,4 +43,4 @@ def test_hashed_features_need_no_second_exchange(spark, data_root):
 def test_lap_models_are_broadcast(spark, data_root):
     ex = jobs.experiment(spark, f"{data_root}/sf0.01")
     text = plan_text(ex.scored())
-    assert "BroadcastHashJoin [model" in text
+    assert re.search(r"BroadcastHashJoin \[model#\d+, num_features#\d+, idx#\d+L\]", text)
