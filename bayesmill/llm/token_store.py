@@ -30,7 +30,7 @@ SEEK_TABLE = 0x184D2A5E    # frame with the seek table
 SEEKABLE = 0x8F92EAB1      # last four bytes of a seekable file
 ENTRY = np.dtype([("compressed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 ID = np.dtype([("known", "u1"), ("doc_id", "<i8")])
-KNOWN_WORDS = 500_000      # words whose ids a task remembers
+KNOWN_WORDS = 1_000_000    # words whose ids a task remembers
 
 
 class Encoder:
@@ -52,7 +52,7 @@ class Encoder:
         try:
             return b"".join([self.known[w] for w in words])
         except KeyError:
-            new = list(set(words) - self.known.keys())
+            new = [w for w in set(words) if w not in self.known]
             if len(self.known) + len(new) > KNOWN_WORDS:
                 self.known, new = {}, list(set(words))
             for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
