@@ -16,7 +16,7 @@ from bayesmill.llm.mixing import mix_sources, word_count
 from bayesmill.llm.quality import quality_score, train_quality
 from bayesmill.llm.sharding import shard_documents
 from bayesmill.llm.simhash import near_duplicate_groups
-from bayesmill.llm.storage import stored
+from bayesmill.llm.storage import one_each, stored
 from bayesmill.llm.token_store import read_documents, write_tokens
 from bayesmill.llm.warc import read_warc, write_warc
 
@@ -84,7 +84,7 @@ def tokenized_documents(spark: SparkSession, data_dir: str, tokenizer: str | Non
                 yield pd.DataFrame([(doc_id, start + at, len(ids), crc32(ids)) for doc_id, at, ids in read_documents(path)],
                                    columns=["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return files.repartition("path").mapInPandas(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return one_each(files).mapInPandas(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def sharded_documents(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:

@@ -34,3 +34,8 @@ def new_file(path: str) -> Iterator[NativeFile]:
     system.create_dir(inner.rsplit("/", 1)[0], recursive=True)
     with system.open_output_stream(inner, compression=None) as out:
         yield out
+
+
+def one_each(files: DataFrame) -> DataFrame:
+    """Deal a stored list of files, in column path, to as many tasks as there are files."""
+    return files.repartition(max(1, files.count()), "path")

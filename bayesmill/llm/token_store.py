@@ -9,6 +9,7 @@ seek table decompresses only the documents it wants.  Ids are little-endian unsi
 
 from __future__ import annotations
 
+import os
 import struct
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
@@ -30,19 +31,24 @@ SEEK_TABLE = 0x184D2A5E    # frame with the seek table
 SEEKABLE = 0x8F92EAB1      # last four bytes of a seekable file
 ENTRY = np.dtype([("compressed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 ID = np.dtype([("known", "u1"), ("doc_id", "<i8")])
+MARKS = (",", ".")
 KNOWN_WORDS = 1_000_000    # words whose ids a task remembers
 
 
 class Encoder:
     """Encodes texts word by word and remembers words, which gives the ids of the whole text.
 
-    This holds for tokenizers that never join characters across a space, and the
+    This holds for tokenizers that never join characters across a space, nor a letter or
+    digit with a comma or full stop after it, and the
     words of ASCII texts are only remembered in lower case when ``lower`` says that the
-    tokenizer folds case.
+    tokenizer folds case.  Such words of letters alone are what its normalizer and splitter
+    would hand to its model, so they go there at once.
     """
 
     def __init__(self, path: str, lower: bool) -> None:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks use the cores already
         self.tokenizer, self.lower, self.known = Tokenizer.from_file(path), lower, {}
+        self.model = self.tokenizer.model
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
 
     def encode(self, text: str) -> bytes:
@@ -52,13 +58,24 @@ class Encoder:
         try:
             return b"".join([self.known[w] for w in words])
         except KeyError:
-            new = [w for w in set(words) if w not in self.known]
-            if len(self.known) + len(new) > KNOWN_WORDS:
-                self.known, new = {}, list(set(words))
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
+            self.learn(set(words))
             return b"".join([self.known[w] for w in words])
 
+    def learn(self, words: set[str]) -> None:
+        """Encode the words that aren't known yet; a comma or full stop after a letter or digit is a word of its own."""
+        new = [w for w in words if w not in self.known]
+        if len(self.known) + len(new) > KNOWN_WORDS:
+            self.known, new = {}, list(words)
+        ended = [w for w in new if w[-1:] in MARKS and w[-2:-1].isalnum()]
+        whole = {w for w in new if w[-1:] not in MARKS or not w[-2:-1].isalnum()}
+        whole = [w for w in whole.union(MARKS, (w[:-1] for w in ended)) if w not in self.known]
+        plain = [w for w in whole if self.lower and w.isascii() and w.isalpha() and w.islower()]
+        self.known.update((w, np.array([t.id for t in self.model.tokenize(w)], "<u4").tobytes()) for w in plain)
+        rest = [w for w in whole if w not in self.known]
+        for word, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
+            self.known[word] = np.array(found.ids, "<u4").tobytes()
+        self.known.update((w, self.known[w[:-1]] + self.known[w[-1]]) for w in ended)
+
 
 @lru_cache(1)
 def encoder(path: str, lower: bool) -> Encoder:

@@ -21,7 +21,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bayesmill.llm.storage import locate, new_file, stored
+from bayesmill.llm.storage import locate, new_file, one_each, stored
 from bayesmill.session import work_folder
 
 DICTIONARY = 0x184D2A5D   # skippable frame that holds the dictionary
@@ -154,5 +154,5 @@ def read_warc(archives: DataFrame) -> DataFrame:
             frame = pd.DataFrame(rows, columns=["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"])
             yield frame.assign(refers_to=pd.to_numeric(frame["refers_to"]).astype("Int64"))
 
-    files = archives.select("path").repartition("path")
+    files = one_each(archives.select("path"))
     return files.mapInPandas(read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
