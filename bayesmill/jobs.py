@@ -260,14 +260,16 @@ def stopword_ablation(spark, data_dir, cfg=ExperimentConfig()) -> DataFrame:
     The text is tokenised once; every occurrence is tagged with the lists that
     keep it, and the tagged counts are materialised once for all lists.
     """
-    from bayesmill.operators.text import stopword_values, term_counts_by_stop_list
+    from bayesmill.operators.text import term_counts_by_stop_list
     mf, sl = inputs(spark, data_dir)
     names = sorted(r["list_name"] for r in sl.select("list_name").distinct().collect())
-    lists = {"none": []}
+    lists = ["none", *names]
+    words = None
     for name in names:
-        lists[name] = stopword_values(mail.scan_stopwords(sl, name))
+        found = mail.scan_stopwords(sl, name).select(F.lit(name).alias("stop_list"), "word")
+        words = found if words is None else words.unionByName(found)
     docs = mail.scan_corpus(mf, cfg.root, cfg.marker)
-    tagged = term_counts_by_stop_list(docs, lists).checkpoint()
+    tagged = term_counts_by_stop_list(docs, words, lists).checkpoint()
     out = None
     for label in lists:
         counts = tagged.where(F.col("stop_list") == label).drop("stop_list")
@@ -325,12 +327,10 @@ def fold_profile(spark, data_dir, cfg=ExperimentConfig()) -> DataFrame:
 
 
 def stopword_hits(spark, data_dir, cfg=ExperimentConfig()) -> DataFrame:
-    from bayesmill.operators.text import stopword_values
     mf, sl = inputs(spark, data_dir)
     stop = mail.scan_stopwords(sl, cfg.stop_list)
-    words = stopword_values(stop)
     terms = normalize_terms(tokenize(mail.scan_corpus(mf, cfg.root, cfg.marker)))
-    return profile.stopword_hits(terms, stop, words)
+    return profile.stopword_hits(terms, stop)
 
 
 def duplicate_texts(spark, data_dir, cfg=ExperimentConfig()) -> DataFrame:

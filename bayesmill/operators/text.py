@@ -92,19 +92,23 @@ def corpus_stats(counts: DataFrame) -> DataFrame:
     return totals.crossJoin(docs)
 
 
-def term_counts_by_stop_list(docs: DataFrame, stop_lists: dict[str, list[str]],
+def term_counts_by_stop_list(docs: DataFrame, stop_words: DataFrame, names: list[str],
                              keep=("doc_id", "fold", "label"), pattern: str = ASCII_WORD,
                              term_fn=term_of) -> DataFrame:
     """Term counts under several stop lists from one pass over the text.
 
-    ``stop_lists`` maps a name to its (short, inlined) words.  Each occurrence
-    is tagged with the names of the lists that keep it, so the text is
-    tokenised once however many lists are compared.  Adds ``stop_list``.
+    ``stop_words`` has the columns stop_list and word; ``names`` are all lists to
+    compare, with or without words.  A count is kept for each list that removes
+    neither its token nor its term.  Adds ``stop_list``.
     """
     occ = docs.select(*keep, F.explode(token_array("text", pattern)).alias("token"))
-    occ = occ.withColumn("term", term_fn("token"))
-    tags = [F.when(~F.col("token").isin(words) & ~F.col("term").isin(words), F.lit(name)) if words else F.lit(name)
-            for name, words in stop_lists.items()]
-    kept_by = F.filter(F.array(*tags), lambda x: x.isNotNull())
-    return (occ.select(*keep, "term", F.explode(kept_by).alias("stop_list"))
-            .groupBy("stop_list", *keep, "term").agg(F.count(F.lit(1)).alias("n")))
+    pairs = occ.groupBy(*keep, "token").agg(F.count(F.lit(1)).alias("n")).withColumn("term", term_fn("token"))
+    removed = stop_words.groupBy("word").agg(F.collect_set("stop_list").alias("_by"))
+    by_token = removed.select(F.col("word").alias("token"), F.col("_by").alias("_by_token"))
+    by_term = removed.select(F.col("word").alias("term"), F.col("_by").alias("_by_term"))
+    none = F.array().cast("array<string>")
+    left = F.array_except(F.array(*[F.lit(n) for n in names]),
+                          F.array_union(F.coalesce("_by_token", none), F.coalesce("_by_term", none)))
+    return (pairs.join(by_token, "token", "left").join(by_term, "term", "left")
+            .select(*keep, "term", "n", F.explode(left).alias("stop_list"))
+            .groupBy("stop_list", *keep, "term").agg(F.sum("n").alias("n")))

@@ -181,7 +181,12 @@ class HashExperiment:
         return summary_ratios(counts).select("num_features", "tp", "fp", "fn", "tn", "n",
                                              "recall", "precision", "f1", "accuracy")
 
+    def require_test_fold(self) -> None:
+        if self.cfg.test_fold not in self.folds:
+            raise ExperimentError("no_test_fold", f"{self.cfg.test_fold} is not a fold of {self.cfg.root}")
+
     def holdout(self, refit: bool | None = None) -> DataFrame:
+        self.require_test_fold()
         refit = self.cfg.refit if refit is None else refit
         scored = self.scored(holdout_refits=(refit,), validation=False)
         return summary_ratios(confusion(scored, ["num_features"])).select(
@@ -189,6 +194,7 @@ class HashExperiment:
 
     def report(self) -> DataFrame:
         """Report rows: per lap and size, pooled per size, hold-out per size."""
+        self.require_test_fold()
         counts = self.phase_counts(holdout_refits=(self.cfg.refit,))
         pooled = (counts.where(F.col("phase") == "lap").groupBy("num_features")
                   .agg(*[F.sum(c).cast("long").alias(c) for c in ("tp", "fp", "fn", "tn")])

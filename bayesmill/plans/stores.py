@@ -36,6 +36,11 @@ def has_marker(spark: SparkSession, folder: str, name: str) -> bool:
     return fs.exists(path)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, path = _fs(spark, path)
+    return fs.exists(path) and fs.getFileStatus(path).isDirectory()
+
+
 def put_marker(spark: SparkSession, folder: str, name: str) -> None:
     fs, path = _fs(spark, f"{folder}/_done/{name}")
     fs.create(path, True).close()

@@ -127,6 +127,12 @@ def ingest_status(mail_files: DataFrame, roots: list[str], marker: str = SPAM_MA
         "modified_at", "text")
 
 
+def path_below(uri, folder: str):
+    """The part of a file's URI below ``folder``, a plain path that ends with a slash; only percent escapes are decoded."""
+    path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return F.substring(path, F.instr(path, folder) + len(folder), F.length(path))
+
+
 def read_folder_tree(spark, folder: str, root: str) -> DataFrame:
     """Read mail files on disk under ``folder`` as rows shaped like ``mail_files``.
 
@@ -141,6 +147,8 @@ def read_folder_tree(spark, folder: str, root: str) -> DataFrame:
                      F.col("_metadata.file_modification_time").alias("modified_at"),
                      F.col("_metadata.file_size").alias("size_bytes"),
                      F.col("value").alias("body")))
-    relative = F.regexp_extract(F.url_decode(F.col("_uri")), r"^(?:file:)?/*" + base.lstrip("/") + "/(.*)$", 1)
+    path = spark._jvm.org.apache.hadoop.fs.Path(base)
+    inside = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toUri().getPath().rstrip("/") + "/"
+    relative = path_below(F.col("_uri"), inside)
     return files.select(F.concat(F.lit(root.rstrip("/") + "/"), relative).alias("path"), "modified_at",
                         F.col("size_bytes").cast("long"), F.lit(None).cast("string").alias("sender"), "body")
