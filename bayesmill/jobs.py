@@ -16,10 +16,10 @@ from bayesmill.operators.metrics import classification_metrics, confusion, summa
 from bayesmill.operators.text import (bag_of_words, corpus_stats, document_list, normalize_terms,
                                       remove_stopwords, tokenize)
 from bayesmill.operators.vocabulary import build_vocabulary
-from bayesmill.plans.experiment import HashExperiment, corpus_counts, stop_words_for
+from bayesmill.plans.experiment import ExperimentError, HashExperiment, corpus_counts, stop_words_for
 from bayesmill.plans.lexicon import LexiconExperiment
 from bayesmill.sources import mail
-from bayesmill.sources.tables import read_table
+from bayesmill.sources.tables import STOP_LISTS_SCHEMA, read_table
 from bayesmill.functions.text import UNICODE_WORD, term_hash, unicode_term_of
 from bayesmill.operators import profile
 from bayesmill.operators.near_duplicates import near_duplicate_pairs as find_near_duplicates
@@ -300,6 +300,14 @@ def test_fold_rotation(spark, data_dir, cfg=ExperimentConfig()) -> DataFrame:
     return experiment(spark, data_dir, cfg).rotation()
 
 
+def refit_test_fold_rotation(spark, data_dir, cfg=ExperimentConfig()) -> DataFrame:
+    """The rotation with every test fold scored by a model refitted on all other folds."""
+    ex = experiment(spark, data_dir, cfg)
+    if len(ex.folds) < 3:
+        raise ExperimentError("too_few_folds", f"{cfg.root} has {len(ex.folds)} folds, at least 3 are needed")
+    return ex.rotation(refit=True)
+
+
 # -- profiles --------------------------------------------------------------
 def term_class_frequencies(spark, data_dir, cfg=ExperimentConfig()) -> DataFrame:
     return profile.term_class_frequencies(counts_of(spark, data_dir, cfg))
@@ -514,6 +522,21 @@ def bayes_spam_experiment(spark, data_dir, cfg=ExperimentConfig(), folder: str |
     return runs.spam_experiment(spark, mf, sl, cfg, folder or work_folder(spark, "results"), run_id)
 
 
+def mail_folder_experiment(spark, folder: str, stop_file: str | None = None, cfg=ExperimentConfig(),
+                           results: str | None = None, run_id: str = "run-1") -> DataFrame:
+    """The whole run on a mail folder tree and a stop-word file on disk (none: no stop words).
+
+    A missing file or folder, an unknown test fold and fewer than three folds are refused
+    before any training, and nothing is appended then.
+    """
+    lines = (spark.read.text(stop_file, wholetext=True).select(F.lit("file").alias("list_name"), F.lit(1).alias("line_no"),
+                                                               F.col("value").alias("line"))
+             if stop_file else spark.createDataFrame([], STOP_LISTS_SCHEMA))
+    cfg = cfg.with_(stop_list="file" if stop_file else None)
+    return runs.spam_experiment(spark, mail.read_folder_tree(spark, folder, cfg.root), lines, cfg,
+                                results or work_folder(spark, "results"), run_id)
+
+
 def experiment_batch(spark, data_dir, folder: str | None = None) -> DataFrame:
     mf, sl = inputs(spark, data_dir)
     return runs.run_batch(spark, mf, sl, read_table(spark, data_dir, "experiments"),

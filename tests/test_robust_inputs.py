@@ -11,9 +11,10 @@ from bayesmill.operators.profile import stopword_hits
 from bayesmill.operators.text import term_counts_by_stop_list
 from bayesmill.plans.experiment import ExperimentError
 from bayesmill.plans.ingest import ingest, read_ingested
+from bayesmill.plans.runs import spam_experiment
 from bayesmill.sources.mail import path_below, read_folder_tree, scan_corpus
 from tests.compare import rows_of_spark
-from tests.helpers import mail_files
+from tests.helpers import MINI, mail_files, stop_lists
 
 
 def long_list(spark):
@@ -62,3 +63,26 @@ def test_folder_trees_with_unusual_names(spark, tmp_path):
     assert {(d.doc_id, d.text) for d in docs} == {(f"r/part1/{n}", n) for n in names}
     uri = spark.range(1).select(path_below(F.lit("hdfs://host:8020/mail/in/part1/a%20b+.txt"), "/mail/in/").alias("p"))
     assert uri.first().p == "part1/a b+.txt"
+
+
+def test_experiment_on_a_folder_and_a_stop_file(spark, tmp_path):
+    for path, body in MINI:
+        (tmp_path / "mail" / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "mail" / path).write_text(body)
+    (tmp_path / "stop.txt").write_text("the\n")
+    cfg, lists = ExperimentConfig(stop_list="x", sizes=(4,)), stop_lists(spark, ["the"])
+    want = rows_of_spark(spam_experiment(spark, mail_files(spark, MINI), lists, cfg, f"{tmp_path}/a", "1"))
+    got = jobs.mail_folder_experiment(spark, f"{tmp_path}/mail", f"{tmp_path}/stop.txt", cfg, f"{tmp_path}/b")
+    assert want and rows_of_spark(got) == want
+    with pytest.raises(ExperimentError):
+        jobs.mail_folder_experiment(spark, f"{tmp_path}/mail", None, cfg.with_(test_fold="part9"), f"{tmp_path}/c")
+    assert not (tmp_path / "c").exists()
+
+
+def test_refitted_rotation_scores_every_document_once(spark, data_root):
+    d, cfg = f"{data_root}/sf0.001", ExperimentConfig(sizes=(100,))
+    rows = jobs.refit_test_fold_rotation(spark, d, cfg).collect()
+    pooled = rows_of_spark(jobs.test_fold_rotation(spark, d, cfg).where("phase = 'pooled'"))
+    assert rows_of_spark(jobs.refit_test_fold_rotation(spark, d, cfg).where("phase = 'pooled'")) == pooled
+    n_docs = jobs.term_counts_job(spark, d, cfg).select("doc_id").distinct().count()
+    assert sum(r.tp + r.fp + r.fn + r.tn for r in rows if r.phase == "holdout") == n_docs
