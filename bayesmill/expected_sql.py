@@ -431,8 +431,10 @@ FROM uterms WHERE token NOT IN (SELECT word FROM stop) AND term NOT IN (SELECT w
 GROUP BY ALL
 """
 
-# The production model (every fold, size 1000) scores the first delivery of each message.
-_INBOX_CTES = f"""
+
+def inbox_ctes(size: str = "1000") -> str:
+    """First delivery of each message, scored by the production model (every fold) at ``size``."""
+    return f"""
 first_delivery AS (
   SELECT * FROM inbox_events
   QUALIFY row_number() OVER (PARTITION BY message_id ORDER BY received_at, event_id) = 1
@@ -446,11 +448,11 @@ mcounts AS (
   WHERE token NOT IN (SELECT word FROM stop) AND term NOT IN (SELECT word FROM stop) GROUP BY ALL
 ),
 mcells AS (
-  SELECT message_id, (('0x' || substr(md5(term), 1, 15))::BIGINT % 1000)::BIGINT AS idx,
+  SELECT message_id, (('0x' || substr(md5(term), 1, 15))::BIGINT % {size})::BIGINT AS idx,
          abs(sum(n * CASE WHEN length(term) % 2 = 1 THEN 1 ELSE -1 END)) AS value
   FROM mcounts GROUP BY ALL
 ),
-prod AS (SELECT * FROM model WHERE model = '/' AND num_features = 1000),
+prod AS (SELECT * FROM model WHERE model = '/' AND num_features = {size}),
 prior AS (SELECT max(p0) AS p0, max(p1) AS p1 FROM prod),
 mscores AS (
   SELECT c.message_id, sum(c.value * m.t0) AS s0, sum(c.value * m.t1) AS s1
@@ -469,6 +471,9 @@ inbox_pred AS (
 )
 """
 
+
+_INBOX_CTES = inbox_ctes()
+
 CLASSIFY_INBOX_SQL = _with(CORPUS_CTES, cells_ctes("[1000]"), model_ctes("/"), _INBOX_CTES) + """
 SELECT message_id, event_id, mailbox, received_at, n_terms, prediction FROM inbox_pred
 """
@@ -701,6 +706,121 @@ FROM ({_summary("rpred", "t, phase, num_features")})
 """
 
 # Query name -> statement, for the jobs whose defaults these statements follow.
+HASH_SIZE_COMPARISON_SQL = _with(CORPUS_CTES, CELLS_CTES, MODEL_CTES) + """,
+judged AS (SELECT doc_id, num_features, prediction = label AS ok FROM pred WHERE phase = 'lap'),
+pairs AS (
+  SELECT a.num_features AS size_a, b.num_features AS size_b, count_if(a.ok AND b.ok)::BIGINT AS both_right,
+         count_if(a.ok AND NOT b.ok)::BIGINT AS only_a_right, count_if(b.ok AND NOT a.ok)::BIGINT AS only_b_right,
+         count_if(NOT a.ok AND NOT b.ok)::BIGINT AS both_wrong
+  FROM judged a JOIN judged b ON a.doc_id = b.doc_id AND a.num_features < b.num_features GROUP BY ALL
+),
+tested AS (
+  SELECT *, CASE WHEN only_a_right + only_b_right = 0 THEN 0.0
+                 ELSE (only_a_right - only_b_right) ** 2 / (only_a_right + only_b_right) END AS statistic
+  FROM pairs
+)
+SELECT *, statistic > 3.841 AS differs FROM tested
+"""
+
+SPAM_THRESHOLD_CHOICE_SQL = _with(CORPUS_CTES, CELLS_CTES, MODEL_CTES) + """,
+margins AS (
+  SELECT num_features, CASE phase WHEN 'lap' THEN 'validation' ELSE phase END AS phase, label,
+         round(score_1 - score_0, 6) AS margin
+  FROM pred WHERE phase <> 'refit' AND score_0 IS NOT NULL AND score_1 IS NOT NULL
+),
+ham AS (SELECT num_features, margin FROM margins WHERE phase = 'validation' AND label = 0),
+thresholds AS (
+  SELECT a.num_features, min(a.margin) AS threshold FROM ham a
+  WHERE 100 * (SELECT count(*) FROM ham b WHERE b.num_features = a.num_features AND b.margin > a.margin)
+        <= (SELECT count(*) FROM ham c WHERE c.num_features = a.num_features)
+  GROUP BY a.num_features
+),
+tallied AS (
+  SELECT t.num_features, p.phase, t.threshold, count_if(label = 1 AND margin > threshold)::BIGINT AS tp,
+         count_if(label = 0 AND margin > threshold)::BIGINT AS fp, count_if(label = 1 AND margin <= threshold)::BIGINT AS fn,
+         count_if(label = 0 AND margin <= threshold)::BIGINT AS tn
+  FROM thresholds t CROSS JOIN (SELECT unnest(['validation', 'holdout']) AS phase) p
+  LEFT JOIN margins m ON m.num_features = t.num_features AND m.phase = p.phase GROUP BY ALL
+)
+SELECT *, CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp / (tp + fn) END AS recall,
+       CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp / (tp + fp) END AS precision,
+       CASE WHEN fp + tn = 0 THEN 0.0 ELSE fp / (fp + tn) END AS ham_flagged
+FROM tallied
+"""
+
+RELEASE_SPAM_FILTER_SQL = _with(CORPUS_CTES, CELLS_CTES, model_ctes("/"), f"""
+best AS (
+  SELECT num_features AS size, threshold FROM ({SPAM_THRESHOLD_CHOICE_SQL}) WHERE phase = 'validation'
+  ORDER BY recall DESC, num_features LIMIT 1
+)""", inbox_ctes("(SELECT size FROM best)")) + """
+SELECT message_id, event_id, mailbox, received_at, size AS num_features, round(score_1 - score_0, 6) AS margin,
+       CASE WHEN round(score_1 - score_0, 6) > threshold THEN 'spam' ELSE 'inbox' END AS folder
+FROM inbox_pred CROSS JOIN best
+"""
+
+EXPLAIN_FLAGGED_MESSAGES_SQL = _with(CORPUS_CTES, cells_ctes("[1000]"), model_ctes("/"), _INBOX_CTES) + """,
+reasons AS (
+  SELECT c.message_id, c.idx, c.value::BIGINT AS value, round(c.value * (m.t1 - m.t0), 6) AS contribution
+  FROM mcells c JOIN prod m USING (idx) JOIN inbox_pred p USING (message_id) WHERE p.prediction = 1 AND c.value <> 0
+),
+top AS (
+  SELECT *, row_number() OVER (PARTITION BY message_id ORDER BY contribution DESC, idx)::INTEGER AS rank
+  FROM reasons WHERE contribution > 0
+)
+SELECT t.message_id, t.rank, t.idx, t.value, t.contribution, list_sort(list(k.term)) AS terms
+FROM top t JOIN mcounts k ON k.message_id = t.message_id
+     AND ('0x' || substr(md5(k.term), 1, 15))::BIGINT % 1000 = t.idx
+WHERE t.rank <= 5 GROUP BY ALL
+"""
+
+# Every month's training and test documents are picked from all versions anew.
+FORWARD_IN_TIME_EVALUATION_SQL = _with(CORPUS_CTES) + """,
+versions AS (
+  SELECT DISTINCT path, modified_at, date_trunc('month', modified_at AT TIME ZONE 'UTC')::DATE AS month, body,
+         CASE WHEN contains(parts[2], 'spmsg') THEN 1 ELSE 0 END AS label
+  FROM files WHERE len(parts) = 2 AND NOT starts_with(parts[2], '_') AND NOT starts_with(parts[2], '.')
+),
+known AS (
+  SELECT m.month AS period, v.month < m.month AS train, v.path, v.modified_at, v.label
+  FROM (SELECT DISTINCT month FROM versions) m JOIN versions v ON v.month <= m.month
+  QUALIFY row_number() OVER (PARTITION BY m.month, v.month < m.month, v.path ORDER BY v.modified_at DESC) = 1
+),
+picked AS (
+  SELECT * FROM known k
+  WHERE train OR NOT EXISTS (SELECT 1 FROM known e WHERE e.train AND e.period = k.period AND e.path = k.path)
+),
+vtoks AS (SELECT path, modified_at, unnest(regexp_extract_all(body, '[A-Za-z0-9_]+')) AS token FROM versions),
+vcounts AS (
+  SELECT path || modified_at::VARCHAR AS doc_id, '' AS fold, 0 AS label, term, count(*) AS n
+  FROM (SELECT *, regexp_replace(lower(token), 's$', '') AS term FROM vtoks)
+  WHERE token NOT IN (SELECT word FROM stop) AND term NOT IN (SELECT word FROM stop) GROUP BY ALL
+),""" + cells_ctes(source="vcounts") + """,
+used AS (
+  SELECT k.period, k.train, k.path, k.label, c.num_features, c.idx, c.value
+  FROM picked k JOIN cells c ON c.doc_id = k.path || k.modified_at::VARCHAR
+),
+seen AS (
+  SELECT period, count(DISTINCT path) AS n, count(DISTINCT path) FILTER (WHERE label = 0) AS d0,
+         count(DISTINCT path) FILTER (WHERE label = 1) AS d1
+  FROM used WHERE train GROUP BY period
+),
+mass AS (
+  SELECT period, num_features, idx, sum(value * (1 - label)) AS m0, sum(value * label) AS m1 FROM used WHERE train GROUP BY ALL
+),
+total AS (SELECT period, num_features, sum(m0) AS t0, sum(m1) AS t1 FROM mass GROUP BY ALL),
+scores AS (
+  SELECT u.period, u.path, u.label, u.num_features, s.n, s.d0, s.d1,
+         max(ln((s.d0 + 1) / (s.n + 2))) + sum(u.value * ln((coalesce(m.m0, 0) + 1) / (t.t0 + u.num_features))) AS score_0,
+         max(ln((s.d1 + 1) / (s.n + 2))) + sum(u.value * ln((coalesce(m.m1, 0) + 1) / (t.t1 + u.num_features))) AS score_1
+  FROM used u JOIN seen s USING (period) JOIN total t USING (period, num_features) LEFT JOIN mass m USING (period, num_features, idx)
+  WHERE NOT u.train GROUP BY ALL
+),
+judged AS (
+  SELECT *, CASE WHEN d0 = 0 THEN 1 WHEN d1 = 0 THEN 0 WHEN score_1 > score_0 THEN 1 ELSE 0 END AS prediction FROM scores
+)
+SELECT period AS month, num_features, n_train, tp, fp, fn, tn, recall, precision, f1, accuracy FROM (
+""" + _summary("(SELECT period, num_features, n AS n_train, label, prediction FROM judged)", "period, num_features, n_train") + ")"
+
 STATEMENTS = {
     "scan_corpus": SCAN_CORPUS_SQL,
     "scan_stopwords": SCAN_STOPWORDS_SQL,
@@ -764,4 +884,9 @@ STATEMENTS = {
     "spam_indicative_buckets": SPAM_INDICATIVE_BUCKETS_SQL,
     "test_fold_rotation": TEST_FOLD_ROTATION_SQL,
     "inbox_mailbox_summary": INBOX_MAILBOX_SUMMARY_SQL,
+    "hash_size_comparison": HASH_SIZE_COMPARISON_SQL,
+    "spam_threshold_choice": SPAM_THRESHOLD_CHOICE_SQL,
+    "release_spam_filter": RELEASE_SPAM_FILTER_SQL,
+    "explain_flagged_messages": EXPLAIN_FLAGGED_MESSAGES_SQL,
+    "forward_in_time_evaluation": FORWARD_IN_TIME_EVALUATION_SQL,
 }

@@ -25,7 +25,8 @@ from bayesmill.operators import profile
 from bayesmill.operators.near_duplicates import near_duplicate_pairs as find_near_duplicates
 from bayesmill.operators.text import term_counts as count_terms
 from bayesmill.plans import ingest as ingest_plan
-from bayesmill.plans import runs, stores
+from bayesmill.plans import runs, selection, stores
+from bayesmill.plans.forward import forward_evaluation
 from bayesmill.session import work_folder
 from bayesmill.sources.results import read_results
 from bayesmill.streaming.corpus import run_corpus_stream
@@ -286,6 +287,23 @@ def holdout_refit_comparison(spark, data_dir, cfg=ExperimentConfig()) -> DataFra
     return rows.select("refit", *SUMMARY).drop("n")
 
 
+def hash_size_comparison(spark, data_dir, cfg=ExperimentConfig()) -> DataFrame:
+    """Per pair of hash sizes, whether they really differ on the validation documents."""
+    return selection.size_comparison(experiment(spark, data_dir, cfg).scored(holdout_refits=()), cfg.sizes)
+
+
+def spam_threshold_choice(spark, data_dir, limit: float = 0.01, cfg=ExperimentConfig()) -> DataFrame:
+    """Per hash size, the score threshold that flags at most a share ``limit`` of the validation ham, and its results."""
+    ex = experiment(spark, data_dir, cfg)
+    ex.require_test_fold()
+    return selection.threshold_choice(ex.scored(holdout_refits=(False,)).checkpoint(), limit)
+
+
+def forward_in_time_evaluation(spark, data_dir, cfg=ExperimentConfig()) -> DataFrame:
+    """Per month and hash size, how a filter trained on all earlier mail does on that month's new mail."""
+    return forward_evaluation(*inputs(spark, data_dir), cfg)
+
+
 def best_hash_size(spark, data_dir, cfg=ExperimentConfig()) -> DataFrame:
     ex = experiment(spark, data_dir, cfg.with_(refit=False))
     best = (ex.pooled().orderBy(F.col("f1").desc(), F.col("num_features").asc()).limit(1)
@@ -329,9 +347,7 @@ def all_zero_documents(spark, data_dir, cfg=ExperimentConfig()) -> DataFrame:
 
 def fold_profile(spark, data_dir, cfg=ExperimentConfig()) -> DataFrame:
     mf, sl = inputs(spark, data_dir)
-    docs = mail.scan_corpus(mf, cfg.root, cfg.marker)
-    counts = count_terms(docs, stop_words_for(sl, cfg.stop_list))
-    return profile.fold_profile(docs, counts)
+    return profile.fold_profile(mail.scan_corpus(mf, cfg.root, cfg.marker), stop_words_for(sl, cfg.stop_list))
 
 
 def stopword_hits(spark, data_dir, cfg=ExperimentConfig()) -> DataFrame:
@@ -421,22 +437,60 @@ def model_store_build(spark, data_dir, cfg=ExperimentConfig(), folder: str | Non
     return stores.build_model_store(spark, mf, sl, cfg, folder or work_folder(spark, "model"))
 
 
+def scored_inbox(spark, data_dir, model: DataFrame, size: int, cfg=ExperimentConfig(), also=None) -> DataFrame:
+    """The first delivery of each incoming message with its scores under a stored model."""
+    messages = stores.first_deliveries(read_table(spark, data_dir, "inbox_events"))
+    stop = stop_words_for(read_table(spark, data_dir, "stop_lists"), cfg.stop_list)
+    return stores.score_messages(messages, model, stop, size, cfg.signed, also=also)
+
+
+def stored_model(spark, data_dir, size: int, cfg=ExperimentConfig(), folder: str | None = None) -> DataFrame:
+    """The production model in ``folder``, which is built first when missing."""
+    folder = folder or work_folder(spark, "model")
+    if stores.exists(spark, folder):
+        return spark.read.parquet(folder)
+    return stores.build_model_store(spark, *inputs(spark, data_dir), cfg.with_(sizes=(size,)), folder)
+
+
 def classified_inbox(spark, data_dir, size: int = 1000, cfg=ExperimentConfig(),
                      model_folder: str | None = None, out_folder: str | None = None) -> DataFrame:
     """Score each message once with the stored model; returns the predictions table with sender."""
-    mf, sl = inputs(spark, data_dir)
-    model_folder = model_folder or work_folder(spark, "model")
-    if not stores.exists(spark, model_folder):
-        stores.build_model_store(spark, mf, sl, cfg.with_(sizes=(size,)), model_folder)
-    model = spark.read.parquet(model_folder)
-    messages = stores.first_deliveries(read_table(spark, data_dir, "inbox_events"))
-    scored = stores.score_messages(messages, model, stop_words_for(sl, cfg.stop_list), size, cfg.signed)
+    scored = scored_inbox(spark, data_dir, stored_model(spark, data_dir, size, cfg, model_folder), size, cfg)
     out_folder = out_folder or work_folder(spark, "inbox-predictions")
     (scored.select("message_id", "event_id", "mailbox", "received_at", "sender", "n_terms", "prediction")
      .write.mode("overwrite").parquet(out_folder))
     return spark.read.parquet(out_folder)
 
 
+def explain_flagged_messages(spark, data_dir, size: int = 1000, cfg=ExperimentConfig(),
+                             model_folder: str | None = None) -> DataFrame:
+    """For each message flagged as spam, the five buckets that speak most for it and the message's terms in them."""
+    model = stored_model(spark, data_dir, size, cfg, model_folder)
+    flagged = scored_inbox(spark, data_dir, model, size, cfg, {"reasons": stores.spam_reasons()}).where("prediction = 1")
+    return (flagged.select("message_id", F.posexplode("reasons").alias("pos", "r"))
+            .select("message_id", (F.col("pos") + 1).alias("rank"), "r.idx", "r.value", (-F.col("r.against")).alias("contribution"), "r.terms"))
+
+
+def release_spam_filter(spark, data_dir, cfg=ExperimentConfig(), folder: str | None = None) -> DataFrame:
+    """Choose hash size and threshold on validation mail, train on all labelled mail, and sort the inbox.
+
+    ``folder`` receives the released model, its settings and the sorted messages.
+    """
+    folder = folder or work_folder(spark, "release")
+    choices = spam_threshold_choice(spark, data_dir, cfg=cfg).where("phase = 'validation'")
+    best = choices.orderBy(F.col("recall").desc(), "num_features").select("num_features", "threshold").limit(1).collect()
+    if not best:
+        raise ExperimentError("no_threshold", "there is no validation ham to choose a threshold on")
+    size, threshold = best[0]
+    model = stored_model(spark, data_dir, size, cfg, f"{folder}/model")
+    spark.createDataFrame(best, "num_features int, threshold double").write.parquet(f"{folder}/settings")
+    where = F.when(F.col("margin") > threshold, "spam").otherwise("inbox")
+    (scored_inbox(spark, data_dir, model, size, cfg).withColumn("margin", selection.margin())
+     .select("message_id", "event_id", "mailbox", "received_at", F.lit(size).alias("num_features"), "margin", where.alias("folder"))
+     .write.parquet(f"{folder}/messages"))
+    return spark.read.parquet(f"{folder}/messages")
+
+
 def classify_inbox(spark, data_dir) -> DataFrame:
     return classified_inbox(spark, data_dir).select("message_id", "event_id", "mailbox", "received_at",
                                                     "n_terms", "prediction")
@@ -462,23 +516,11 @@ def inbox_mailbox_summary(spark, data_dir) -> DataFrame:
 
 def model_incremental_update(spark, data_dir, cutoff: str = "2026-04-01 00:00:00",
                              cfg=ExperimentConfig(), folder: str | None = None) -> DataFrame:
-    """Store the model of the files before ``cutoff``, then fold in the later files.
-
-    The store holds the model statistics (class sums per bucket and class
-    document counts), a ledger of stored file versions and their cells; the
-    update reads the statistics, subtracts replaced versions and adds new ones.
-    """
-    from bayesmill.operators.features import hash_cells
+    """Store the model of the files before ``cutoff``, then fold in the later files without reading the old texts."""
     mf, sl = inputs(spark, data_dir)
-    stop = stop_words_for(sl, cfg.stop_list)
-    at = F.to_timestamp(F.lit(cutoff))
-    folder = folder or work_folder(spark, "incremental")
-    old_docs = mail.scan_corpus(mf.where(F.col("modified_at") < at), cfg.root, cfg.marker)
-    stores.write_model_state(spark, old_docs, hash_cells(count_terms(old_docs, stop), cfg.sizes, cfg.signed),
-                             folder)
-    new_docs = mail.scan_corpus(mf.where(F.col("modified_at") >= at), cfg.root, cfg.marker)
-    new_cells = hash_cells(count_terms(new_docs, stop), cfg.sizes, cfg.signed)
-    return stores.apply_update(spark, folder, new_docs.select("doc_id", "modified_at"), new_cells, cfg)
+    folder, at = folder or work_folder(spark, "incremental"), F.to_timestamp(F.lit(cutoff))
+    stores.update_model(spark, mf.where(F.col("modified_at") < at), sl, cfg, folder)
+    return stores.update_model(spark, mf.where(F.col("modified_at") >= at), sl, cfg, folder)
 
 
 def resumable_cross_validate(spark, data_dir, cfg=ExperimentConfig(), folder: str | None = None) -> DataFrame:

@@ -70,7 +70,6 @@ def train_models(mass: DataFrame, docs_per_fold: DataFrame, specs: DataFrame, si
     dropped.  Columns: model, num_features, idx, d0, d1,
     mass0, mass1, p0, p1, t0, t1.
     """
-    a = float(smoothing)
     spark = specs.sparkSession
     size_df = spark.createDataFrame([(int(s),) for s in sizes], "num_features int")
     frame = (specs.crossJoin(F.broadcast(size_df))
@@ -105,12 +104,6 @@ def train_models(mass: DataFrame, docs_per_fold: DataFrame, specs: DataFrame, si
                  .select("model", (F.col("D0") - F.coalesce("y0", F.lit(0)) - w0).cast("long").alias("d0"),
                          (F.col("D1") - F.coalesce("y1", F.lit(0)) - w1).cast("long").alias("d1"))
                  .where((F.col("d0") + F.col("d1")) > 0))
-    n_classes = (F.col("d0") > 0).cast("int") + (F.col("d1") > 0).cast("int")
-    n_docs = F.col("d0") + F.col("d1")
-    per_model = per_model.select(
-        "model", "d0", "d1",
-        F.when(F.col("d0") > 0, F.log((F.col("d0") + a) / (n_docs + n_classes * a))).alias("p0"),
-        F.when(F.col("d1") > 0, F.log((F.col("d1") + a) / (n_docs + n_classes * a))).alias("p1"))
     # Class totals per (model, size): the size's total minus the left-out folds'
     # totals, from tables of at most folds x sizes rows.
     per_size = mass.groupBy("num_features").agg(F.sum("m0").alias("T0"), F.sum("m1").alias("T1"))
@@ -127,9 +120,24 @@ def train_models(mass: DataFrame, docs_per_fold: DataFrame, specs: DataFrame, si
         "model", "num_features",
         (F.coalesce("T0", F.lit(0)) - F.coalesce("f0", F.lit(0)) - g0).alias("total0"),
         (F.coalesce("T1", F.lit(0)) - F.coalesce("f1", F.lit(0)) - g1).alias("total1"))
+    return estimates(cells, per_model, totals, smoothing)
+
+
+def estimates(masses: DataFrame, docs: DataFrame, totals: DataFrame, smoothing: float = 1.0) -> DataFrame:
+    """Smoothed log priors and feature probabilities of each model.
+
+    ``masses`` has mass0 and mass1 per (model, num_features, idx); ``docs`` (d0, d1 per
+    model) and ``totals`` (total0, total1 per model and size) are small.
+    """
+    a = float(smoothing)
+    n_classes = (F.col("d0") > 0).cast("int") + (F.col("d1") > 0).cast("int")
+    n_docs = F.col("d0") + F.col("d1")
+    priors = docs.select(
+        "model", "d0", "d1",
+        F.when(F.col("d0") > 0, F.log((F.col("d0") + a) / (n_docs + n_classes * a))).alias("p0"),
+        F.when(F.col("d1") > 0, F.log((F.col("d1") + a) / (n_docs + n_classes * a))).alias("p1"))
     width = F.col("num_features").cast("double") * a
-    # per_model and totals hold one row per model (and size): bounded by the specs.
-    return (cells.join(F.broadcast(per_model), "model")
+    return (masses.join(F.broadcast(priors), "model")
             .join(F.broadcast(totals), ["model", "num_features"])
             .select("model", "num_features", "idx", "d0", "d1", "mass0", "mass1", "p0", "p1",
                     F.when(F.col("d0") > 0, F.log((F.col("mass0") + a) / (F.col("total0") + width))).alias("t0"),

@@ -47,24 +47,30 @@ def remove_stopwords(terms: DataFrame, stop_words: DataFrame | None) -> DataFram
                 .join(stop, terms["term"] == stop["_stop"], "left_anti"))
     if not words:
         return terms
-    return terms.where(~F.col("token").isin(words) & ~F.col("term").isin(words))
+    removed = F.col("token").isin(words) | F.col("term").isin(words)
+    return terms.where(~F.coalesce(removed, F.lit(False)))
 
 
 def kept_terms(docs: DataFrame, stop_words: DataFrame | None, keep=("doc_id", "fold", "label"),
-               pattern: str = ASCII_WORD, term_fn=term_of) -> DataFrame:
-    """Kept term occurrences of each document (no positions)."""
-    occ = docs.select(*keep, F.explode(token_array("text", pattern)).alias("token"))
+               pattern: str = ASCII_WORD, term_fn=term_of, every: bool = False) -> DataFrame:
+    """Kept term occurrences of each document (no positions); ``every`` adds a null one to each document."""
+    tokens = token_array("text", pattern)
+    if every:
+        null = F.array(F.lit(None).cast("string"))
+        tokens = F.concat(F.coalesce(tokens, F.array().cast("array<string>")), null)
+    occ = docs.select(*keep, F.explode(tokens).alias("token"))
     return remove_stopwords(occ.withColumn("term", term_fn("token")), stop_words)
 
 
 def term_counts(docs: DataFrame, stop_words: DataFrame | None, keep=("doc_id", "fold", "label"),
-                pattern: str = ASCII_WORD, term_fn=term_of) -> DataFrame:
+                pattern: str = ASCII_WORD, term_fn=term_of, every: bool = False) -> DataFrame:
     """Kept occurrences per document and term: ``keep`` columns, ``term``, ``n``.
 
-    A document without a kept occurrence has no rows.
+    A document without a kept occurrence has no rows.  With ``every``, each document has
+    one more row with a null term and n = 0, so that none is lost.
     """
-    return (kept_terms(docs, stop_words, keep, pattern, term_fn)
-            .groupBy(*keep, "term").agg(F.count(F.lit(1)).alias("n")))
+    return (kept_terms(docs, stop_words, keep, pattern, term_fn, every)
+            .groupBy(*keep, "term").agg(F.count("term").alias("n")))
 
 
 def bag_of_words(counts: DataFrame, keep=("doc_id", "fold", "label")) -> DataFrame:
@@ -81,15 +87,17 @@ def document_list(counts: DataFrame, keep=("doc_id", "fold", "label")) -> DataFr
 def corpus_stats(counts: DataFrame) -> DataFrame:
     """Exact kept-token, distinct-term and surviving-document counts, one row.
 
-    Terms are combined map-side per term before the shuffle, and documents are
-    counted where they already sit (the counts are partitioned by document),
-    so no step gathers the corpus or expands rows per distinct aggregate.
+    Each document is first gathered into one row where it already sits.  Its first term
+    then carries the document and its tokens along, so that one shuffle by term, combined
+    map-side, gives all three numbers from one reading of the text.
     """
-    per_term = counts.groupBy("term").agg(F.sum("n").alias("n"))
-    totals = per_term.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n_tokens"),
-                          F.count(F.lit(1)).alias("n_terms"))
-    docs = counts.select("doc_id").distinct().agg(F.count(F.lit(1)).alias("n_docs"))
-    return totals.crossJoin(docs)
+    docs = counts.groupBy("doc_id").agg(F.sum("n").alias("n"), F.collect_list("term").alias("terms"))
+    first = F.col("pos") == 0
+    per_term = (docs.select("n", F.posexplode("terms").alias("pos", "term")).groupBy("term")
+                .agg(F.sum(F.when(first, F.col("n"))).alias("n"), F.count_if(first).alias("docs")))
+    zero = F.lit(0)
+    return per_term.agg(F.coalesce(F.sum("n"), zero).cast("long").alias("n_tokens"), F.count(F.lit(1)).alias("n_terms"),
+                        F.coalesce(F.sum("docs"), zero).cast("long").alias("n_docs"))
 
 
 def term_counts_by_stop_list(docs: DataFrame, stop_words: DataFrame, names: list[str],

@@ -1,7 +1,7 @@
 """Leave-one-fold-out Naive Bayes on hashed features, as one Spark plan.
 
 The corpus is read, deduplicated, tokenised and hashed once; the hashed cells
-are checkpointed to the shared checkpoint folder, partitioned by document.
+are stored below the shared checkpoint folder, a row per document and size.
 Every lap's model is then derived from small per-fold sums (see
 ``operators.bayes``), broadcast behind a size check, and all validation and
 hold-out documents are scored in a single pass over the cells.
@@ -19,7 +19,7 @@ from bayesmill.operators import bayes
 from bayesmill.operators.features import hash_cells
 from bayesmill.operators.metrics import confusion, round3, summary_ratios
 from bayesmill.operators.text import term_counts
-from bayesmill.session import ensure_checkpoint_dir
+from bayesmill.session import work_folder
 from bayesmill.sources.mail import scan_corpus, scan_stopwords
 
 REPORT_COLUMNS = ["phase", "lap", "num_features", "signed", "tp", "fp", "fn", "tn",
@@ -46,32 +46,40 @@ def corpus_counts(mail_files: DataFrame, stop_lists: DataFrame, cfg: ExperimentC
     return term_counts(docs, stop_words_for(stop_lists, cfg.stop_list))
 
 
+def packed(cells: DataFrame) -> DataFrame:
+    """Hashed cells with all buckets of a document and size in one row; documents aren't moved for it."""
+    return cells.groupBy(*KEYS, "num_features").agg(F.collect_list(F.struct("idx", "value")).alias("buckets"))
+
+
 class HashExperiment:
     """The hashed-feature experiment for one configuration.
 
     ``counts`` may be supplied to share one term-count table between
-    configurations that differ only in hashing, sizes, test fold or refit.
+    configurations that differ only in hashing, sizes, test fold or refit,
+    and ``vectors``, the packed cells of another experiment, for the last two.
     """
 
     def __init__(self, spark, mail_files: DataFrame, stop_lists: DataFrame, cfg: ExperimentConfig,
-                 counts: DataFrame | None = None, materialize: bool = True, cells: DataFrame | None = None):
+                 counts: DataFrame | None = None, materialize: bool = True, vectors: DataFrame | None = None):
         self.spark = spark
         self.cfg = cfg
         self.materialize = materialize
-        if cells is None:
+        if vectors is None:
             self.counts = counts if counts is not None else corpus_counts(mail_files, stop_lists, cfg)
-            cells = hash_cells(self.counts, cfg.sizes, cfg.signed)
+            vectors = packed(hash_cells(self.counts, cfg.sizes, cfg.signed))
             if materialize:
-                ensure_checkpoint_dir(spark)
-                cells = cells.checkpoint()
-        self.cells = cells
+                folder = work_folder(spark, "vectors")
+                vectors.write.parquet(folder)
+                vectors = spark.read.schema(vectors.schema).parquet(folder)
+        self.vectors = vectors
+        self.cells = vectors.select(*KEYS, "num_features", F.inline("buckets"))
 
     # -- documents and folds -------------------------------------------------
     @cached_property
     def documents(self) -> DataFrame:
         """Documents with at least one kept term (every one has cells at each size)."""
         first = self.cfg.sizes[0]
-        return self.cells.where(F.col("num_features") == first).select(*KEYS).distinct()
+        return self.vectors.where(F.col("num_features") == first).select(*KEYS)
 
     @cached_property
     def docs_per_fold(self) -> list:

@@ -4,11 +4,16 @@ resumable cross-validation results.
 Stores live in folders passed by the caller (on a cluster, shared storage).
 Writes are idempotent: each unit of work overwrites only its own partitions
 and then leaves a marker file, so a rerun after a stop skips finished units
-and redoes unfinished ones without duplicating rows.
+and redoes unfinished ones without duplicating rows.  Within its folder, a store
+has a subfolder for each configuration and input, so that a run never takes up
+the results of another one.
 """
 
 from __future__ import annotations
 
+import uuid
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,11 +21,12 @@ from bayesmill.config import ExperimentConfig
 from bayesmill.operators import bayes
 from bayesmill.operators.features import hash_cells
 from bayesmill.operators.metrics import confusion, summary_ratios
+from bayesmill.functions.text import term_hash, term_sign
 from bayesmill.operators.text import term_counts
 from bayesmill.plans.experiment import HashExperiment, stop_words_for
-from bayesmill.sources.mail import scan_corpus
+from bayesmill.sources.mail import path_parts, scan_corpus
 
-FEATURE_STORE_SCHEMA = ("doc_id string, fold string, label int, num_features int, idx bigint, value bigint")
+FEATURE_STORE_SCHEMA = "doc_id string, fold string, label int, num_features int, idx bigint, value bigint"
 MODEL_COLUMNS = ["num_features", "label", "idx", "n_docs", "mass", "log_prior", "log_theta"]
 
 
@@ -36,6 +42,12 @@ def has_marker(spark: SparkSession, folder: str, name: str) -> bool:
     return fs.exists(path)
 
 
+def marker_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of all markers directly under ``folder``."""
+    fs, path = _fs(spark, f"{folder}/_done")
+    return sorted(f.getPath().getName() for f in fs.listStatus(path)) if fs.exists(path) else []
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     fs, path = _fs(spark, path)
     return fs.exists(path) and fs.getFileStatus(path).isDirectory()
@@ -57,6 +69,26 @@ def overwrite_partitions(df: DataFrame, folder: str, *parts: str) -> None:
      .partitionBy(*parts).parquet(folder))
 
 
+def partition_copies(*columns: str) -> dict:
+    """Marked copies of text columns to partition by; a folder name alone would turn ``01`` into a number and '' into null."""
+    return {f"in_{c}": F.concat(F.lit(f"{c}:"), F.col(c)) for c in columns}
+
+
+def run_key(mail_files: DataFrame | None, stop_lists: DataFrame, cfg: ExperimentConfig, *fields: str) -> str:
+    """A name for the given fields of a configuration, its stop list and the file versions under its root.
+
+    Files are told apart by path and time of change, so their text is not read.
+    """
+    def digest(rows: DataFrame, *columns: str) -> tuple:
+        return tuple(rows.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*columns).cast("decimal(20,0)"))).first())
+
+    parts = [(f, getattr(cfg, f)) for f in ("root", "marker", "signed", "stop_list", *fields)]
+    parts.append(digest(stop_lists.where(F.col("list_name") == F.lit(cfg.stop_list)), "line_no", "line"))
+    if mail_files is not None:
+        parts.append(digest(mail_files.where(path_parts(cfg.root)[0]), "path", "modified_at"))
+    return f"run-{sha256(repr(parts).encode()).hexdigest()[:16]}"
+
+
 # -- feature store ---------------------------------------------------------
 def feature_rows(cells: DataFrame) -> DataFrame:
     """Non-zero cells plus one (idx null, value null) row per all-zero document and size."""
@@ -70,20 +102,19 @@ def feature_rows(cells: DataFrame) -> DataFrame:
 def build_feature_store(spark: SparkSession, mail_files: DataFrame, stop_lists: DataFrame,
                         cfg: ExperimentConfig, folder: str) -> DataFrame:
     """Write hashed features partitioned by size and fold; resumable per size."""
+    folder = f"{folder}/{run_key(mail_files, stop_lists, cfg)}"
     pending = [s for s in cfg.sizes if not has_marker(spark, folder, f"size={s}")]
     if pending:
         docs = scan_corpus(mail_files, cfg.root, cfg.marker)
         counts = term_counts(docs, stop_words_for(stop_lists, cfg.stop_list))
-        rows = feature_rows(hash_cells(counts, pending, cfg.signed))
-        overwrite_partitions(rows, folder, "num_features", "fold")
+        rows = feature_rows(hash_cells(counts, pending, cfg.signed)).withColumns(partition_copies("fold"))
+        # Files of an even size: without this, every task would write one to each partition.
+        overwrite_partitions(rows.hint("rebalance", "num_features", "in_fold"), folder, "num_features", "in_fold")
         for s in pending:
             put_marker(spark, folder, f"size={s}")
-    return read_feature_store(spark, folder, cfg.sizes)
-
-
-def read_feature_store(spark: SparkSession, folder: str, sizes) -> DataFrame:
-    df = spark.read.schema(FEATURE_STORE_SCHEMA).parquet(folder)
-    return df.where(F.col("num_features").isin(list(sizes))).select(
+    df = spark.read.schema(f"{FEATURE_STORE_SCHEMA}, in_fold string").parquet(folder) if exists(spark, folder) else (
+        spark.createDataFrame([], FEATURE_STORE_SCHEMA))
+    return df.where(F.col("num_features").isin(list(cfg.sizes))).select(
         "doc_id", "fold", "label", "num_features", "idx", "value")
 
 
@@ -116,50 +147,53 @@ def model_from_statistics(stats: DataFrame, docs: DataFrame, sizes, smoothing: f
     return bayes.long_form(bayes.train_models(mass, per_fold, specs, sizes, smoothing)).select(*MODEL_COLUMNS)
 
 
-def statistics_of(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Class sums per (size, idx) and class document counts of a set of documents' cells."""
-    stats = (cells.groupBy("num_features", "idx")
-             .agg(bayes.class_sum("value", 0).alias("m0"), bayes.class_sum("value", 1).alias("m1")))
-    first = cells.agg(F.min("num_features")).first()[0]
-    docs = (cells.where(F.col("num_features") == first).select("doc_id", "label").distinct()
-            .agg(F.count_if(F.col("label") == 0).alias("d0"), F.count_if(F.col("label") == 1).alias("d1")))
-    return stats, docs
-
+# Tables of an incremental model; each update adds one part to every table.
+MODEL_PARTS = {
+    "versions": "doc_id string, modified_at timestamp, replaced timestamp",
+    "cells": "doc_id string, modified_at timestamp, label int, num_features int, idx bigint, value bigint",
+    "changes": "num_features int, idx bigint, m0 bigint, m1 bigint",
+    "documents": "d0 bigint, d1 bigint",
+}
 
-def write_model_state(spark, docs: DataFrame, cells: DataFrame, folder: str) -> None:
-    """Store model statistics, the ledger of stored versions and their cells under ``folder``."""
-    stats, counts = statistics_of(cells)
-    stats.write.mode("overwrite").parquet(f"{folder}/stats")
-    counts.write.mode("overwrite").parquet(f"{folder}/doc_counts")
-    docs.select("doc_id", "modified_at").write.mode("overwrite").parquet(f"{folder}/ledger")
-    cells.write.mode("overwrite").parquet(f"{folder}/cells")
 
+def update_model(spark: SparkSession, mail_files: DataFrame, stop_lists: DataFrame, cfg: ExperimentConfig,
+                 folder: str) -> DataFrame:
+    """Fold a batch of scanned files into the stored model and return the model; the first batch starts it.
 
-def apply_update(spark, folder: str, batch_docs: DataFrame, batch_cells: DataFrame,
-                 cfg: ExperimentConfig) -> DataFrame:
-    """Fold a batch of newer file versions into the stored statistics and write the updated model.
-
-    ``batch_docs`` is the newest version of each path in the batch.  A batch
-    version replaces a stored one only when strictly newer: the stored
-    version's cells are subtracted and the new version's added.
+    A file version counts only when it is newer than the stored one, whose cells are then
+    subtracted.  An update writes a part of its own and marks it last.  Parts without a
+    mark are never read, so a batch may be repeated after a stop at any point, and a batch
+    that was stored already changes nothing.  Only the batch is tokenised.
     """
-    stats = spark.read.parquet(f"{folder}/stats")
-    counts = spark.read.parquet(f"{folder}/doc_counts")
-    ledger = spark.read.parquet(f"{folder}/ledger")
-    stored_cells = spark.read.parquet(f"{folder}/cells")
-    newer = (batch_docs.alias("b").join(ledger.alias("s"), "doc_id", "left")
-             .where(F.col("s.modified_at").isNull() | (F.col("b.modified_at") > F.col("s.modified_at")))
-             .select("doc_id"))
-    minus_stats, minus_docs = statistics_of(stored_cells.join(newer, "doc_id", "left_semi"))
-    plus_stats, plus_docs = statistics_of(batch_cells.join(newer, "doc_id", "left_semi"))
-    neg = minus_stats.select("num_features", "idx", (-F.col("m0")).alias("m0"), (-F.col("m1")).alias("m1"))
-    updated = (stats.unionByName(neg).unionByName(plus_stats)
-               .groupBy("num_features", "idx").agg(F.sum("m0").alias("m0"), F.sum("m1").alias("m1")))
-    docs = (counts.unionByName(minus_docs.select((-F.col("d0")).alias("d0"), (-F.col("d1")).alias("d1")))
-            .unionByName(plus_docs).agg(F.sum("d0").alias("d0"), F.sum("d1").alias("d1")))
-    model = model_from_statistics(updated, docs, cfg.sizes, cfg.smoothing)
-    model.write.mode("overwrite").parquet(f"{folder}/model")
-    return spark.read.parquet(f"{folder}/model")
+    folder = f"{folder}/{run_key(None, stop_lists, cfg, 'sizes')}"
+    parts, part = marker_names(spark, folder), uuid.uuid4().hex
+
+    def stored(table: str, names: list[str]) -> DataFrame:
+        paths = [f"{folder}/{name}/{table}" for name in names]
+        return spark.read.schema(MODEL_PARTS[table]).parquet(*paths) if paths else spark.createDataFrame([], MODEL_PARTS[table])
+
+    known = stored("versions", parts).groupBy("doc_id").agg(F.max("modified_at").alias("replaced"))
+    docs = (scan_corpus(mail_files, cfg.root, cfg.marker).join(known, "doc_id", "left")
+            .where(F.col("replaced").isNull() | (F.col("modified_at") > F.col("replaced"))))
+    docs.select("doc_id", "modified_at", "replaced").write.parquet(f"{folder}/{part}/versions")
+    keep = ("doc_id", "modified_at", "label")
+    (hash_cells(term_counts(docs, stop_words_for(stop_lists, cfg.stop_list), keep=keep), cfg.sizes, cfg.signed, keep=keep)
+     .write.parquet(f"{folder}/{part}/cells"))
+    gone = stored("versions", [part]).where("replaced is not null").select("doc_id", F.col("replaced").alias("modified_at"))
+    signed = (stored("cells", [part]).withColumn("sign", F.lit(1))
+              .unionByName(stored("cells", parts).join(gone, ["doc_id", "modified_at"], "left_semi").withColumn("sign", F.lit(-1))))
+    (signed.withColumn("value", F.col("value") * F.col("sign")).groupBy("num_features", "idx")
+     .agg(bayes.class_sum("value", 0).alias("m0"), bayes.class_sum("value", 1).alias("m1"))
+     .write.parquet(f"{folder}/{part}/changes"))
+    (signed.where(F.col("num_features") == cfg.sizes[0]).select("doc_id", "label", "sign").distinct()
+     .agg(bayes.class_sum("sign", 0).alias("d0"), bayes.class_sum("sign", 1).alias("d1"))
+     .write.parquet(f"{folder}/{part}/documents"))
+    put_marker(spark, folder, part)
+    parts = [*parts, part]
+    stats = stored("changes", parts).groupBy("num_features", "idx").agg(F.sum("m0").alias("m0"), F.sum("m1").alias("m1"))
+    counts = stored("documents", parts).agg(F.sum("d0").alias("d0"), F.sum("d1").alias("d1"))
+    model_from_statistics(stats, counts, cfg.sizes, cfg.smoothing).write.parquet(f"{folder}/{part}/model")
+    return spark.read.parquet(f"{folder}/{part}/model")
 
 
 # -- inbox -----------------------------------------------------------------
@@ -185,34 +219,35 @@ def wide_model(model: DataFrame, size: int) -> DataFrame:
         F.max(F.when(F.col("label") == 1, F.col("log_prior"))).alias("p1")))
 
 
-def score_messages(messages: DataFrame, model: DataFrame, stop_words, size: int, signed: bool = True) -> DataFrame:
+def score_messages(messages: DataFrame, model: DataFrame, stop_words, size: int, signed: bool = True,
+                   keep=("message_id", "event_id", "mailbox", "received_at", "sender"), also: dict | None = None) -> DataFrame:
     """Score message bodies with a stored model at ``size``.
 
-    Bodies are tokenised, normalised, stop-filtered and hashed exactly like
-    corpus documents.  A message without kept terms is scored by the priors.
-    The model (2 x size rows) is broadcast, so messages are scored where they
-    sit.  Adds n_terms and prediction.
+    Bodies are tokenised, normalised, stop-filtered and hashed exactly like corpus
+    documents, once, and each message is summed up where it sits.  A message without kept
+    terms is scored by the priors.  The model (2 x size rows) is broadcast.  Columns:
+    ``keep``, n_terms, score_0, score_1, prediction, and the aggregates ``also`` over a
+    message's buckets (idx, value, terms and the model's t0 and t1).
     """
-    docs = messages.select(F.col("message_id").alias("doc_id"), F.lit("").alias("fold"),
-                           F.lit(None).cast("int").alias("label"), F.col("body").alias("text"))
-    counts = term_counts(docs, stop_words)
-    cells = hash_cells(counts, [size], signed).withColumn("model", F.lit(bayes.ALL_FOLDS))
+    counts = term_counts(messages.withColumnRenamed("body", "text"), stop_words, keep=keep, every=True)
+    weight = F.col("n") * term_sign("term") if signed else F.col("n")
+    buckets = counts.groupBy(*keep, (term_hash("term") % size).alias("idx")).agg(
+        F.abs(F.sum(weight)).cast("long").alias("value"), F.sum("n").alias("n"), F.sort_array(F.collect_list("term")).alias("terms"))
     wide = wide_model(model, size)
     priors = wide.agg(F.max("p0").alias("p0"), F.max("p1").alias("p1"))
-    m = wide.select(F.lit(bayes.ALL_FOLDS).alias("model"), F.lit(size).alias("num_features"), "idx", "t0", "t1",
-                    "p0", "p1")
-    scores = bayes.score_cells(cells, m, broadcast_model=True, keys=("doc_id",))
-    n_terms = counts.groupBy("doc_id").agg(F.sum("n").cast("long").alias("n_terms"))
-    per_msg = (messages.join(scores.select(F.col("doc_id").alias("message_id"), "score_0", "score_1"),
-                             "message_id", "left")
-               .join(n_terms.withColumnRenamed("doc_id", "message_id"), "message_id", "left")
-               .crossJoin(F.broadcast(priors)))
-    s0 = F.coalesce(F.col("score_0"), F.col("p0"))
-    s1 = F.coalesce(F.col("score_1"), F.col("p1"))
-    return (per_msg.withColumn("n_terms", F.coalesce(F.col("n_terms"), F.lit(0).cast("long")))
-            .withColumn("_s0", s0).withColumn("_s1", s1)
-            .withColumn("prediction", bayes.prediction_of("_s0", "_s1"))
-            .drop("_s0", "_s1", "score_0", "score_1", "p0", "p1"))
+    scored = (buckets.join(F.broadcast(wide.select("idx", "t0", "t1")), "idx", "left").groupBy(*keep)
+              .agg(F.sum("n").cast("long").alias("n_terms"), *[c.alias(name) for name, c in (also or {}).items()],
+                   *[F.coalesce(F.sum(F.col("value") * F.col(f"t{c}")), F.lit(0.0)).alias(f"sum_{c}") for c in (0, 1)])
+              .crossJoin(F.broadcast(priors)))
+    return (scored.withColumns({f"score_{c}": F.col(f"p{c}") + F.col(f"sum_{c}") for c in (0, 1)})
+            .withColumn("prediction", bayes.prediction_of("score_0", "score_1")).drop("sum_0", "sum_1", "p0", "p1"))
+
+
+def spam_reasons(top: int = 5):
+    """The buckets of a message that speak most for spam, as an aggregate for ``score_messages``."""
+    contribution = F.round(F.col("value") * (F.col("t1") - F.col("t0")), 6)
+    reason = F.struct((-contribution).alias("against"), "idx", "value", "terms")
+    return F.slice(F.array_sort(F.collect_list(F.when((F.col("value") > 0) & (contribution > 0), reason))), 1, top)
 
 
 # -- resumable cross-validation -------------------------------------------
@@ -223,26 +258,22 @@ CV_SCHEMA = ("tp bigint, fp bigint, fn bigint, tn bigint, recall double, precisi
 
 def resumable_cross_validate(spark, mail_files, stop_lists, cfg: ExperimentConfig, folder: str,
                              stop_after: int | None = None) -> DataFrame:
-    """Cross-validation stored per (size, lap); stored laps and sizes are skipped on rerun.
+    """Cross-validation stored per (size, lap); stored sizes are skipped on rerun.
 
-    Each size's pending laps are scored in one job and written as
-    (num_features, lap) partitions with a partition overwrite, then marked
-    done.  ``stop_after`` ends the run after that many sizes, as a stop would.
+    All laps of a size are scored in one job, written as partitions with a partition
+    overwrite and then marked done.  When nothing is left to do, no text is read.
+    ``stop_after`` ends the run after that many sizes, as a stop would.
     """
-    ex = HashExperiment(spark, mail_files, stop_lists, cfg)
-    done = 0
-    for size in cfg.sizes:
-        pending = [lap for lap in ex.laps if not has_marker(spark, folder, f"size={size}/lap={lap}")]
-        if not pending:
-            continue
-        if stop_after is not None and done >= stop_after:
-            break
-        scored = ex.scored(holdout_refits=(), laps=pending).where(F.col("num_features") == size)
-        rows = summary_ratios(confusion(scored, ["lap", "num_features"])).select(*CV_COLUMNS)
-        overwrite_partitions(rows, folder, "num_features", "lap")
-        for lap in pending:
-            put_marker(spark, folder, f"size={size}/lap={lap}")
-        done += 1
+    folder = f"{folder}/{run_key(mail_files, stop_lists, cfg, 'test_fold', 'smoothing')}"
+    pending = [s for s in cfg.sizes if not has_marker(spark, folder, f"size={s}")]
+    if pending[:stop_after]:
+        ex = HashExperiment(spark, mail_files, stop_lists, cfg.with_(sizes=tuple(pending[:stop_after])))
+        for size in ex.cfg.sizes:
+            scored = ex.scored(holdout_refits=()).where(F.col("num_features") == size)
+            rows = summary_ratios(confusion(scored, ["lap", "num_features"])).select(*CV_COLUMNS)
+            overwrite_partitions(rows.withColumns(partition_copies("lap")), folder, "num_features", "in_lap")
+            put_marker(spark, folder, f"size={size}")
     if not exists(spark, folder):
         return spark.createDataFrame([], CV_SCHEMA).select(*CV_COLUMNS)
-    return spark.read.schema(CV_SCHEMA).parquet(folder).select(*CV_COLUMNS)
+    return (spark.read.schema(f"{CV_SCHEMA}, in_lap string").parquet(folder)
+            .where(F.col("num_features").isin(list(cfg.sizes))).select(*CV_COLUMNS))

@@ -8,6 +8,8 @@ of its path.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,8 +19,8 @@ from bayesmill.functions.text import ASCII_SEPARATOR, base_name, label_of_name
 DOC_COLUMNS = ["doc_id", "fold", "name", "label", "text", "modified_at"]
 
 
-def latest_versions(files: DataFrame, key: str = "path") -> DataFrame:
-    """Keep the newest version (greatest ``modified_at``) of every path.
+def latest_versions(files: DataFrame, *keys: str) -> DataFrame:
+    """Keep the newest version (greatest ``modified_at``) of every path, or of every combination of ``keys``.
 
     Rows equal in path and modified_at are equal, so exact repeats collapse.
     This is the corpus's one wide step: the result is hash-partitioned by path,
@@ -29,10 +31,11 @@ def latest_versions(files: DataFrame, key: str = "path") -> DataFrame:
     # filter would add a map-side partial limit that sorts the whole text before
     # the shuffle, while here the rows are sorted once, after it, and the drop of
     # exact repeats reuses that partitioning and order.
-    by_path = Window.partitionBy(key)
+    keys = keys or ("path",)
+    by_path = Window.partitionBy(*keys)
     return (files.withColumn("_newest", F.max("modified_at").over(by_path))
             .where(F.col("modified_at") == F.col("_newest")).drop("_newest")
-            .dropDuplicates([key]))
+            .dropDuplicates(list(keys)))
 
 
 def path_parts(root: str):
@@ -49,24 +52,44 @@ def path_parts(root: str):
     return in_root, exact, parts
 
 
-def scan_corpus(mail_files: DataFrame, root: str, marker: str = SPAM_MARKER, extra=()) -> DataFrame:
-    """Documents of one corpus root: (doc_id, fold, name, label, text, modified_at).
+def corpus_files(mail_files: DataFrame, root: str, extra=()) -> DataFrame:
+    """Every version of the files that are documents of one corpus root, with fold and name.
 
     The prefix filter reaches the Parquet scan, so other roots are skipped at
     the source.  Files directly in the root, deeper down, or with a name that
     starts with '_' or '.' are not documents.
     """
     in_root, exact, parts = path_parts(root)
-    files = (mail_files.where(in_root)
-             .select("path", "modified_at", "body", *extra,
-                     parts.getItem(0).alias("fold"), parts.getItem(1).alias("name"), exact.alias("_exact"))
-             .where(F.col("_exact") & ~F.col("name").startswith("_") & ~F.col("name").startswith(".")))
-    return (latest_versions(files)
+    return (mail_files.where(in_root)
+            .select("path", "modified_at", "body", *extra,
+                    parts.getItem(0).alias("fold"), parts.getItem(1).alias("name"), exact.alias("_exact"))
+            .where(F.col("_exact") & ~F.col("name").startswith("_") & ~F.col("name").startswith(".")))
+
+
+def scan_corpus(mail_files: DataFrame, root: str, marker: str = SPAM_MARKER, extra=()) -> DataFrame:
+    """Documents of one corpus root: (doc_id, fold, name, label, text, modified_at)."""
+    return (latest_versions(corpus_files(mail_files, root, extra))
             .select(F.col("path").alias("doc_id"), "fold", "name",
                     label_of_name("name", marker).alias("label"),
                     F.col("body").alias("text"), "modified_at", *extra))
 
 
+def monthly_versions(mail_files: DataFrame, root: str, marker: str = SPAM_MARKER) -> DataFrame:
+    """The newest version of each document in every UTC month that changed it: (doc_id, label, text, month, first, until).
+
+    ``first`` is the month in which the document appeared and ``until`` the month of its
+    next version, null for the last one.  All three windows share one shuffle by path.
+    """
+    utc = F.to_utc_timestamp("modified_at", F.current_timezone())
+    by_path = Window.partitionBy("path")
+    files = corpus_files(mail_files, root).withColumn("month", F.trunc(utc, "month"))
+    files = files.withColumn("first", F.min("month").over(by_path))
+    return (latest_versions(files, "path", "month")
+            .withColumn("until", F.lead("month").over(by_path.orderBy("month")))
+            .select(F.col("path").alias("doc_id"), label_of_name("name", marker).alias("label"),
+                    F.col("body").alias("text"), "month", "first", "until"))
+
+
 def label_from_name(mail_files: DataFrame, marker: str = SPAM_MARKER) -> DataFrame:
     """One row per distinct path with its base name and 0/1 spam label."""
     return (mail_files.select("path").distinct()
@@ -142,7 +165,8 @@ def read_folder_tree(spark, folder: str, root: str) -> DataFrame:
     starting with '_' or '.'.
     """
     base = folder.rstrip("/")
-    files = (spark.read.option("recursiveFileLookup", "true").text(base, wholetext=True)
+    literal = re.sub(r"([\[\]{}*?\\])", r"\\\1", base)  # Spark takes these characters of a path for a pattern
+    files = (spark.read.option("recursiveFileLookup", "true").text(literal, wholetext=True)
              .select(F.col("_metadata.file_path").alias("_uri"),
                      F.col("_metadata.file_modification_time").alias("modified_at"),
                      F.col("_metadata.file_size").alias("size_bytes"),

@@ -1,57 +1,48 @@
 """Continuous scoring of incoming mail.
 
-Redeliveries are dropped with a stateful operator keyed by message_id: the
-state remembers that a message was seen, across micro-batches and restarts
-(it lives in the stream's checkpoint).  Within a micro-batch the first
-delivery in table order is kept.  Kept deliveries are scored with the stored
-model in ``foreachBatch``; predictions and hourly partial counts are written
-per epoch with overwrite, so a replayed epoch never duplicates rows.
+Each micro-batch keeps the first delivery, in table order, of every message that no
+earlier batch has scored; the stored predictions tell which ones those are.  Kept
+deliveries are scored with the stored model; predictions and hourly partial counts are
+written per epoch with overwrite, and a replayed epoch only looks at epochs before it,
+so it never loses or duplicates rows.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from bayesmill.plans.stores import exists, overwrite_partitions, score_messages
 from bayesmill.sources.tables import INBOX_EVENTS_SCHEMA
 from bayesmill.streaming.corpus import table_stream
 
-KEPT_SCHEMA = ("message_id string, event_id bigint, received_at timestamp, mailbox string, sender string, "
-               "body string, _file string, _row bigint")
 PREDICTION_COLUMNS = ["message_id", "event_id", "mailbox", "received_at", "n_terms", "prediction"]
+PREDICTION_SCHEMA = ("message_id string, event_id bigint, mailbox string, received_at timestamp, n_terms bigint, "
+                     "prediction int, epoch bigint")
 
 
-def first_deliveries_stream(stream: DataFrame) -> DataFrame:
-    """Keep the first delivery, in table order, of every message not seen before."""
-
-    # Defined here so the function travels to the Python workers by value.
-    def keep_first_delivery(key, frames, state):
-        rows = pd.concat(list(frames), ignore_index=True)
-        if state.exists:
-            return
-        state.update((True,))
-        yield rows.sort_values(["_file", "_row"], kind="stable").head(1)
-
-    return (stream.select("message_id", "event_id", "received_at", "mailbox", "sender", "body", "_file", "_row")
-            .groupBy("message_id")
-            .applyInPandasWithState(keep_first_delivery, KEPT_SCHEMA, "seen boolean", "append",
-                                    GroupStateTimeout.NoTimeout))
+def first_in_table_order(batch: DataFrame) -> DataFrame:
+    """The first delivery of every message in a micro-batch; file and row name exactly one."""
+    place = F.struct("_file", "_row")
+    first = F.min(place).over(Window.partitionBy("message_id"))
+    return batch.withColumn("_first", first).where(place == F.col("_first")).drop("_first")
 
 
 class InboxStream:
     def __init__(self, spark: SparkSession, folder: str, model: DataFrame, stop_words, size: int = 1000,
                  signed: bool = True):
         self.spark, self.folder = spark, folder
-        self.model = model.where(F.col("num_features") == size).cache()
+        self.model = model.where(F.col("num_features") == size)
         self.stop_words, self.size, self.signed = stop_words, size, signed
         self.predictions = f"{folder}/predictions"
         self.hourly = f"{folder}/hourly"
         self.checkpoint = f"{folder}/_stream"
 
-    def process(self, kept: DataFrame, epoch: int) -> None:
+    def process(self, batch: DataFrame, epoch: int) -> None:
+        kept = first_in_table_order(batch)
+        if exists(self.spark, self.predictions):
+            seen = self.spark.read.schema(PREDICTION_SCHEMA).parquet(self.predictions).where(F.col("epoch") < epoch)
+            kept = kept.join(seen.select("message_id"), "message_id", "left_anti")
         scored = (score_messages(kept, self.model, self.stop_words, self.size, self.signed)
                   .select(*PREDICTION_COLUMNS, "sender").withColumn("epoch", F.lit(epoch)).checkpoint())
         overwrite_partitions(scored, self.predictions, "epoch")
@@ -61,14 +52,13 @@ class InboxStream:
         overwrite_partitions(hours, self.hourly, "epoch")
 
     def start(self, stream: DataFrame):
-        return (first_deliveries_stream(stream).writeStream.foreachBatch(self.process)
+        return (stream.writeStream.foreachBatch(self.process)
                 .option("checkpointLocation", self.checkpoint).trigger(availableNow=True).start())
 
     def predictions_table(self) -> DataFrame:
         if not exists(self.spark, self.predictions):
-            return self.spark.createDataFrame([], "message_id string, event_id bigint, mailbox string, "
-                                              "received_at timestamp, n_terms bigint, prediction int")
-        return self.spark.read.parquet(self.predictions).select(*PREDICTION_COLUMNS)
+            return self.spark.createDataFrame([], PREDICTION_SCHEMA).select(*PREDICTION_COLUMNS)
+        return self.spark.read.schema(PREDICTION_SCHEMA).parquet(self.predictions).select(*PREDICTION_COLUMNS)
 
     def hourly_table(self) -> DataFrame:
         per = self.spark.read.parquet(self.hourly).groupBy("window_start").agg(

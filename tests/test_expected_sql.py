@@ -71,6 +71,11 @@ JOBS = {
     "spam_indicative_buckets": jobs.spam_indicative_buckets,
     "test_fold_rotation": jobs.test_fold_rotation,
     "inbox_mailbox_summary": jobs.inbox_mailbox_summary,
+    "hash_size_comparison": jobs.hash_size_comparison,
+    "spam_threshold_choice": jobs.spam_threshold_choice,
+    "release_spam_filter": jobs.release_spam_filter,
+    "explain_flagged_messages": jobs.explain_flagged_messages,
+    "forward_in_time_evaluation": jobs.forward_in_time_evaluation,
 }
 
 

@@ -133,7 +133,7 @@ def test_rotation_equals_one_experiment_per_test_fold(spark):
     got = {tuple(r) for r in ex.rotation().collect()}
     want = set()
     for fold in ex.folds:
-        one = HashExperiment(spark, None, None, ex.cfg.with_(test_fold=fold), cells=ex.cells)
+        one = HashExperiment(spark, None, None, ex.cfg.with_(test_fold=fold), vectors=ex.vectors)
         if not one.laps:
             continue
         for phase, rows in (("pooled", one.pooled()), ("holdout", one.holdout())):
