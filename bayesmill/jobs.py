@@ -571,10 +571,9 @@ def mail_folder_experiment(spark, folder: str, stop_file: str | None = None, cfg
     A missing file or folder, an unknown test fold and fewer than three folds are refused
     before any training, and nothing is appended then.
     """
-    lines = (spark.read.text(stop_file, wholetext=True).select(F.lit("file").alias("list_name"), F.lit(1).alias("line_no"),
-                                                               F.col("value").alias("line"))
+    lines = (spark.read.text(stop_file).select(F.lit("file").alias("list_name"), F.lit(1).alias("line_no"), F.col("value").alias("line"))
              if stop_file else spark.createDataFrame([], STOP_LISTS_SCHEMA))
-    cfg = cfg.with_(stop_list="file" if stop_file else None)
+    cfg = cfg.with_(stop_list=None if lines.isEmpty() else "file")
     return runs.spam_experiment(spark, mail.read_folder_tree(spark, folder, cfg.root), lines, cfg,
                                 results or work_folder(spark, "results"), run_id)
 

@@ -44,3 +44,9 @@ def test_lap_models_are_broadcast(spark, data_root):
     ex = jobs.experiment(spark, f"{data_root}/sf0.01")
     text = plan_text(ex.scored())
     assert re.search(r"BroadcastHashJoin \[model#\d+, num_features#\d+, idx#\d+L\]", text)
+
+
+def test_profiles_read_the_text_once(spark, data_root):
+    for job in (jobs.corpus_stats_job, jobs.fold_profile):
+        text = plan_text(job(spark, f"{data_root}/sf0.01"))
+        assert text.count("FileScan parquet") == 1, job.__name__

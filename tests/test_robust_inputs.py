@@ -55,7 +55,7 @@ def test_ingest_keeps_fold_names(spark, tmp_path):
 
 def test_folder_trees_with_unusual_names(spark, tmp_path):
     names = {"a+b.txt", "a b.txt", "50%.txt", "x(1).txt"}
-    folder = tmp_path / "m(1) +é" / "part1"
+    folder = tmp_path / "m[1] (2) +é" / "part1"
     folder.mkdir(parents=True)
     for name in names:
         (folder / name).write_text(name)
@@ -69,8 +69,8 @@ def test_experiment_on_a_folder_and_a_stop_file(spark, tmp_path):
     for path, body in MINI:
         (tmp_path / "mail" / path).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "mail" / path).write_text(body)
-    (tmp_path / "stop.txt").write_text("the\n")
-    cfg, lists = ExperimentConfig(stop_list="x", sizes=(4,)), stop_lists(spark, ["the"])
+    (tmp_path / "stop.txt").write_text("the\n\ncash\n")
+    cfg, lists = ExperimentConfig(stop_list="x", sizes=(4,)), stop_lists(spark, ["the", "", "cash"])
     want = rows_of_spark(spam_experiment(spark, mail_files(spark, MINI), lists, cfg, f"{tmp_path}/a", "1"))
     got = jobs.mail_folder_experiment(spark, f"{tmp_path}/mail", f"{tmp_path}/stop.txt", cfg, f"{tmp_path}/b")
     assert want and rows_of_spark(got) == want

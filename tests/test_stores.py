@@ -3,6 +3,7 @@ resumed runs equal uninterrupted ones."""
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 from pyspark.sql import functions as F
@@ -10,8 +11,10 @@ from pyspark.sql import functions as F
 from bayesmill import jobs
 from bayesmill.config import ExperimentConfig
 from bayesmill.plans import ingest, runs, stores
+from bayesmill.plans.experiment import HashExperiment
 from bayesmill.sources.tables import read_table
 from tests.compare import rows_of_spark
+from tests.helpers import MINI, T0, mail_files, stop_lists
 
 
 def folder():
@@ -24,6 +27,43 @@ def test_incremental_model_equals_full_model(spark, data_root):
     assert rows_of_spark(jobs.model_incremental_update(spark, d)) == full
 
 
+def test_three_updates_with_replaced_versions_equal_full_training(spark):
+    def at(day):
+        return T0 + dt.timedelta(days=day)
+
+    batches = [[("part1/spmsg1.txt", "cash win", at(0)), ("part2/msg1.txt", "meeting notes", at(0)), ("part2/msg2.txt", "the", at(0))],
+               [("part1/spmsg1.txt", "free cash cash", at(2)), ("part3/msg3.txt", "agenda", at(1)), ("part2/msg2.txt", "notes", at(1))],
+               [("part1/spmsg1.txt", "late and ignored", at(1)), ("part2/msg1.txt", "the", at(3)), ("part4/spmsg4.txt", "win", at(3))]]
+    cfg, lists, f = ExperimentConfig(sizes=(4, 7), stop_list="x"), stop_lists(spark, ["the"]), folder()
+    seen = []
+    for batch in batches:
+        seen += batch
+        want = rows_of_spark(stores.production_model(spark, mail_files(spark, seen), lists, cfg))
+        for _ in range(2):  # a repeated batch changes nothing
+            assert rows_of_spark(stores.update_model(spark, mail_files(spark, batch), lists, cfg, f)) == want
+
+
+def test_stores_in_one_folder_are_kept_apart(spark):
+    lists, f = stop_lists(spark, ["the"]), folder()
+    renamed = [(path.replace("part2", "02"), body) for path, body in MINI]
+    cfg = ExperimentConfig(sizes=(4,), stop_list="x")
+    for files, change in [(MINI, {}), (MINI, {"test_fold": "part2"}), (MINI, {"signed": False}), (renamed, {}), (renamed[:-1], {})]:
+        mf, c = mail_files(spark, files), cfg.with_(**change)
+        want = HashExperiment(spark, mf, lists, c)
+        got = stores.resumable_cross_validate(spark, mf, lists, c, f)
+        assert rows_of_spark(got) == rows_of_spark(want.cross_validate().select(*got.columns))
+        features = stores.build_feature_store(spark, mf, lists, c, f"{f}-features").where("idx is not null")
+        assert rows_of_spark(features) == rows_of_spark(want.cells.where("value <> 0").select(*features.columns))
+
+
+def test_finished_cross_validation_reads_no_text(spark, monkeypatch):
+    mf, lists, f = mail_files(spark, MINI), stop_lists(spark, ["the"]), folder()
+    cfg = ExperimentConfig(sizes=(4,), stop_list="x")
+    want = rows_of_spark(stores.resumable_cross_validate(spark, mf, lists, cfg, f))
+    monkeypatch.setattr(stores, "HashExperiment", None)  # would fail if used again
+    assert want and rows_of_spark(stores.resumable_cross_validate(spark, mf, lists, cfg, f)) == want
+
+
 def test_upsert_in_any_batches_equals_scan(spark, data_root):
     d = f"{data_root}/odd"
     want = rows_of_spark(jobs.scan_corpus(spark, d))
