@@ -38,8 +38,9 @@ KNOWN_WORDS = 1_000_000    # words whose ids a task remembers
 class Encoder:
     """Encodes texts word by word and remembers words, which gives the ids of the whole text.
 
-    This holds for tokenizers that never join characters across a space, nor a letter or
-    digit with a comma or full stop after it, and the
+    This holds for tokenizers that never join characters across a space, nor an ASCII letter
+    or digit with a comma or full stop after it (other letters may end in a combining mark
+    once they are normalized, which some tokenizers join with what follows), and the
     words of ASCII texts are only remembered in lower case when ``lower`` says that the
     tokenizer folds case.  Such words of letters alone are what its normalizer and splitter
     would hand to its model, so they go there at once.
@@ -62,13 +63,12 @@ class Encoder:
             return b"".join([self.known[w] for w in words])
 
     def learn(self, words: set[str]) -> None:
-        """Encode the words that aren't known yet; a comma or full stop after a letter or digit is a word of its own."""
+        """Encode the words that aren't known yet; a comma or full stop after an ASCII letter or digit is a word of its own."""
         new = [w for w in words if w not in self.known]
         if len(self.known) + len(new) > KNOWN_WORDS:
             self.known, new = {}, list(words)
-        ended = [w for w in new if w[-1:] in MARKS and w[-2:-1].isalnum()]
-        whole = {w for w in new if w[-1:] not in MARKS or not w[-2:-1].isalnum()}
-        whole = [w for w in whole.union(MARKS, (w[:-1] for w in ended)) if w not in self.known]
+        ended = {w for w in new if w[-1:] in MARKS and w[-2:-1].isascii() and w[-2:-1].isalnum()}
+        whole = [w for w in set(new).difference(ended).union(MARKS, (w[:-1] for w in ended)) if w not in self.known]
         plain = [w for w in whole if self.lower and w.isascii() and w.isalpha() and w.islower()]
         self.known.update((w, np.array([t.id for t in self.model.tokenize(w)], "<u4").tobytes()) for w in plain)
         rest = [w for w in whole if w not in self.known]
