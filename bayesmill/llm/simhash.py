@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from bayesmill.llm.components import connected_components
-from bayesmill.llm.storage import stored
+from bayesmill.llm.storage import numbered, stored
 
 HASH_SEED = 42
 BLOCK = 1 << 16  # shingles hashed together, which bounds memory for long texts
@@ -84,31 +84,51 @@ def _links(nodes: DataFrame, distance: int) -> DataFrame:
     return variants.join(first, "variant").select("a", F.col("node").alias("b"))
 
 
-def near_duplicate_groups(docs: DataFrame, words: int = 3, distance: int = 2) -> DataFrame:
-    """Columns doc_id, fingerprint (16 hex digits) and component_id, a row for each document.
-
-    component_id is the smallest doc_id that links of at most ``distance`` (an even
-    number) differing bits lead to.  Texts that are null, empty or blank have
-    fingerprint zero and are linked like others.  Rows that share a doc_id each keep
-    their own fingerprint.  Other columns are ignored.
-    """
+def _check(distance: int) -> None:
     if distance % 2 or not 0 <= distance <= 4:
         raise ValueError("distance must be 0, 2 or 4")
 
+
+def _fingerprint(text: Column, words: int) -> Column:
     @F.pandas_udf("long")
     def fingerprint(texts: pd.Series) -> pd.Series:
         return pd.Series(np.array([simhash(t, words) for t in texts], np.uint64).view(np.int64))
 
-    prints = stored(docs.select("doc_id", fingerprint(F.col("text").cast("binary")).alias("fingerprint")), "prints")
-    nodes = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "nodes")
+    return fingerprint(text.cast("binary")).alias("fingerprint")
+
+
+def _groups(prints: DataFrame, name: str, distance: int) -> DataFrame:
+    """Columns fingerprint and component_id, the smallest value of column ``name`` that its links lead to."""
+    nodes = stored(prints.groupBy("fingerprint").agg(F.min(name).alias("node")), "nodes")
     components = connected_components(_links(nodes, distance)).withColumnRenamed("node", "linked")
-    groups = stored(nodes.join(components, F.col("node") == F.col("linked"), "left")
-                    .select("fingerprint", F.coalesce("component", "node").alias("component_id")), "groups")
-    return (prints.join(groups, "fingerprint")
+    return stored(nodes.join(components, F.col("node") == F.col("linked"), "left")
+                  .select("fingerprint", F.coalesce("component", "node").alias("component_id")), "groups")
+
+
+def near_duplicate_groups(docs: DataFrame, words: int = 3, distance: int = 2) -> DataFrame:
+    """Columns doc_id, fingerprint (16 hex digits) and component_id, a row for each document.
+
+    component_id is the smallest doc_id that links of at most ``distance`` (an even
+    number) differing bits lead to.  Texts that are null, empty or blank have
+    fingerprint zero and are linked like others.  Rows that share a doc_id each keep
+    their own fingerprint.  Other columns are ignored.
+    """
+    _check(distance)
+    prints = stored(docs.select("doc_id", _fingerprint(F.col("text"), words)), "prints")
+    return (prints.join(_groups(prints, "doc_id", distance), "fingerprint")
             .select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 3, distance: int = 2) -> DataFrame:
-    """``docs`` without the documents that are linked to one with a smaller doc_id."""
-    extra = near_duplicate_groups(docs, words, distance).where("doc_id <> component_id").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    """One row of ``docs`` for each group of linked documents: that of the smallest doc_id, null last.
+
+    Rows count by themselves, so of rows with equal doc_ids, or with none, one stays as well.
+    """
+    _check(distance)
+    rows = numbered(docs)
+    prints = stored(rows.select("key", "row.doc_id", _fingerprint(F.col("row.text"), words)), "prints")
+    first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key")).alias("first")
+    kept = (prints.groupBy("fingerprint").agg(first).join(_groups(prints, "key", distance), "fingerprint")
+            .groupBy("component_id").agg(F.min("first").alias("first")).select("first.key"))
+    extra = stored(prints.select("key").join(kept, "key", "left_anti"), "extra")
+    return rows.join(extra, "key", "left_anti").select("row.*")

@@ -6,7 +6,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyarrow import NativeFile, fs
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from bayesmill.session import work_folder
 
@@ -22,6 +23,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, *columns: str | Column) -> DataFrame:
+    """Columns row (a struct of ``columns``, or of all) and key, a number of its own for every row.
+
+    The numbers are stored with the rows, so they stay the same however often the result is read.
+    """
+    return stored(df.select(F.struct(*(columns or "*")).alias("row"), F.monotonically_increasing_id().alias("key")), "numbered")
+
+
 def locate(path: str) -> tuple[fs.FileSystem, str]:
     """The file system of a path or URI, and the path within it."""
     return fs.FileSystem.from_uri(path) if ":" in path.split("/")[0] else (fs.LocalFileSystem(), path)
