@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bayesmill.llm.storage import stored
+from bayesmill.llm.storage import numbered, stored
 
 SHINGLE = 3
 BLOCK_BYTES = 1 << 19  # item text that one pass over the documents looks for; bounds what each task holds
@@ -61,14 +61,14 @@ def _corpus_counts(docs: DataFrame, shingles: set[Words]) -> Counter:
     return Counter({names[r.shingle]: r.n for r in counts.collect()})
 
 
-def _matches(docs: DataFrame, items: list, id_type: str, size: int) -> DataFrame:
-    """A row for each document: its words, the places of hit words, and the items found."""
+def _matches(rows: DataFrame, items: list, id_type: str, size: int) -> DataFrame:
+    """For each key of numbered documents: the number of words, the places of hit words, and the items found."""
     windows: dict[Words, set] = defaultdict(set)
     for item_id, text in items:
         for window in windows_of(words_of(text), size):
             windows[window].add(item_id)
     cut = {w: list(shingles_of(w, min(SHINGLE, len(w)))) for w in windows}
-    counts = _corpus_counts(docs, {s for parts in cut.values() for s in parts})
+    counts = _corpus_counts(rows.select("row.text"), {s for parts in cut.values() for s in parts})
     prefixes: dict[Words, set[tuple[int, int]]] = defaultdict(set)
     for window, parts in cut.items():
         rarest = min(parts, key=lambda s: (counts[s], s))
@@ -92,18 +92,11 @@ def _matches(docs: DataFrame, items: list, id_type: str, size: int) -> DataFrame
     def match(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([search(t) for t in texts], columns=["n_words", "hits", "items"])
 
-    return docs.select("doc_id", match(F.col("text").cast("binary")).alias("m")).select("doc_id", "m.*")
+    return rows.select("key", "row.doc_id", match(F.col("row.text").cast("binary")).alias("m")).select("key", "doc_id", "m.*")
 
 
-def benchmark_matches(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> DataFrame:
-    """Columns doc_id, n_words, n_hit, items (found item_ids) and contaminated, a row for each doc_id.
-
-    A word counts as hit when it lies in an occurrence of ``size`` consecutive words of
-    an item, or of a whole item that is shorter.  A-Z count as lower case.  Null and
-    empty texts have no words; items without words are never found; an item without an
-    id marks words but isn't listed.  Rows that share a doc_id are judged together.
-    A large benchmark is searched in blocks of bounded size, each in its own pass.
-    """
+def _search(rows: DataFrame, benchmark: DataFrame, size: int) -> DataFrame:
+    """What ``benchmark_matches`` tells of numbered documents, with their keys."""
     id_type = benchmark.schema["item_id"].dataType.simpleString()
     items = benchmark.select("item_id", F.col("text").cast("binary").alias("text"))
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
@@ -111,16 +104,29 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, size: int = 10) ->
     found = None
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        rows = _matches(docs, part, id_type, size)
-        found = rows if found is None else found.union(rows)
-    merged = stored(found.groupBy("doc_id").agg(
-        F.max("n_words").alias("n_words"), F.flatten(F.collect_list("hits")).alias("hits"),
+        matches = _matches(rows, part, id_type, size)
+        found = matches if found is None else found.union(matches)
+    merged = stored(found.groupBy("key").agg(
+        F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), F.flatten(F.collect_list("hits")).alias("hits"),
         F.array_distinct(F.flatten(F.collect_list("items"))).alias("items")), "matches")
     n_hit = F.size(F.array_distinct("hits")).cast("long")
-    return merged.select("doc_id", "n_words", n_hit.alias("n_hit"), "items", (n_hit > 0).alias("contaminated"))
+    return merged.select("key", "doc_id", "n_words", n_hit.alias("n_hit"), "items", (n_hit > 0).alias("contaminated"))
+
+
+def benchmark_matches(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> DataFrame:
+    """Columns doc_id, n_words, n_hit, items (found item_ids) and contaminated, a row for each document.
+
+    A word counts as hit when it lies in an occurrence of ``size`` consecutive words of
+    an item, or of a whole item that is shorter.  A-Z count as lower case.  Null and
+    empty texts have no words; items without words are never found; an item without an
+    id marks words but isn't listed.  Rows that share a doc_id are judged one by one.
+    A large benchmark is searched in blocks of bounded size, each in its own pass.
+    """
+    return _search(numbered(docs, "doc_id", "text"), benchmark, size).drop("key")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> DataFrame:
     """``docs`` without the documents that hold a window of a benchmark item."""
-    leaks = benchmark_matches(docs, benchmark, size).where("contaminated").select("doc_id")
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    rows = numbered(docs)
+    leaks = _search(rows, benchmark, size).where("contaminated").select("key")
+    return rows.join(leaks, "key", "left_anti").select("row.*")

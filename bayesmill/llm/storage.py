@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from bayesmill.session import work_folder
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
     """Write ``df`` once as Parquet below the shared checkpoint folder and read it back.
 
     The result no longer depends on the tasks that made it, so a lost executor
     costs a reread and not a recomputation.
     """
     path = work_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -28,7 +28,7 @@ def numbered(df: DataFrame, *columns: str | Column) -> DataFrame:
 
     The numbers are stored with the rows, so they stay the same however often the result is read.
     """
-    return stored(df.select(F.struct(*(columns or "*")).alias("row"), F.monotonically_increasing_id().alias("key")), "numbered")
+    return stored(df.select(F.struct(*(columns or "*")).alias("row"), F.monotonically_increasing_id().alias("key")), "numbered", "zstd")
 
 
 def locate(path: str) -> tuple[fs.FileSystem, str]:
