@@ -1,7 +1,10 @@
 """Find secrets in texts, with a random forest that removes false positives.
 
 Patterns propose candidates: long runs of letters and digits, access key ids, and values
-that are assigned to a name.  Most are harmless, such as checksums or placeholders.  The
+that are assigned to a name.  An assigned value runs to its closing quote or to white
+space; without quotes it also ends before a tag, and at a comma or semicolon that ends a
+clause or starts the next assignment.  Addresses are no values, but the values and long
+runs in them are found.  Most are harmless, such as checksums or placeholders.  The
 forest learns from labelled findings to tell them apart by the candidate's length,
 changes between kinds of characters and dictionary words, by its path and by the words
 around it.
@@ -21,9 +24,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CANDIDATE = re.compile(r"""
-    \b(?:AKIA|ASIA)[A-Z0-9]{16}\b                                    # access key ids
+    \b(?:AKIA|ASIA)[A-Z0-9]{16}\b  # access key ids
+    | (?<=[:=]) [ ]? (?!["']?(?:[A-Za-z][A-Za-z0-9+.-]{0,30}:)?//)  # assigned values, but no addresses
+      (?: (?P<quote>["']) (?P<quoted>(?:\\\S | (?!(?P=quote))[^\s\\]){8,})
+        | (?P<value>(?:[^\s"'<>,;] | [,;](?!\s|$|["'<>,;]|[\w.-]{1,64}[ ]?[:=])){8,}) )
     | (?<![\w+/-]) (?=[A-Za-z+/_-]{0,64}\d) [A-Za-z0-9+/_-]{16,}={0,2}  # long runs with a digit
-    | (?<=[:=]) [ ]?["']? (?P<value>[^\s"'<>,;/]{8,128})               # assigned values
     """, re.VERBOSE)
 # Words near a candidate, or in its path, that speak for or against a secret.
 SECRET_WORDS = ("password", "passwd", "pwd", "secret", "token", "key", "auth", "credential", "bearer")
@@ -54,7 +59,7 @@ def features(candidate: str, before: str, after: str, path: str) -> list[float]:
 def candidates(text: str, path: str) -> Iterator[tuple[int, str, list[float]]]:
     """Start, characters and features of each candidate in a text."""
     for match in CANDIDATE.finditer(text):
-        start, end = match.span("value") if match["value"] else match.span()
+        start, end = match.span("quoted" if match["quoted"] else "value" if match["value"] else 0)
         yield start, text[start:end], features(text[start:end], text[max(0, start - NEIGHBOURS):start], text[end:end + NEIGHBOURS], path)
 
 
