@@ -1,8 +1,8 @@
 """Turn chat records of different layouts into one training format.
 
-Every record is a JSON object.  The sorted paths of its nested fields are hashed to a
-fingerprint, and the fingerprint selects a declarative mapping to canonical turns of
-role and text.  The turns are then written in one template, in which control strings
+Every record is a JSON object.  The sorted paths of its nested fields, without those that
+no mapping uses, are hashed to a fingerprint, and the fingerprint selects a declarative
+mapping to canonical turns of role and text.  The turns are then written in one template, in which control strings
 inside texts are escaped reversibly.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from hashlib import sha256
 
@@ -51,8 +51,11 @@ LAYOUTS = {
     ("instruction", "output"): (Single("user", ("instruction",)), Single("assistant", ("output",))),
     ("input", "instruction", "output"): (Single("user", ("instruction", "input")), Single("assistant", ("output",))),
     ("completion", "prompt"): (Single("user", ("prompt",)), Single("assistant", ("completion",))),
-    ("prompt", "response", "system"): (Single("system", ("system",)), Single("user", ("prompt",)), Single("assistant", ("response",))),
+    ("prompt", "response"): (Single("user", ("prompt",)), Single("assistant", ("response",))),
 }
+# Each of them may come with a system prompt in a field of its own.
+LAYOUTS |= {(*paths, "system"): (Single("system", ("system",)), *parts) for paths, parts in LAYOUTS.items()}
+Layouts = Mapping[tuple[str, ...], tuple[Turns | Single, ...]]
 
 
 def field_paths(value: object, path: str = "") -> set[str]:
@@ -68,22 +71,41 @@ def fingerprint(paths: Iterable[str]) -> str:
     return sha256("\n".join(sorted(paths)).encode()).hexdigest()[:16]
 
 
-MAPPINGS = {fingerprint(paths): parts for paths, parts in LAYOUTS.items()}
+class Reader:
+    """Reads records of the given layouts.
 
+    Fields that no layout uses are metadata and don't matter.  A record with the fields of
+    several layouts is one of neither, so that no text is left out unseen.
+    """
 
-def canonical_turns(record: str | None) -> list[tuple[str, str]] | None:
-    """Role and text of each turn; no turns for a null or empty record, None for an unknown layout."""
-    value = json.loads(record) if record else {}
-    paths = field_paths(value)
-    if not paths:
-        return []
-    if (parts := MAPPINGS.get(fingerprint(paths))) is None:
-        return None
+    def __init__(self, layouts: Layouts = LAYOUTS) -> None:
+        self.mappings = {fingerprint(paths): parts for paths, parts in layouts.items()}
+        self.used = {path for paths in layouts for path in paths}
+        self.above = {path[:i] for path in self.used for i, c in enumerate(path) if c in ".["}
+        self.lists = {part.items for parts in layouts.values() for part in parts if isinstance(part, Turns)}
+
+    def matters(self, path: str) -> bool:
+        """Whether a layout uses the field, or one above or below it."""
+        return path in self.used or path in self.above or any(path[:i] in self.used for i, c in enumerate(path) if c in ".[")
+
+    def read(self, record: str | None) -> tuple[str, list[tuple[str, str]] | None]:
+        """The fingerprint, and role and text of each turn; no turns for a record without any, None for an unknown layout."""
+        value = json.loads(record) if record else {}
+        paths = field_paths(value)
+        known = {path for path in paths if self.matters(path)}
+        if (parts := self.mappings.get(fingerprint(known))) is not None:
+            return fingerprint(known), canonical_turns(value, parts)
+        empty = not paths or not known and any(value.get(name) == [] for name in self.lists if isinstance(value, dict))
+        return fingerprint(paths), [] if empty else None
+
+
+def canonical_turns(value: dict, parts: tuple[Turns | Single, ...]) -> list[tuple[str, str]]:
+    """Role and text of each turn of a record, by the parts of its layout."""
     turns = []
     for part in parts:
         if isinstance(part, Turns):
             names = dict(part.names)
-            turns += [(names.get(t[part.role], str(t[part.role] or "")), str(t[part.text] or "")) for t in value[part.items]]
+            turns += [(names.get(t.get(part.role), str(t.get(part.role) or "")), str(t.get(part.text) or "")) for t in value[part.items]]
         else:
             turns.append((part.role, "\n\n".join(str(value[f]) for f in part.fields if value[f])))
     return turns
@@ -120,22 +142,22 @@ def read_turns(formatted: str) -> Iterator[tuple[str, str]]:
             yield match.lastgroup, unescape(match[match.lastgroup])
 
 
-def _format(records: pd.Series) -> pd.DataFrame:
-    rows = []
-    for record in records:
-        turns = canonical_turns(record)
-        text, spans = format_turns(turns) if turns is not None else (None, None)
-        rows.append((fingerprint(field_paths(json.loads(record) if record else {})), text, spans))
-    return pd.DataFrame(rows, columns=["layout", "formatted", "loss"])
-
-
-def format_chat(record: Column) -> Column:
+def format_chat(record: Column, layouts: Layouts | None = None) -> Column:
     """A struct of layout (the fingerprint), formatted text and loss spans for a column of JSON records.
 
     formatted and loss are null for a layout without a mapping, so that such records can
     be counted by fingerprint and a mapping be added.  Null texts and roles are empty.
+    ``layouts`` are further ones, written like LAYOUTS, and replace those of equal fields.
     """
-    return F.pandas_udf(_format, "layout string, formatted string, loss array<array<int>>")(record)
+    reader = Reader({tuple(sorted(paths)): parts for known in (LAYOUTS, layouts or {}) for paths, parts in known.items()})
+
+    def convert(records: pd.Series) -> pd.DataFrame:
+        rows = []
+        for layout, turns in map(reader.read, records):
+            rows.append((layout, *(format_turns(turns) if turns is not None else (None, None))))
+        return pd.DataFrame(rows, columns=["layout", "formatted", "loss"])
+
+    return F.pandas_udf(convert, "layout string, formatted string, loss array<array<int>>")(record)
 
 
 def _digest(formatted: pd.Series, loss: pd.Series) -> pd.DataFrame:
