@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from bayesmill.llm.decontaminate import benchmark_matches
 from bayesmill.llm.embeddings import near_vectors
 from bayesmill.llm.mixing import mix_sources, word_count
+from bayesmill.llm.passages import remove_repeated_passages
 from bayesmill.llm.quality import quality_score, train_quality
 from bayesmill.llm.sharding import shard_documents
 from bayesmill.llm.simhash import near_duplicate_groups
@@ -92,3 +93,9 @@ def sharded_documents(spark: SparkSession, data_dir: str, shards: int = 8) -> Da
     crc = F.coalesce(F.crc32(F.col("text").cast("binary")), F.lit(0))
     placed = shard_documents(table(spark, data_dir, "documents"), shards, keep=("doc_id", crc.alias("text_crc32")))
     return placed.select("row.*", "size", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document repeat passages of 20 words from earlier on, and a hash of the text that is left."""
+    cut = remove_repeated_passages(table(spark, data_dir, "documents").select("doc_id", "text"))
+    return cut.select("row.doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
