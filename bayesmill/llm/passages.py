@@ -27,20 +27,10 @@ SKETCH_BITS = 29       # bits of a row's cell numbers at most: two rows of 64 Mi
 BYTES_PER_CELL = 8     # of text; about four cells for each anchor
 HELD_ANCHORS = 1 << 20  # anchors that a task gathers before it writes them down
 HELD_PLACES = 1 << 18   # windows that it gathers
-KNOWN_WORDS = 400_000  # words whose hashes a task remembers
 
 
-class WordHashes(dict):
-    """64-bit hashes of words, remembered up to a bound."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= KNOWN_WORDS:
-            self.clear()
-        self[word] = value = xxh64_intdigest(word)
-        return value
-
-    def of(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words))
 
 
 def run_hashes(values: np.ndarray, size: int, factor: int) -> np.ndarray:
@@ -76,7 +66,7 @@ def sketcher(window: int, bits: int) -> Callable:
     """A function that counts the anchors of a partition: for each block of cells the counted ones, up to twice each."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, held, size = WordHashes(), [], 0
+        held, size = [], 0
 
         def blocks() -> pd.DataFrame:
             anchors, rows = np.concatenate(held), []
@@ -94,7 +84,7 @@ def sketcher(window: int, bits: int) -> Callable:
                 words = (text or b"").split()
                 if len(words) < window:
                     continue
-                anchors = window_anchors(known.of(words), window)
+                anchors = window_anchors(word_hashes(words), window)
                 held.append(anchors[np.flatnonzero(np.diff(anchors, prepend=~anchors[:1]))])
                 size += len(held[-1])
                 if size >= HELD_ANCHORS:
@@ -182,13 +172,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     sketch = build_sketch(rows, window)
 
     def suspects(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, held, size = WordHashes(), [], 0
+        held, size = [], 0
         for batch in batches:
             for *place, text in zip(batch["unnamed"], batch["doc_id"], batch["key"], batch["text"]):
                 words = (text or b"").split()
                 if len(words) < window:
                     continue
-                hashes = known.of(words)
+                hashes = word_hashes(words)
                 at = sketch.suspects(hashes)
                 first, index = np.unique(run_hashes(hashes, window, FACTORS[0])[at], return_index=True)
                 held.append((first, run_hashes(hashes, window, FACTORS[1])[at[index]], place))
@@ -207,11 +197,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
 
     @F.pandas_udf("kept string, n_words long, n_removed long")
     def cut(texts: pd.Series, own: pd.Series) -> pd.DataFrame:
-        known, result = WordHashes(), []
+        result = []
         for text, mine in zip(texts, own):
             words, gone = (text or b"").split(), None
             if len(words) >= window:
-                hashes = known.of(words)
+                hashes = word_hashes(words)
                 at, values = sketch.suspects(hashes), run_hashes(hashes, window, FACTORS[0])
                 repeated = ~np.isin(values[at], np.asarray([] if mine is None else mine, np.int64).view(np.uint64))
                 later = np.ones(len(values), bool)
