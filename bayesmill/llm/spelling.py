@@ -5,6 +5,7 @@ bigrams, and its pivots two of these that don't overlap, as rare as possible.  O
 can't destroy both pivots, so one of them is in the near word too.  If that word's prefix
 reaches at least as far in the order, it holds the pivot; otherwise the same is true with
 the two words exchanged.  So it is enough to look up pivots in the prefixes of other words.
+A pivot's place is limited too: the edit lies before or after it, and the rest is equal.
 """
 
 from __future__ import annotations
@@ -22,8 +23,6 @@ from bayesmill.llm.storage import stored
 
 WORD = re.compile("[A-Za-z\\u00C0-\\u00FF]+")  # Latin letters with and without accents
 HELD_WORDS = 500_000  # distinct words that a task counts before it writes them down
-# Changes of length and place of a bigram that an edit elsewhere in the word leaves intact.
-SHIFTS = ((0, 0), (1, 0), (1, 1), (-1, 0), (-1, -1))
 
 
 def count_words(docs: DataFrame, least_length: int) -> DataFrame:
@@ -61,11 +60,15 @@ def choose_pivots(grams: list[tuple[tuple[int, str], int]], pivots: int = 2) ->
     return best[pivots][-1][1]
 
 
-def signature(word: str, frequency: dict[str, int]) -> tuple[list[int], list[int]]:
-    """Places of a word's pivots, and of its prefix with all bigrams that are no more frequent than those in it."""
+def signature(word: str, frequency: dict[str, int]) -> tuple[list[int], list[int], str, int]:
+    """A word's pivots and prefix, by place; the last bigram of its prefix in the common order; and its letters as a bit mask.
+
+    The prefix takes in all bigrams that aren't more frequent than those in it.
+    """
     grams = sorted(((frequency[word[i:i + 2]], word[i:i + 2]), i) for i in range(len(word) - 1))
-    prefix = grams[:3]
-    return choose_pivots(prefix), [i for gram, i in grams if gram <= prefix[-1][0]]
+    (often, last), _ = grams[2]
+    letters = sum({1 << ord(c) % 63 for c in word})
+    return choose_pivots(grams[:3]), [i for gram, i in grams if gram <= (often, last)], f"{often:019d}{last}", letters
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -77,19 +80,23 @@ def near_words(words: DataFrame) -> DataFrame:
     # One entry for each pair of letters: bounded by the alphabet.
     frequency = {r.gram: r.n for r in words.select(F.explode(F.array_distinct(pairs)).alias("gram")).groupBy("gram").agg(F.count("*").alias("n")).collect()}
 
-    @F.pandas_udf("pivots array<int>, prefix array<int>")
+    @F.pandas_udf("pivots array<int>, prefix array<int>, last string, letters long")
     def signed(values: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([signature(w, frequency) for w in values], columns=["pivots", "prefix"])
+        return pd.DataFrame([signature(w, frequency) for w in values], columns=["pivots", "prefix", "last", "letters"])
 
     def places(of: str) -> DataFrame:
-        rows = known.select("word", F.length("word").alias("size"), F.explode(f"s.{of}").alias("at"))
-        return rows.withColumn("gram", F.substring("word", F.col("at") + 1, F.lit(2)))
+        """The text from either end of a word through each of its bigrams: an edit lies on one side, and the other stays equal."""
+        rows = known.select("word", F.length("word").alias("size"), "s.last", "s.letters", F.explode(f"s.{of}").alias("at"))
+        return rows.withColumn("side", F.explode(F.array(F.concat(F.lit("^"), F.substring("word", F.lit(1), F.col("at") + 2)),
+                                                         F.concat(F.substring("word", F.col("at") + 1, F.col("size")), F.lit("$")))))
 
     known = stored(words.select("word", signed("word").alias("s")), "signatures")
-    shifted = places("pivots").withColumn("shift", F.explode(F.array(*[F.struct(F.lit(s).alias("size"), F.lit(a).alias("at")) for s, a in SHIFTS])))
-    pivots = shifted.select(F.col("word").alias("a"), "gram", (F.col("size") + F.col("shift.size")).alias("size"), (F.col("at") + F.col("shift.at")).alias("at"))
-    met = (pivots.join(places("prefix").withColumnRenamed("word", "b"), ["gram", "size", "at"])
-           .where((F.col("a") != F.col("b")) & (F.levenshtein("a", "b", 1) == 1)))
+    pivots = places("pivots").select(F.col("word").alias("a"), F.col("last").alias("last_a"), F.col("letters").alias("letters_a"), "side",
+                                     F.explode(F.array(*[F.col("size") + change for change in (-1, 0, 1)])).alias("size"))
+    # One edit changes two letters at most.  This test is cheap, and leaves few pairs to compare.
+    alike = (F.bit_count(F.col("letters").bitwiseXOR(F.col("letters_a"))) <= 2) & (F.col("last_a") <= F.col("last"))
+    met = (pivots.join(places("prefix").withColumnRenamed("word", "b"), ["side", "size"])
+           .where(alike & (F.col("a") != F.col("b")) & (F.levenshtein("a", "b", 1) == 1)))
     found = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     return found.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("p")).select("p.*")
 
