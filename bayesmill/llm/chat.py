@@ -88,9 +88,15 @@ class Reader:
         """Whether a layout uses the field, or one above or below it."""
         return path in self.used or path in self.above or any(path[:i] in self.used for i, c in enumerate(path) if c in ".[")
 
-    def read(self, record: str | None) -> tuple[str, list[tuple[str, str]] | None]:
-        """The fingerprint, and role and text of each turn; no turns for a record without any, None for an unknown layout."""
-        value = json.loads(record) if record else {}
+    def read(self, record: str | None) -> tuple[str | None, list[tuple[str, str]] | None]:
+        """The fingerprint, and role and text of each turn; no turns for a record without any, None for an unknown layout.
+
+        A record that isn't JSON has neither.
+        """
+        try:
+            value = json.loads(record) if record else {}
+        except (ValueError, RecursionError):
+            return None, None
         paths = field_paths(value)
         known = {path for path in paths if self.matters(path)}
         if (parts := self.mappings.get(fingerprint(known))) is not None:
@@ -146,7 +152,8 @@ def format_chat(record: Column, layouts: Layouts | None = None) -> Column:
     """A struct of layout (the fingerprint), formatted text and loss spans for a column of JSON records.
 
     formatted and loss are null for a layout without a mapping, so that such records can
-    be counted by fingerprint and a mapping be added.  Null texts and roles are empty.
+    be counted by fingerprint and a mapping be added.  All three are null for a record that
+    isn't JSON.  Null texts and roles are empty.
     ``layouts`` are further ones, written like LAYOUTS, and replace those of equal fields.
     """
     reader = Reader({tuple(sorted(paths)): parts for known in (LAYOUTS, layouts or {}) for paths, parts in known.items()})

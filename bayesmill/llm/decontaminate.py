@@ -10,7 +10,7 @@ into the document, and then its words are compared one by one.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from math import ceil
 
 import pandas as pd
@@ -61,14 +61,14 @@ def _corpus_counts(docs: DataFrame, shingles: set[Words]) -> Counter:
     return Counter({names[r.shingle]: r.n for r in counts.collect()})
 
 
-def _matches(rows: DataFrame, items: list, id_type: str, size: int) -> DataFrame:
-    """For each key of numbered documents: the number of words, the places of hit words, and the items found."""
+def _searcher(texts: DataFrame, items: list, size: int) -> Callable:
+    """A function that finds items in a text: its number of words, the places of hit words, and the items."""
     windows: dict[Words, set] = defaultdict(set)
     for item_id, text in items:
         for window in windows_of(words_of(text), size):
             windows[window].add(item_id)
     cut = {w: list(shingles_of(w, min(SHINGLE, len(w)))) for w in windows}
-    counts = _corpus_counts(rows.select("row.text"), {s for parts in cut.values() for s in parts})
+    counts = _corpus_counts(texts, {s for parts in cut.values() for s in parts})
     prefixes: dict[Words, set[tuple[int, int]]] = defaultdict(set)
     for window, parts in cut.items():
         rarest = min(parts, key=lambda s: (counts[s], s))
@@ -88,29 +88,32 @@ def _matches(rows: DataFrame, items: list, id_type: str, size: int) -> DataFrame
                             found |= known[window]
         return len(words), sorted(hits), [i for i in found if i is not None]
 
-    @F.pandas_udf(f"n_words long, hits array<int>, items array<{id_type}>")
-    def match(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([search(t) for t in texts], columns=["n_words", "hits", "items"])
+    return search
 
-    return rows.select("key", "row.doc_id", match(F.col("row.text").cast("binary")).alias("m")).select("key", "doc_id", "m.*")
 
-
-def _search(rows: DataFrame, benchmark: DataFrame, size: int) -> DataFrame:
-    """What ``benchmark_matches`` tells of numbered documents, with their keys."""
-    id_type = benchmark.schema["item_id"].dataType.simpleString()
+def _searchers(texts: DataFrame, benchmark: DataFrame, size: int) -> Iterator[Callable]:
+    """A searcher for each block of items; blocks are of bounded size."""
     items = benchmark.select("item_id", F.col("text").cast("binary").alias("text"))
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = max(1, ceil(total / BLOCK_BYTES))
-    found = None
     for block in range(blocks):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        matches = _matches(rows, part, id_type, size)
-        found = matches if found is None else found.union(matches)
-    merged = stored(found.groupBy("key").agg(
-        F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), F.flatten(F.collect_list("hits")).alias("hits"),
-        F.array_distinct(F.flatten(F.collect_list("items"))).alias("items")), "matches")
-    n_hit = F.size(F.array_distinct("hits")).cast("long")
-    return merged.select("key", "doc_id", "n_words", n_hit.alias("n_hit"), "items", (n_hit > 0).alias("contaminated"))
+        yield _searcher(texts, items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect(), size)
+
+
+def _matches(search: Callable, id_type: str) -> Callable:
+    @F.pandas_udf(f"n_words long, hits array<int>, items array<{id_type}>")
+    def match(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([search(t) for t in texts], columns=["n_words", "hits", "items"])
+
+    return match
+
+
+def _leaks(search: Callable) -> Callable:
+    @F.pandas_udf("boolean")
+    def leaks(texts: pd.Series) -> pd.Series:
+        return pd.Series([bool(search(t)[1]) for t in texts], dtype=bool)
+
+    return leaks
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> DataFrame:
@@ -122,11 +125,20 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, size: int = 10) ->
     id marks words but isn't listed.  Rows that share a doc_id are judged one by one.
     A large benchmark is searched in blocks of bounded size, each in its own pass.
     """
-    return _search(numbered(docs, "doc_id", "text"), benchmark, size).drop("key")
+    id_type, found = benchmark.schema["item_id"].dataType.simpleString(), None
+    rows = numbered(docs, "doc_id", "text")
+    for search in _searchers(rows.select("row.text"), benchmark, size):
+        matches = rows.select("key", "row.doc_id", _matches(search, id_type)(F.col("row.text").cast("binary")).alias("m")).select("key", "doc_id", "m.*")
+        found = matches if found is None else found.union(matches)
+    merged = stored(found.groupBy("key").agg(
+        F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), F.flatten(F.collect_list("hits")).alias("hits"),
+        F.array_distinct(F.flatten(F.collect_list("items"))).alias("items")), "matches")
+    n_hit = F.size(F.array_distinct("hits")).cast("long")
+    return merged.select("doc_id", "n_words", n_hit.alias("n_hit"), "items", (n_hit > 0).alias("contaminated"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> DataFrame:
-    """``docs`` without the documents that hold a window of a benchmark item."""
-    rows = numbered(docs)
-    leaks = _search(rows, benchmark, size).where("contaminated").select("key")
-    return rows.join(leaks, "key", "left_anti").select("row.*")
+    """``docs`` without the documents that hold a window of a benchmark item.  Every row is judged where it lies."""
+    for search in _searchers(docs.select("text"), benchmark, size):
+        docs = docs.where(~_leaks(search)(F.col("text").cast("binary")))
+    return docs

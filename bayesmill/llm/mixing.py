@@ -47,6 +47,28 @@ def water_fill(sources: DataFrame, total: float, max_epochs: float) -> DataFrame
         clamped, level = n, (total - taken) / free
 
 
+def last_taken(sizes: DataFrame, plan: DataFrame) -> DataFrame:
+    """Columns name and cut: for each source, the place up to which documents are taken once more.
+
+    The places are read in pieces of some PIECE_ROWS documents.  Sums of the pieces tell in
+    which of them the source's rest is reached, and only that piece is put in order.
+    """
+    dealt = (sizes.join(plan, F.col("source").eqNullSafe(F.col("name"))).where("rest > 0")
+             .withColumn("piece", F.floor(F.col("place") * F.ceil(F.col("docs") / PIECE_ROWS))))
+    earlier = Window.partitionBy("name").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    reached = (dealt.groupBy("name", "rest", "piece").agg(F.sum("size").alias("sum"))
+               .withColumn("before", F.coalesce(F.sum("sum").over(earlier), F.lit(0)))
+               .where((F.col("before") < F.col("rest")) & (F.col("rest") <= F.col("before") + F.col("sum")))
+               .select(F.col("name").alias("s"), F.col("piece").alias("p"), "before"))
+    within = Window.partitionBy("name").orderBy("place")  # rows of equal place are taken together
+    middle = F.col("before") + F.sum("size").over(within) - F.col("size") / 2
+    inside = (dealt.groupBy("name", "rest", "piece", "place").agg(F.sum("size").alias("size"))
+              .join(reached, F.col("name").eqNullSafe(F.col("s")) & (F.col("piece") == F.col("p"))))
+    taken = inside.withColumn("taken", middle <= F.col("rest"))
+    # Without a document in the piece, all pieces before it are taken.
+    return taken.groupBy("name").agg(F.coalesce(F.max(F.when(F.col("taken"), F.col("place"))), F.min("place") - 2.0 ** -41).alias("cut"))
+
+
 def mix_sources(docs: DataFrame, size: Column, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5,
                 max_epochs: float = 2.0, seed: int = 11) -> DataFrame:
     """Columns row (the document), size, source_size, target and copies for ``docs`` with doc_id and source.
@@ -55,33 +77,27 @@ def mix_sources(docs: DataFrame, size: Column, weights: tuple[float, ...] = (3,
     as its source's target holds the whole source, and once more when it comes early
     enough in a seeded order of the source's documents.  The words taken from a source
     thus miss its target by at most half a document.  A null source is a source; empty
-    texts have size zero; rows that repeat a doc_id count as documents of their own.
+    texts have size zero.  Rows that repeat a doc_id, or have none, count each; those of equal
+    size are taken alike.
+
+    Only sizes are put in order.  Documents stay where they are and are held against a
+    cut for their source.
     """
-    sized = docs.select(F.struct("*").alias("row"), size.alias("size"), "doc_id", "source",
-                        (F.xxhash64(F.lit(seed), "doc_id").bitwiseAND(F.lit((1 << 40) - 1)) / float(1 << 40)).alias("place"))
-    sizes = stored(sized.drop("row"), "sizes")
+    place = F.xxhash64(F.lit(seed), "doc_id", "size").bitwiseAND(F.lit((1 << 40) - 1)) / float(1 << 40)
+    sized = docs.select(F.struct("*").alias("row"), "doc_id", "source", size.alias("size")).withColumn("place", place)
+    sizes = stored(sized.select("source", "size", "place"), "sizes")
     sums = stored(sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("docs")), "sums")
     weighted = source_weights(sums, weights).withColumnRenamed("source", "name")
     sources = stored(sums.join(weighted, F.col("source").eqNullSafe(F.col("name"))).drop("source"), "sources")
     total = share * (sources.agg(F.sum("source_size")).first()[0] or 0)
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    plan = (water_fill(sources, total, max_epochs).withColumn("whole", whole)
-            .withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size"))
-            .withColumn("pieces", F.ceil(F.col("docs") / PIECE_ROWS)))
-
-    def dealt(rows: DataFrame) -> DataFrame:
-        return (rows.join(plan, F.col("source").eqNullSafe(F.col("name")))
-                .withColumn("piece", F.floor(F.col("place") * F.col("pieces"))))
-
-    earlier = Window.partitionBy("s").orderBy("p").rowsBetween(Window.unboundedPreceding, -1)
-    pieces = stored(dealt(sizes).groupBy(F.col("source").alias("s"), F.col("piece").alias("p")).agg(F.sum("size").alias("sum"))
-                    .select("s", "p", F.coalesce(F.sum("sum").over(earlier), F.lit(0)).alias("before")), "pieces")
-    within = (Window.partitionBy("source", "piece").orderBy("place", "doc_id", "size")
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    middle = F.col("before") + F.sum("size").over(within) - F.col("size") / 2
-    return (dealt(sized).join(pieces, F.col("source").eqNullSafe(F.col("s")) & (F.col("piece") == F.col("p")))
-            .withColumn("copies", (F.col("whole") + (middle < F.col("rest")).cast("int")).cast("int"))
-            .select("row", "size", "source_size", "target", "copies"))
+    plan = stored(water_fill(sources, total, max_epochs).withColumn("whole", whole)
+                  .withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size")), "targets")
+    cuts = last_taken(sizes, plan).withColumnRenamed("name", "cut_name")
+    plan = stored(plan.join(cuts, F.col("name").eqNullSafe(F.col("cut_name")), "left")
+                  .select("name", "source_size", "target", "whole", F.coalesce("cut", F.lit(-1.0)).alias("cut")), "plan")
+    return (sized.join(plan, F.col("source").eqNullSafe(F.col("name")))
+            .select("row", "size", "source_size", "target", (F.col("whole") + (F.col("place") <= F.col("cut")).cast("int")).cast("int").alias("copies")))
 
 
 def mixed_documents(docs: DataFrame, **settings) -> DataFrame:

@@ -95,18 +95,18 @@ def file_writer(folder: str, tokenizer: str, end_id: int, lower: bool) -> Callab
         with new_file(path) as out:
             batch = first
             while batch is not None:
-                for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                for doc_id, known, text in zip(batch["doc_id"], batch["known"], batch["text"]):
                     tokens = encode(text or "") + end
                     frame = compress(tokens)
                     out.write(frame)
-                    ids.append((not pd.isna(doc_id), 0 if pd.isna(doc_id) else doc_id))
+                    ids.append((known, doc_id))
                     table.append((len(frame), len(tokens), xxh64_intdigest(tokens) & 0xFFFFFFFF))
                 batch = next(batches, None)
             packed, entries = np.array(ids, ID).tobytes(), np.array(table, ENTRY)
             out.write(struct.pack("<II", SKIPPABLE, len(packed)) + packed)
             out.write(struct.pack("<II", SEEK_TABLE, entries.nbytes + 9) + entries.tobytes())
             out.write(struct.pack("<IBI", len(entries), 0x80, SEEKABLE))
-        yield pd.DataFrame({"path": [path], "first_id": [first["doc_id"].iloc[0]], "tokens": [int(entries["size"].sum(dtype=np.int64)) // 4]})
+        yield pd.DataFrame({"path": [path], "first_id": [int(first["doc_id"].iloc[0]) if first["known"].iloc[0] else None], "tokens": [int(entries["size"].sum(dtype=np.int64)) // 4]})
 
     return write
 
@@ -120,7 +120,9 @@ def write_tokens(docs: DataFrame, tokenizer: str, end_id: int, folder: str | Non
     all executors and defaults to a new one below the checkpoint folder.
     """
     folder = folder or work_folder(docs.sparkSession, "tokens")
-    files = stored(docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    # Null ids would turn the others of a batch into fractions.
+    known = F.coalesce("doc_id", F.lit(0)).cast("long").alias("doc_id"), F.col("doc_id").isNotNull().alias("known"), "text"
+    files = stored(docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id").select(*known)
                    .mapInPandas(file_writer(folder, tokenizer, end_id, lower), "path string, first_id long, tokens long"), "files")
     before = Window.orderBy("first_id").rowsBetween(Window.unboundedPreceding, -1)
     return files.select("path", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("start"), "tokens")

@@ -36,7 +36,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def spread_over_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Add the shard of each document and its slot there."""
+    """Add the shard of each document and its slot there, as columns shard and slot; any of these names are replaced."""
     placed = shard_documents(docs.drop("shard", "slot"))
     return placed.select("row.*", "shard", "slot")
 
