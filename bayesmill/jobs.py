@@ -16,7 +16,7 @@ from bayesmill.operators.metrics import classification_metrics, confusion, summa
 from bayesmill.operators.text import (bag_of_words, corpus_stats, document_list, normalize_terms,
                                       remove_stopwords, tokenize)
 from bayesmill.operators.vocabulary import build_vocabulary
-from bayesmill.plans.experiment import ExperimentError, HashExperiment, corpus_counts, stop_words_for
+from bayesmill.plans.experiment import ExperimentError, HashExperiment, corpus_counts, require_fold, stop_words_for
 from bayesmill.plans.lexicon import LexiconExperiment
 from bayesmill.sources import mail
 from bayesmill.sources.tables import STOP_LISTS_SCHEMA, read_table
@@ -53,6 +53,13 @@ def experiment(spark, data_dir, cfg=ExperimentConfig()) -> HashExperiment:
     return HashExperiment(spark, mf, sl, cfg)
 
 
+def with_test_fold(spark, data_dir, cfg: ExperimentConfig) -> ExperimentConfig:
+    """The configuration itself, refused when no folder of the corpus has its test fold's name.  Only paths are read."""
+    files = mail.corpus_files(read_table(spark, data_dir, "mail_files"), cfg.root).where(F.col("fold") == cfg.test_fold)
+    require_fold(cfg, [r["fold"] for r in files.select("fold").limit(1).collect()])
+    return cfg
+
+
 # -- sources ---------------------------------------------------------------
 def scan_corpus(spark, data_dir, root: str = "mailcorpus/bare") -> DataFrame:
     return documents(spark, data_dir, ExperimentConfig(root=root))
@@ -90,7 +97,7 @@ def bag_of_words_job(spark, data_dir, cfg=ExperimentConfig()) -> DataFrame:
 
 
 def build_vocabulary_job(spark, data_dir, cfg=ExperimentConfig()) -> DataFrame:
-    return build_vocabulary(counts_of(spark, data_dir, cfg), cfg.test_fold)
+    return build_vocabulary(counts_of(spark, data_dir, with_test_fold(spark, data_dir, cfg)), cfg.test_fold)
 
 
 def corpus_stats_job(spark, data_dir, cfg=ExperimentConfig()) -> DataFrame:
@@ -111,24 +118,24 @@ def hash_feature_grid_job(spark, data_dir, cfg=ExperimentConfig()) -> DataFrame:
 
 
 def lexicon_features_job(spark, data_dir, cfg=ExperimentConfig()) -> DataFrame:
-    counts = counts_of(spark, data_dir, cfg)
+    counts = counts_of(spark, data_dir, with_test_fold(spark, data_dir, cfg))
     return lexicon_features(counts, build_vocabulary(counts, cfg.test_fold))
 
 
 # -- validation sets -------------------------------------------------------
 def holdout_split(spark, data_dir, cfg=ExperimentConfig()) -> DataFrame:
-    docs = document_list(counts_of(spark, data_dir, cfg))
+    docs = document_list(counts_of(spark, data_dir, with_test_fold(spark, data_dir, cfg)))
     role = F.when(F.col("fold") == cfg.test_fold, "test").otherwise("train")
     return docs.select("doc_id", "fold", "label", role.alias("role"))
 
 
 def union_folds(spark, data_dir, cfg=ExperimentConfig()) -> DataFrame:
-    return hash_feature_grid_job(spark, data_dir, cfg).where(F.col("fold") != cfg.test_fold)
+    return hash_feature_grid_job(spark, data_dir, with_test_fold(spark, data_dir, cfg)).where(F.col("fold") != cfg.test_fold)
 
 
 def fold_training_sets(spark, data_dir, cfg=ExperimentConfig()) -> DataFrame:
     """Each lap with every training document of its model (all other non-test folds)."""
-    docs = document_list(counts_of(spark, data_dir, cfg)).where(F.col("fold") != cfg.test_fold)
+    docs = document_list(counts_of(spark, data_dir, with_test_fold(spark, data_dir, cfg))).where(F.col("fold") != cfg.test_fold)
     laps = docs.select(F.col("fold").alias("lap")).distinct()
     # One row per fold: bounded by the number of folds.
     return (docs.join(F.broadcast(laps), F.col("fold") != F.col("lap"))
@@ -295,7 +302,6 @@ def hash_size_comparison(spark, data_dir, cfg=ExperimentConfig()) -> DataFrame:
 def spam_threshold_choice(spark, data_dir, limit: float = 0.01, cfg=ExperimentConfig()) -> DataFrame:
     """Per hash size, the score threshold that flags at most a share ``limit`` of the validation ham, and its results."""
     ex = experiment(spark, data_dir, cfg)
-    ex.require_test_fold()
     return selection.threshold_choice(ex.scored(holdout_refits=(False,)).checkpoint(), limit)
 
 
@@ -362,7 +368,7 @@ def duplicate_texts(spark, data_dir, cfg=ExperimentConfig()) -> DataFrame:
 
 
 def leakage_check(spark, data_dir, cfg=ExperimentConfig()) -> DataFrame:
-    return profile.leakage_check(documents(spark, data_dir, cfg), cfg.test_fold)
+    return profile.leakage_check(documents(spark, data_dir, with_test_fold(spark, data_dir, cfg)), cfg.test_fold)
 
 
 def unicode_term_counts(spark, data_dir, cfg=ExperimentConfig()) -> DataFrame:
@@ -445,10 +451,8 @@ def scored_inbox(spark, data_dir, model: DataFrame, size: int, cfg=ExperimentCon
 
 
 def stored_model(spark, data_dir, size: int, cfg=ExperimentConfig(), folder: str | None = None) -> DataFrame:
-    """The production model in ``folder``, which is built first when missing."""
+    """The production model of this corpus and configuration in ``folder``, which is built first when missing."""
     folder = folder or work_folder(spark, "model")
-    if stores.exists(spark, folder):
-        return spark.read.parquet(folder)
     return stores.build_model_store(spark, *inputs(spark, data_dir), cfg.with_(sizes=(size,)), folder)
 
 

@@ -46,6 +46,12 @@ def corpus_counts(mail_files: DataFrame, stop_lists: DataFrame, cfg: ExperimentC
     return term_counts(docs, stop_words_for(stop_lists, cfg.stop_list))
 
 
+def require_fold(cfg: ExperimentConfig, folds: list[str]) -> None:
+    """Refuse a test fold that isn't among the folds; only the production model goes without one."""
+    if cfg.test_fold not in (*folds, bayes.ALL_FOLDS):
+        raise ExperimentError("no_test_fold", f"{cfg.test_fold} is not a fold of {cfg.root}")
+
+
 def packed(cells: DataFrame) -> DataFrame:
     """Hashed cells with all buckets of a document and size in one row; documents aren't moved for it."""
     return cells.groupBy(*KEYS, "num_features").agg(F.collect_list(F.struct("idx", "value")).alias("buckets"))
@@ -121,6 +127,7 @@ class HashExperiment:
         return self.spark.createDataFrame(rows, "fold string, d0 long, d1 long")
 
     def models(self, with_all: bool = False, laps: list[str] | None = None) -> DataFrame:
+        self.require_test_fold()
         laps = self.laps if laps is None else laps
         specs = bayes.model_specs(self.spark, laps, with_all)
         return bayes.train_models(self.fold_mass, self.training_docs(), specs,
@@ -190,8 +197,7 @@ class HashExperiment:
                                              "recall", "precision", "f1", "accuracy")
 
     def require_test_fold(self) -> None:
-        if self.cfg.test_fold not in self.folds:
-            raise ExperimentError("no_test_fold", f"{self.cfg.test_fold} is not a fold of {self.cfg.root}")
+        require_fold(self.cfg, self.folds)
 
     def holdout(self, refit: bool | None = None) -> DataFrame:
         self.require_test_fold()

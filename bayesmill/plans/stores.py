@@ -27,7 +27,8 @@ from bayesmill.plans.experiment import HashExperiment, stop_words_for
 from bayesmill.sources.mail import path_parts, scan_corpus
 
 FEATURE_STORE_SCHEMA = "doc_id string, fold string, label int, num_features int, idx bigint, value bigint"
-MODEL_COLUMNS = ["num_features", "label", "idx", "n_docs", "mass", "log_prior", "log_theta"]
+MODEL_SCHEMA = "num_features int, label int, idx bigint, n_docs bigint, mass bigint, log_prior double, log_theta double"
+MODEL_COLUMNS = [c.split()[0] for c in MODEL_SCHEMA.split(", ")]
 
 
 # -- markers ---------------------------------------------------------------
@@ -74,18 +75,20 @@ def partition_copies(*columns: str) -> dict:
     return {f"in_{c}": F.concat(F.lit(f"{c}:"), F.col(c)) for c in columns}
 
 
+def content_key(rows: DataFrame, *columns: str) -> tuple:
+    """Number of rows and sum of their hashes, which tell two tables apart in any order."""
+    return tuple(rows.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*columns).cast("decimal(20,0)"))).first())
+
+
 def run_key(mail_files: DataFrame | None, stop_lists: DataFrame, cfg: ExperimentConfig, *fields: str) -> str:
     """A name for the given fields of a configuration, its stop list and the file versions under its root.
 
     Files are told apart by path and time of change, so their text is not read.
     """
-    def digest(rows: DataFrame, *columns: str) -> tuple:
-        return tuple(rows.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*columns).cast("decimal(20,0)"))).first())
-
     parts = [(f, getattr(cfg, f)) for f in ("root", "marker", "signed", "stop_list", *fields)]
-    parts.append(digest(stop_lists.where(F.col("list_name") == F.lit(cfg.stop_list)), "line_no", "line"))
+    parts.append(content_key(stop_lists.where(F.col("list_name") == F.lit(cfg.stop_list)), "line_no", "line"))
     if mail_files is not None:
-        parts.append(digest(mail_files.where(path_parts(cfg.root)[0]), "path", "modified_at"))
+        parts.append(content_key(mail_files.where(path_parts(cfg.root)[0]), "path", "modified_at"))
     return f"run-{sha256(repr(parts).encode()).hexdigest()[:16]}"
 
 
@@ -131,8 +134,19 @@ def production_model(spark, mail_files, stop_lists, cfg: ExperimentConfig) -> Da
 
 
 def build_model_store(spark, mail_files, stop_lists, cfg: ExperimentConfig, folder: str) -> DataFrame:
-    production_model(spark, mail_files, stop_lists, cfg).write.mode("overwrite").parquet(folder)
-    return spark.read.parquet(folder)
+    """The production model per size, trained and written only for sizes that ``folder`` lacks.
+
+    A model belongs to its configuration, stop list and file versions, so a folder that
+    holds others never gives one of them.
+    """
+    folder = f"{folder}/{run_key(mail_files, stop_lists, cfg, 'smoothing')}"
+    pending = tuple(s for s in cfg.sizes if not has_marker(spark, folder, f"size={s}"))
+    if pending:
+        overwrite_partitions(production_model(spark, mail_files, stop_lists, cfg.with_(sizes=pending)), folder, "num_features")
+        for size in pending:
+            put_marker(spark, folder, f"size={size}")
+    model = spark.read.schema(MODEL_SCHEMA).parquet(folder) if exists(spark, folder) else spark.createDataFrame([], MODEL_SCHEMA)
+    return model.where(F.col("num_features").isin(list(cfg.sizes))).select(*MODEL_COLUMNS)
 
 
 def model_from_statistics(stats: DataFrame, docs: DataFrame, sizes, smoothing: float = 1.0) -> DataFrame:

@@ -151,9 +151,13 @@ def ingest_status(mail_files: DataFrame, roots: list[str], marker: str = SPAM_MA
 
 
 def path_below(uri, folder: str):
-    """The part of a file's URI below ``folder``, a plain path that ends with a slash; only percent escapes are decoded."""
-    path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-    return F.substring(path, F.instr(path, folder) + len(folder), F.length(path))
+    """The part of a file's URI below ``folder``, a path without scheme and host that ends with a slash.
+
+    Only percent escapes are decoded.
+    """
+    place = F.regexp_replace(uri, "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    path = F.url_decode(F.replace(place, F.lit("+"), F.lit("%2B")))
+    return F.substring(path, len(folder) + 1, 1 << 30)
 
 
 def read_folder_tree(spark, folder: str, root: str) -> DataFrame:

@@ -61,7 +61,10 @@ class InboxStream:
         return self.spark.read.schema(PREDICTION_SCHEMA).parquet(self.predictions).select(*PREDICTION_COLUMNS)
 
     def hourly_table(self) -> DataFrame:
-        per = self.spark.read.parquet(self.hourly).groupBy("window_start").agg(
+        if not exists(self.spark, self.hourly):
+            return self.spark.createDataFrame([], "window_start timestamp, n_messages bigint, n_spam bigint, spam_share double")
+        schema = "window_start timestamp, n_messages bigint, n_spam bigint, epoch bigint"
+        per = self.spark.read.schema(schema).parquet(self.hourly).groupBy("window_start").agg(
             F.sum("n_messages").cast("long").alias("n_messages"), F.sum("n_spam").cast("long").alias("n_spam"))
         return per.withColumn("spam_share", F.col("n_spam") / F.col("n_messages"))
 
