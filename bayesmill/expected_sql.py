@@ -773,6 +773,21 @@ FROM top t JOIN mcounts k ON k.message_id = t.message_id
 WHERE t.rank <= 5 GROUP BY ALL
 """
 
+DISGUISED_SPAM_TERMS_SQL = _with(CORPUS_CTES, cells_ctes("[1000]"), model_ctes("/"), _INBOX_CTES) + """,
+sizes_by_label AS (SELECT count_if(label = 1) AS spam, count_if(label = 0) AS ham FROM doclist),
+shares AS (
+  SELECT term, count_if(label = 1) / any_value(spam) AS in_spam, coalesce(count_if(label = 0) / nullif(any_value(ham), 0), 0) AS in_ham
+  FROM counts CROSS JOIN sizes_by_label WHERE spam > 0 GROUP BY term
+),
+spam_words AS (
+  SELECT term FROM shares
+  WHERE length(term) >= 4 AND NOT regexp_matches(term, '[0-9]') AND in_spam >= 0.01::DOUBLE AND in_spam >= 2 * in_ham
+)
+SELECT m.term AS disguise, s.term AS spam_term, count(*)::BIGINT AS n_messages, sum(p.prediction)::BIGINT AS n_flagged
+FROM mcounts m JOIN inbox_pred p USING (message_id) JOIN spam_words s ON levenshtein(m.term, s.term) = 1
+WHERE m.term NOT IN (SELECT term FROM counts) GROUP BY ALL
+"""
+
 # Every month's training and test documents are picked from all versions anew.
 FORWARD_IN_TIME_EVALUATION_SQL = _with(CORPUS_CTES) + """,
 versions AS (
@@ -888,5 +903,6 @@ STATEMENTS = {
     "spam_threshold_choice": SPAM_THRESHOLD_CHOICE_SQL,
     "release_spam_filter": RELEASE_SPAM_FILTER_SQL,
     "explain_flagged_messages": EXPLAIN_FLAGGED_MESSAGES_SQL,
+    "disguised_spam_terms": DISGUISED_SPAM_TERMS_SQL,
     "forward_in_time_evaluation": FORWARD_IN_TIME_EVALUATION_SQL,
 }

@@ -26,9 +26,15 @@ from bayesmill.operators.near_duplicates import near_duplicate_pairs as find_nea
 from bayesmill.operators.text import term_counts as count_terms
 from bayesmill.plans import ingest as ingest_plan
 from bayesmill.plans import runs, selection, stores
+from bayesmill.plans.calibration import calibrated
+from bayesmill.plans.disguises import disguised_terms
+from bayesmill.plans.folds import balanced_folds
 from bayesmill.plans.forward import forward_evaluation
+from bayesmill.plans.intervals import metric_intervals as intervals_of
+from bayesmill.plans.selftraining import self_training
 from bayesmill.session import work_folder
 from bayesmill.sources.results import read_results
+from bayesmill.streaming.alarms import AlarmStream, run_alarm_stream
 from bayesmill.streaming.corpus import run_corpus_stream
 from bayesmill.streaming.inbox import run_inbox_stream
 
@@ -310,6 +316,28 @@ def forward_in_time_evaluation(spark, data_dir, cfg=ExperimentConfig()) -> DataF
     return forward_evaluation(*inputs(spark, data_dir), cfg)
 
 
+def metric_intervals(spark, data_dir, cfg=ExperimentConfig()) -> DataFrame:
+    """Validation metrics per hash size with 95% intervals, which allow for mail from one sender being alike."""
+    sender = mail.scan_corpus(read_table(spark, data_dir, "mail_files").drop("body").withColumn("body", F.lit("")), cfg.root, cfg.marker, extra=("sender",))
+    unit = F.coalesce(F.concat(F.lit("sender "), "sender"), F.concat(F.lit("document "), "doc_id"))
+    scored = experiment(spark, data_dir, cfg).scored(holdout_refits=())
+    return intervals_of(scored.join(sender.select("doc_id", unit.alias("unit")), "doc_id"))
+
+
+def semi_supervised_filter(spark, data_dir, size: int = 1000, rounds: int = 10, cfg=ExperimentConfig()) -> DataFrame:
+    """Per round of learning from the unlabelled inbox, how the filter does on the test fold."""
+    messages = stores.first_deliveries(read_table(spark, data_dir, "inbox_events")).select("message_id", "body")
+    stop = stop_words_for(read_table(spark, data_dir, "stop_lists"), cfg.stop_list)
+    return self_training(experiment(spark, data_dir, cfg.with_(sizes=(size,))), messages, stop, rounds)
+
+
+def build_balanced_folds(spark, data_dir, folds: int = 10, cfg=ExperimentConfig(), folder: str | None = None) -> DataFrame:
+    """Split the corpus anew into folds of like size and spam share, and write its documents by fold."""
+    folder = folder or work_folder(spark, "folds")
+    balanced_folds(documents(spark, data_dir, cfg).drop("fold"), folds).write.partitionBy("new_fold").parquet(folder)
+    return spark.read.schema("doc_id string, label int, new_fold string").parquet(folder)
+
+
 def best_hash_size(spark, data_dir, cfg=ExperimentConfig()) -> DataFrame:
     ex = experiment(spark, data_dir, cfg.with_(refit=False))
     best = (ex.pooled().orderBy(F.col("f1").desc(), F.col("num_features").asc()).limit(1)
@@ -475,6 +503,22 @@ def explain_flagged_messages(spark, data_dir, size: int = 1000, cfg=ExperimentCo
             .select("message_id", (F.col("pos") + 1).alias("rank"), "r.idx", "r.value", (-F.col("r.against")).alias("contribution"), "r.terms"))
 
 
+def disguised_spam_terms(spark, data_dir, share: float = 0.01, factor: float = 2.0, size: int = 1000, cfg=ExperimentConfig()) -> DataFrame:
+    """Words of incoming mail that the corpus lacks and that differ from a spam word by one character."""
+    model = stored_model(spark, data_dir, size, cfg)
+    messages = scored_inbox(spark, data_dir, model, size, cfg, {"terms": F.flatten(F.collect_list("terms"))})
+    return disguised_terms(counts_of(spark, data_dir, cfg), messages, share, factor)
+
+
+def calibrated_inbox(spark, data_dir, size: int = 1000, cfg=ExperimentConfig()) -> DataFrame:
+    """Each incoming message with a spam probability calibrated on validation mail."""
+    cfg = cfg.with_(sizes=(size,))
+    messages = scored_inbox(spark, data_dir, stored_model(spark, data_dir, size, cfg), size, cfg)
+    found = calibrated(messages, experiment(spark, data_dir, cfg).scored(holdout_refits=()))
+    columns = "message_id string, event_id bigint, mailbox string, received_at timestamp, margin double, probability double"
+    return spark.createDataFrame([], columns) if found is None else found.select(*[c.split()[0] for c in columns.split(", ")])
+
+
 def release_spam_filter(spark, data_dir, cfg=ExperimentConfig(), folder: str | None = None) -> DataFrame:
     """Choose hash size and threshold on validation mail, train on all labelled mail, and sort the inbox.
 
@@ -627,3 +671,10 @@ def stream_classify_inbox(spark, data_dir) -> DataFrame:
 def stream_inbox_hourly(spark, data_dir) -> DataFrame:
     return inbox_stream(spark, data_dir).hourly_table()
 
+
+
+def mailbox_spam_alarms(spark, data_dir, slack: float = 0.1, limit: float = 3.0, size: int = 1000, cfg=ExperimentConfig()) -> DataFrame:
+    """Messages at which the spam share of their mailbox had risen above its usual level, from the inbox as a stream."""
+    stop = stop_words_for(read_table(spark, data_dir, "stop_lists"), cfg.stop_list)
+    stream = AlarmStream(spark, work_folder(spark, "alarms"), stored_model(spark, data_dir, size, cfg), stop, size, cfg.signed, slack, limit)
+    return run_alarm_stream(stream, data_dir, "inbox_events.parquet").alarms()

@@ -75,6 +75,7 @@ JOBS = {
     "spam_threshold_choice": jobs.spam_threshold_choice,
     "release_spam_filter": jobs.release_spam_filter,
     "explain_flagged_messages": jobs.explain_flagged_messages,
+    "disguised_spam_terms": jobs.disguised_spam_terms,
     "forward_in_time_evaluation": jobs.forward_in_time_evaluation,
 }
 
