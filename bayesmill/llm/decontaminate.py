@@ -4,89 +4,110 @@ A window of consecutive item words occurs in a document only if all of its word
 shingles do.  The shingles are ordered by how often the whole corpus has them, and
 since none may be missing, the rarest one is a sufficient prefix: a document is a
 candidate where it has that shingle.  The window's place around the shingle must fit
-into the document, and then its words are compared one by one.
+into the document, and then the windows themselves are compared.  Shingles are compared
+by 64-bit hashes and windows by 128 bits, so a large benchmark fits into few blocks.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from math import ceil
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bayesmill.llm.passages import FACTORS, run_hashes, word_hashes
 from bayesmill.llm.storage import numbered, stored
 
 SHINGLE = 3
-BLOCK_BYTES = 1 << 19  # item text that one pass over the documents looks for; bounds what each task holds
+BLOCK_BYTES = 16 << 20  # item text that one pass over the documents looks for: some 100 MB in each task
 
 # ASCII letters and digits belong to words, the letters in lower case; every other ASCII
 # character separates words, and bytes of other characters stay.
 WORD_BYTES = bytes(ord(chr(b).lower()) if b < 128 and chr(b).isalnum() else 32 if b < 128 else b for b in range(256))
 
-Words = tuple[bytes, ...]
-
 
 def words_of(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(WORD_BYTES).split()
 
 
-def windows_of(words: list[bytes], size: int) -> set[Words]:
-    """All runs of ``size`` words; a shorter text is one window, and one without words has none."""
-    return {tuple(words[i:i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
+def shingles_of(hashes: np.ndarray, width: int) -> np.ndarray:
+    """Hashes of all runs of ``width`` words; runs of different widths don't meet."""
+    return run_hashes(hashes, width, FACTORS[0]) + np.uint64(width) if len(hashes) >= width else hashes[:0]
 
 
-def shingles_of(words: list[bytes] | Words, width: int) -> Iterator[Words]:
-    return zip(*(words[k:] for k in range(width)))
+def places_in(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``values`` are in a sorted table, and their first places there."""
+    at = np.minimum(np.searchsorted(table, values), len(table) - 1)
+    found = np.flatnonzero(table[at] == values) if len(table) else np.zeros(0, int)
+    return found, at[found]
 
 
-def _corpus_counts(docs: DataFrame, shingles: set[Words]) -> Counter:
-    """How often all documents together have each of the given shingles."""
-    names = sorted(shingles)
-    number, widths = {s: i for i, s in enumerate(names)}, sorted({len(s) for s in names})
+def _corpus_counts(texts: DataFrame, shingles: np.ndarray, widths: list[int]) -> np.ndarray:
+    """How often all documents together have each of the given shingles, which are sorted."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: Counter = Counter()
+        seen = np.zeros(len(shingles), np.int64)
         for batch in batches:
             for text in batch["text"]:
-                words = words_of(text)
+                hashes = word_hashes(words_of(text))
                 for width in widths:
-                    seen.update(filter(number.__contains__, shingles_of(words, width)))
-        yield pd.DataFrame({"shingle": [number[s] for s in seen], "n": list(seen.values())}, dtype="int64")
+                    np.add.at(seen, places_in(shingles, shingles_of(hashes, width))[1], 1)
+        yield pd.DataFrame({"shingle": np.flatnonzero(seen), "n": seen[seen > 0]})
 
-    counts = (docs.select(F.col("text").cast("binary").alias("text")).mapInPandas(count, "shingle long, n long")
-              .groupBy("shingle").agg(F.sum("n").alias("n")))
-    return Counter({names[r.shingle]: r.n for r in counts.collect()})
+    counts = (texts.select(F.col("text").cast("binary").alias("text")).mapInPandas(count, "shingle long, n long")
+              .groupBy("shingle").agg(F.sum("n").alias("n")).toArrow())
+    total = np.zeros(len(shingles), np.int64)
+    total[counts["shingle"].to_numpy()] = counts["n"].to_numpy()
+    return total
 
 
 def _searcher(texts: DataFrame, items: list, size: int) -> Callable:
     """A function that finds items in a text: its number of words, the places of hit words, and the items."""
-    windows: dict[Words, set] = defaultdict(set)
-    for item_id, text in items:
-        for window in windows_of(words_of(text), size):
-            windows[window].add(item_id)
-    cut = {w: list(shingles_of(w, min(SHINGLE, len(w)))) for w in windows}
-    counts = _corpus_counts(texts, {s for parts in cut.values() for s in parts})
-    prefixes: dict[Words, set[tuple[int, int]]] = defaultdict(set)
-    for window, parts in cut.items():
-        rarest = min(parts, key=lambda s: (counts[s], s))
-        prefixes[rarest].add((parts.index(rarest), len(window)))
-    known, places, widths = dict(windows), dict(prefixes), sorted({len(p) for p in prefixes})
+    ids = [item_id for item_id, _ in items]
+    by_length: dict[int, list] = defaultdict(list)  # windows: their items, both hashes, and their shingles
+    for number, (_, text) in enumerate(items):
+        if words := words_of(text):
+            hashes, length = word_hashes(words), min(size, len(words))
+            parts = shingles_of(hashes, min(SHINGLE, length))
+            windows = run_hashes(hashes, length, FACTORS[0])
+            by_length[length].append((np.full(len(windows), number), windows, run_hashes(hashes, length, FACTORS[1]),
+                                      np.lib.stride_tricks.sliding_window_view(parts, len(parts) - len(windows) + 1)))
+    groups = [(length, *map(np.concatenate, zip(*rows))) for length, rows in by_length.items()]
+    widths = sorted({min(SHINGLE, length) for length in by_length})
+    shingles = np.unique(np.concatenate([np.zeros(0, np.uint64), *[parts.ravel() for *_, parts in groups]]))
+    counts, entries = _corpus_counts(texts, shingles, widths), []
+    for length, owners, first, second, parts in groups:
+        rarest = counts[np.searchsorted(shingles, parts)].argmin(axis=1)
+        prefix = np.take_along_axis(parts, rarest[:, None], 1)[:, 0]
+        entries.append((prefix, rarest, np.full(len(prefix), length), owners, first, second))
+    columns = [np.concatenate(c) for c in zip(*entries)] or [np.zeros(0, np.uint64)] * 6
+    order = np.argsort(columns[0], kind="stable")
+    prefixes, before, lengths, owners, first, second = (c[order] for c in columns)
 
     def search(text: bytes | None) -> tuple[int, list[int], list]:
         words = words_of(text)
-        hits, found = set(), set()
+        hashes, edges, found = word_hashes(words), np.zeros(len(words) + 1, np.int64), set()
         for width in widths:
-            for at, shingle in enumerate(shingles_of(words, width)):
-                if shingle in places:
-                    for before, length in places[shingle]:
-                        start, end = at - before, at - before + length
-                        if start >= 0 and end <= len(words) and (window := tuple(words[start:end])) in known:
-                            hits.update(range(start, end))
-                            found |= known[window]
-        return len(words), sorted(hits), [i for i in found if i is not None]
+            here = shingles_of(hashes, width)
+            at, low = places_in(prefixes, here)
+            if not len(at):
+                continue
+            many = np.searchsorted(prefixes, here[at], "right") - low
+            entry = np.repeat(low - np.cumsum(many) + many, many) + np.arange(many.sum())
+            start = np.repeat(at, many) - before[entry]
+            fits = (start >= 0) & (start + lengths[entry] <= len(words))
+            entry, start = entry[fits], start[fits]
+            for length in np.unique(lengths[entry]).tolist():
+                e, s = entry[lengths[entry] == length], start[lengths[entry] == length]
+                same = (run_hashes(hashes, length, FACTORS[0])[s] == first[e]) & (run_hashes(hashes, length, FACTORS[1])[s] == second[e])
+                np.add.at(edges, s[same], 1)
+                np.add.at(edges, s[same] + length, -1)
+                found.update(owners[e[same]].tolist())
+        return len(words), np.flatnonzero(np.cumsum(edges[:-1])).tolist(), sorted({ids[i] for i in found if ids[i] is not None})
 
     return search
 
