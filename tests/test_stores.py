@@ -77,6 +77,19 @@ def test_upsert_in_any_batches_equals_scan(spark, data_root):
     assert rows_of_spark(ingest.read_documents(spark, f)) == want
 
 
+def test_small_upserts_leave_a_large_table_alone(spark):
+    from bayesmill.plans.parts import read_parts
+    f, sizes = folder(), []
+    for n in range(1, 12):  # the fourth batch is large
+        files = [(f"part1/msg{n}-{i}.txt", "text", T0) for i in range(200 if n == 4 else 2)] + [("part1/same.txt", f"version {n}", T0 + dt.timedelta(days=n % 7))]
+        ingest.upsert(spark, mail_files(spark, files), f, "mailcorpus/bare")
+        parts = {r.part: r["count"] for r in read_parts(spark, f, ingest.DOC_SCHEMA).groupBy("part").count().collect()}
+        sizes.append(parts[n])
+    assert len(parts) == 3 and [n for n, size in enumerate(sizes, 1) if size > 200] == [4, 8]
+    docs = ingest.read_documents(spark, f)
+    assert docs.count() == 221 and docs.where("name = 'same.txt'").first().text == "version 6"
+
+
 def test_resumed_cross_validation_equals_plain(spark, data_root):
     d = f"{data_root}/sf0.01"
     mf, sl = jobs.inputs(spark, d)
