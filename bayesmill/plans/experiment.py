@@ -52,9 +52,9 @@ def require_fold(cfg: ExperimentConfig, folds: list[str]) -> None:
         raise ExperimentError("no_test_fold", f"{cfg.test_fold} is not a fold of {cfg.root}")
 
 
-def packed(cells: DataFrame) -> DataFrame:
+def packed(cells: DataFrame, keys=KEYS) -> DataFrame:
     """Hashed cells with all buckets of a document and size in one row; documents aren't moved for it."""
-    return cells.groupBy(*KEYS, "num_features").agg(F.collect_list(F.struct("idx", "value")).alias("buckets"))
+    return cells.groupBy(*keys, "num_features").agg(F.collect_list(F.struct("idx", "value")).alias("buckets"))
 
 
 class HashExperiment:
@@ -224,8 +224,8 @@ class HashExperiment:
 
         One plan: per-fold class sums over all folds are computed once; the
         model for test fold T and lap L is the total minus folds T and L
-        (and the refit model the total minus T).  Each cell is scored once per
-        test fold against its broadcast model, so the corpus is read once.
+        (and the refit model the total minus T).  Each cell meets the weights of
+        all test folds at once, so it is neither copied nor read again for them.
         """
         refit = self.cfg.refit if refit is None else refit
         folds = self.folds
@@ -241,16 +241,19 @@ class HashExperiment:
         models = bayes.train_models(mass, docs, spec_df, self.cfg.sizes, self.cfg.smoothing)
         tests = list(last)
         hold = {t: (f"{t}/" if refit else f"{t}/{last[t]}") for t in tests}
-        hold_map = F.create_map(*[x for t in tests for x in (F.lit(t), F.lit(hold[t]))])
-        fold = F.col("fold")
-        per_test = F.transform(F.array(*[F.lit(t) for t in tests]), lambda t: F.struct(
-            t.alias("test_fold"),
-            F.when(fold == t, F.element_at(hold_map, t)).otherwise(F.concat(t, F.lit("/"), fold)).alias("model")))
-        assigned = (self.cells.select("*", F.explode(per_test).alias("_a"))
-                    .select("doc_id", "fold", "label", "num_features", "idx", "value",
-                            F.col("_a.test_fold").alias("test_fold"), F.col("_a.model").alias("model")))
-        scores = bayes.score_cells(assigned, models, self.broadcast_ok(len(specs)),
-                                   keys=("doc_id", "fold", "label", "test_fold"))
+        # Which fold a model scores under which test fold.  A bucket carries the weights of all test folds side by side.
+        uses = [(f"{t}/{lap}", t, lap) for t in tests for lap in folds if lap != t] + [(hold[t], t, t) for t in tests]
+        models = models.join(F.broadcast(self.spark.createDataFrame(uses, "model string, test_fold string, fold string")), "model").checkpoint()
+        weights = models.groupBy("fold", "num_features", "idx").agg(F.array_sort(F.collect_list(F.struct("test_fold", "t0", "t1"))).alias("w"))
+        weights = F.broadcast(weights) if self.broadcast_ok(len(uses)) else weights
+        at = [F.get("w", F.lit(i)) for i in range(max(1, len(tests)))]  # a single fold is no test fold, and has no rows here
+        sums = [F.struct(F.max(w.test_fold).alias("test_fold"), *[F.sum(F.col("value") * w[f"t{c}"]).alias(f"sum_{c}") for c in (0, 1)]) for w in at]
+        priors = models.where("idx = 0").select("test_fold", "fold", "num_features", "p0", "p1")  # a row for each model and size
+        summed = (self.cells.join(weights, ["fold", "num_features", "idx"]).groupBy("doc_id", "fold", "label", "num_features")
+                  .agg(F.array(*sums).alias("s")).select("fold", "label", "num_features", F.inline("s")).where("test_fold is not null"))
+        scores = (summed.join(F.broadcast(priors), ["test_fold", "fold", "num_features"])
+                  .withColumns({f"score_{c}": F.col(f"p{c}") + F.col(f"sum_{c}") for c in (0, 1)})
+                  .withColumn("prediction", bayes.prediction_of("score_0", "score_1")))
         phase = F.when(F.col("fold") == F.col("test_fold"), "holdout").otherwise("lap")
         counts = confusion(scores.withColumn("phase", phase), ["test_fold", "phase", "num_features"])
         sums = [F.sum(c).cast("long").alias(c) for c in ("tp", "fp", "fn", "tn")]

@@ -140,3 +140,5 @@ def test_rotation_equals_one_experiment_per_test_fold(spark):
             for r in rows.collect():
                 want.add((fold, phase) + tuple(r)[:5] + tuple(r)[6:])
     assert got == want
+    alone = HashExperiment(spark, mail_files(spark, [m for m in MINI if m[0].startswith("part1")]), stop_lists(spark, ["the"]), ex.cfg)
+    assert alone.rotation().count() == 0
