@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bayesmill.llm.spelling import count_words
+from bayesmill.llm.storage import stored
 
 CANDIDATE = re.compile(r"""
     (?s:-----BEGIN[ ][A-Z ]{0,40}PRIVATE[ ]KEY-----.*?-----END[ ][A-Z ]{0,40}PRIVATE[ ]KEY-----)
@@ -45,7 +46,7 @@ PATH_WORDS = ("test", "example", "fixture", "sample", "mock", "doc")
 PLACEHOLDERS = ("change", "example", "sample", "dummy", "your", "here", "insert", "replace", "test", "secret", "password",
               "token", "placeholder", "value", "default", "config", "module", "version", "release", "index", "content")
 SHORTEST, LONGEST = 4, 16  # letters of a dictionary word
-DICTIONARY_WORDS = 20_000  # the most frequent ones of a corpus
+DICTIONARY_WORDS = 20_000  # a dictionary word is at least one in so many, which also bounds their number
 NEIGHBOURS = 40  # characters on each side that neighbouring words are taken from
 WORD = re.compile(r"[a-z0-9]+")
 
@@ -55,9 +56,10 @@ def kind(character: str) -> int:
 
 
 def dictionary(docs: DataFrame, size: int = DICTIONARY_WORDS) -> frozenset[str]:
-    """The ``size`` most frequent words of all texts, of 4 to 16 Latin letters, and the words of placeholders."""
-    words = count_words(docs, SHORTEST).where(F.length("word") <= LONGEST)
-    return frozenset(r.word for r in words.orderBy(F.desc("n"), "word").limit(size).collect()).union(PLACEHOLDERS)
+    """Words of 4 to 16 Latin letters of which at least one in ``size`` is it, in all texts, and the words of placeholders."""
+    words = stored(count_words(docs, SHORTEST).where(F.length("word") <= LONGEST), "words")
+    total = words.agg(F.sum("n")).first()[0] or 0
+    return frozenset(r.word for r in words.where(F.col("n") * size >= total).collect()).union(PLACEHOLDERS)
 
 
 def coverage(candidate: str, words: frozenset[str]) -> float:
