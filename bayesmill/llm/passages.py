@@ -5,7 +5,7 @@ shorter word runs in it, so equal windows have equal anchors, and neighbouring w
 mostly share one.  A first pass counts the anchors in sketches, a sparse one for each
 task, which are merged by adding them up.  Cells are shared, so a merged count is never
 too low: a window whose anchor isn't counted twice occurs once.  A second pass groups the
-remaining windows exactly, by a hash of 128 bits, and finds the first place of each.
+remaining windows exactly, by a hash of 96 bits, and finds the first place of each.
 """
 
 from __future__ import annotations
@@ -149,7 +149,8 @@ def build_sketch(rows: DataFrame, window: int) -> Sketch:
 def gathered(held: list) -> pd.DataFrame:
     """A row for each window of several documents: its two hashes and the document's place in the corpus."""
     sizes = [len(first) for first, _, _ in held]
-    a, b = (np.concatenate([h[i] for h in held]).view(np.int64) for i in (0, 1))
+    a = np.concatenate([h[0] for h in held]).view(np.int64)
+    b = (np.concatenate([h[1] for h in held]) >> np.uint64(32)).astype(np.uint32).view(np.int32)
     return pd.DataFrame({"a": a, "b": b} | {name: np.repeat([place[i] for _, _, place in held], sizes)
                                             for i, name in enumerate(("unnamed", "doc_id", "key"))})
 
@@ -191,7 +192,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
 
     named = rows.select("key", F.coalesce("row.doc_id", F.lit(0)).cast("long").alias("doc_id"), F.isnull("row.doc_id").alias("unnamed"),
                         F.col("row.text").cast("binary").alias("text"))
-    places = named.mapInPandas(suspects, "a long, b long, unnamed boolean, doc_id long, key long")
+    places = named.mapInPandas(suspects, "a long, b int, unnamed boolean, doc_id long, key long")
     first = places.groupBy("a", "b").agg(F.min(F.struct("unnamed", "doc_id", "key")).alias("first"))
     own = stored(first.groupBy(F.col("first.key").alias("owner")).agg(F.collect_list("a").alias("own")), "first-places")
 
