@@ -6,6 +6,8 @@ mostly share one.  A first pass counts the anchors in sketches, a sparse one for
 task, which are merged by adding them up.  Cells are shared, so a merged count is never
 too low: a window whose anchor isn't counted twice occurs once.  A second pass groups the
 remaining windows exactly, by a hash of 96 bits, and finds the first place of each.
+Windows travel packed in binary values, a bucket of the hash space in each, and both sides
+of the shuffle keep only the first place that they have seen.
 """
 
 from __future__ import annotations
@@ -26,7 +28,10 @@ BLOCK_BITS = 20        # cells of a sketch are merged in blocks of this many bit
 SKETCH_BITS = 29       # bits of a row's cell numbers at most: two rows of 64 MiB
 BYTES_PER_CELL = 8     # of text; about four cells for each anchor
 HELD_ANCHORS = 1 << 20  # anchors that a task gathers before it writes them down
-HELD_PLACES = 1 << 18   # windows that it gathers
+HELD_WINDOWS = 1 << 19  # windows that it gathers
+BUCKET_BYTES = 16 << 20  # of text, whose windows are grouped together
+LAST = (1 << 63) - 1    # stands for a missing doc_id
+WINDOW = np.dtype([("a", "<u8"), ("b", "<u4"), ("doc_id", "<i8"), ("key", "<i8")])  # both hashes and the document
 
 
 def word_hashes(words: list[bytes]) -> np.ndarray:
@@ -136,9 +141,8 @@ class Sketch:
         return np.flatnonzero(found)
 
 
-def build_sketch(rows: DataFrame, window: int) -> Sketch:
-    """Count the anchors of all texts (column row.text).  The sketch grows with the corpus up to a fixed size."""
-    size = rows.agg(F.sum(F.octet_length("row.text"))).first()[0] or 0
+def build_sketch(rows: DataFrame, window: int, size: int) -> Sketch:
+    """Count the anchors of all texts (column row.text), ``size`` bytes.  The sketch grows with the corpus up to a fixed size."""
     bits = min(SKETCH_BITS, max(BLOCK_BITS, round(log2(size / BYTES_PER_CELL + 1))))
     parts = rows.select(F.col("row.text").cast("binary").alias("text")).mapInPandas(sketcher(window, bits), "row int, block int, cells binary")
     merged = (parts.repartition("row", "block").sortWithinPartitions("row", "block")
@@ -146,13 +150,51 @@ def build_sketch(rows: DataFrame, window: int) -> Sketch:
     return Sketch(window, bits, merged.collect())
 
 
-def gathered(held: list) -> pd.DataFrame:
-    """A row for each window of several documents: its two hashes and the document's place in the corpus."""
-    sizes = [len(first) for first, _, _ in held]
-    a = np.concatenate([h[0] for h in held]).view(np.int64)
-    b = (np.concatenate([h[1] for h in held]) >> np.uint64(32)).astype(np.uint32).view(np.int32)
-    return pd.DataFrame({"a": a, "b": b} | {name: np.repeat([place[i] for _, _, place in held], sizes)
-                                            for i, name in enumerate(("unnamed", "doc_id", "key"))})
+def first_places(windows: np.ndarray) -> np.ndarray:
+    """The first place of each window: that of the smallest doc_id, then of the smallest key."""
+    windows = windows[np.lexsort([windows[name] for name in ("key", "doc_id", "b", "a")])]
+    a, b = windows["a"], windows["b"]
+    new = np.ones(len(windows), bool)
+    new[1:] = (a[1:] != a[:-1]) | (b[1:] != b[:-1])
+    return windows[new]
+
+
+def parts_by(keys: np.ndarray, values: np.ndarray) -> Iterator[tuple[int, bytes]]:
+    """Each distinct key with the bytes of its values."""
+    order = np.argsort(keys, kind="stable")
+    keys, values = keys[order], values[order]
+    edges = np.flatnonzero(np.diff(keys)) + 1
+    for start, end in zip([0, *edges], [*edges, len(keys)]):
+        yield int(keys[start]), values[start:end].tobytes()
+
+
+def packed(held: list[np.ndarray], bits: int) -> pd.DataFrame:
+    """A row for each bucket of the windows of several documents.  A document's windows lie together, which compresses well."""
+    windows = first_places(np.concatenate(held))
+    windows = windows[np.argsort(windows["key"], kind="stable")]
+    return pd.DataFrame(parts_by((windows["a"] >> np.uint64(64 - bits)).astype(np.int64), windows), columns=["bucket", "windows"])
+
+
+def merge_places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """From sorted buckets, the windows that occur first in each document.  No more is held than a bucket's distinct windows and some new ones."""
+    bucket, held, fresh = None, [np.zeros(0, WINDOW)], 0
+
+    def owned() -> pd.DataFrame:
+        first = first_places(np.concatenate(held))
+        return pd.DataFrame(parts_by(first["key"], first["a"]), columns=["owner", "own"])
+
+    for batch in batches:
+        for number, part in zip(batch["bucket"], batch["windows"]):
+            if number != bucket:
+                if bucket is not None:
+                    yield owned()
+                bucket, held, fresh = number, [np.zeros(0, WINDOW)], 0
+            held.append(np.frombuffer(part, WINDOW))
+            fresh += len(held[-1])
+            if fresh > max(HELD_WINDOWS, len(held[0])):
+                held, fresh = [first_places(np.concatenate(held))], 0
+    if bucket is not None:
+        yield owned()
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
@@ -170,31 +212,35 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     that occur once.  These are grouped with the others, so results stay the same.
     """
     rows = numbered(docs)
-    sketch = build_sketch(rows, window)
+    text_bytes = rows.agg(F.sum(F.octet_length("row.text"))).first()[0] or 0
+    sketch = build_sketch(rows, window, text_bytes)
+    bits = max(1, round(log2(text_bytes / BUCKET_BYTES + 1)))
 
     def suspects(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, size = [], 0
         for batch in batches:
-            for *place, text in zip(batch["unnamed"], batch["doc_id"], batch["key"], batch["text"]):
+            for doc_id, key, text in zip(batch["doc_id"], batch["key"], batch["text"]):
                 words = (text or b"").split()
                 if len(words) < window:
                     continue
                 hashes = word_hashes(words)
                 at = sketch.suspects(hashes)
                 first, index = np.unique(run_hashes(hashes, window, FACTORS[0])[at], return_index=True)
-                held.append((first, run_hashes(hashes, window, FACTORS[1])[at[index]], place))
-                size += len(first)
-                if size >= HELD_PLACES:
-                    yield gathered(held)
+                found = np.empty(len(first), WINDOW)
+                found["a"], found["b"] = first, run_hashes(hashes, window, FACTORS[1])[at[index]] >> np.uint64(32)
+                found["doc_id"], found["key"] = doc_id, key
+                held.append(found)
+                size += len(found)
+                if size >= HELD_WINDOWS:
+                    yield packed(held, bits)
                     held, size = [], 0
-        if held:
-            yield gathered(held)
+        if size:
+            yield packed(held, bits)
 
-    named = rows.select("key", F.coalesce("row.doc_id", F.lit(0)).cast("long").alias("doc_id"), F.isnull("row.doc_id").alias("unnamed"),
-                        F.col("row.text").cast("binary").alias("text"))
-    places = named.mapInPandas(suspects, "a long, b int, unnamed boolean, doc_id long, key long")
-    first = places.groupBy("a", "b").agg(F.min(F.struct("unnamed", "doc_id", "key")).alias("first"))
-    own = stored(first.groupBy(F.col("first.key").alias("owner")).agg(F.collect_list("a").alias("own")), "first-places")
+    named = rows.select("key", F.coalesce("row.doc_id", F.lit(LAST)).cast("long").alias("doc_id"), F.col("row.text").cast("binary").alias("text"))
+    places = (named.mapInPandas(suspects, "bucket long, windows binary").repartition("bucket").sortWithinPartitions("bucket")
+              .mapInPandas(merge_places, "owner long, own binary"))
+    own = stored(places.groupBy("owner").agg(F.collect_list("own").alias("own")), "first-places")
 
     @F.pandas_udf("kept string, n_words long, n_removed long")
     def cut(texts: pd.Series, own: pd.Series) -> pd.DataFrame:
@@ -204,7 +250,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
             if len(words) >= window:
                 hashes = word_hashes(words)
                 at, values = sketch.suspects(hashes), run_hashes(hashes, window, FACTORS[0])
-                repeated = ~np.isin(values[at], np.asarray([] if mine is None else mine, np.int64).view(np.uint64))
+                repeated = ~np.isin(values[at], np.frombuffer(b"".join([] if mine is None else mine), "<u8"))
                 later = np.ones(len(values), bool)
                 later[np.unique(values, return_index=True)[1]] = False
                 edges = np.zeros(len(words) + 1, np.int64)

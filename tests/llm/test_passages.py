@@ -8,6 +8,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,12 +57,30 @@ def test_repeated_passages_equal_a_plain_search(spark, window):
 
 def test_a_full_sketch_loses_nothing(spark, monkeypatch):
     full = passages.Sketch(5, passages.BLOCK_BITS, [(row, 0, b"\xff" * (1 << passages.BLOCK_BITS - 3)) for row in (0, 1)])
-    monkeypatch.setattr(passages, "build_sketch", lambda rows, window: full)
+    monkeypatch.setattr(passages, "build_sketch", lambda rows, window, size: full)
     texts = made_texts(1, 5)
     rows = remove_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 5).collect()
     assert [(r.kept, r.n_words, r.n_removed) for r in sorted(rows, key=lambda r: r.row.doc_id)] == plain_removal(texts, 5)
 
 
+def test_first_places_do_not_depend_on_how_windows_arrive(monkeypatch):
+    monkeypatch.setattr(passages, "HELD_WINDOWS", 40)
+    rng = np.random.default_rng(3)
+    windows = np.zeros(3000, passages.WINDOW)
+    windows["a"] = rng.integers(0, 200, 3000).astype(np.uint64) << np.uint64(56)
+    windows["b"], windows["key"] = rng.integers(0, 2, 3000), rng.integers(0, 90, 3000)
+    windows["doc_id"] = windows["key"] // 4  # some documents share an id
+    expected = {}
+    for a, b, *place in windows.tolist():
+        expected[a, b] = min(expected.get((a, b), place), place)
+    parts = pd.concat([passages.packed([part], 3) for part in np.split(windows, 30)]).sort_values("bucket")
+    found = Counter()
+    for owned in passages.merge_places(parts[i:i + 9] for i in range(0, len(parts), 9)):
+        for key, own in zip(owned["owner"], owned["own"]):
+            found.update((key, a) for a in np.frombuffer(own, "<u8").tolist())
+    assert found == Counter((key, a) for (a, _), (_, key) in expected.items())
+
+
 def test_one_of_repeated_rows_keeps_its_words(spark):
     text = " ".join(f"w{i}" for i in range(30))
     rows = [(1, text), (1, text), (2, text), (None, text), (None, text + " more"), (3, "short"), (3, "short")]
