@@ -5,7 +5,8 @@ lines, others on few, so a pair's count of lines on which one lies in a window a
 the other tells them apart.  A window in the middle of a line holds a fixed share of
 all vectors, however many there are.  Each line's projections are therefore only read
 from their two ends, where vectors are sparse: a vector is dealt to the pairs of line
-ends at which it lies furthest out, and windows are laid inside such a list.
+ends at which it lies furthest out.  Inside such a list the projections on each line are
+sorted, and every vector's window is a range of places in that order.
 """
 
 from __future__ import annotations
@@ -54,6 +55,19 @@ def unit(vectors: pd.Series) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def collisions(queries: np.ndarray, others: np.ndarray, window: float) -> np.ndarray:
+    """On how many lines each of ``others`` lies in the window around each query.  Both have a row for each line."""
+    count = np.zeros((queries.shape[1], others.shape[1]), np.uint8)
+    for centres, line in zip(queries, others):
+        order = np.argsort(line)
+        place = np.empty(len(line), np.uint16)
+        place[order] = np.arange(len(line))
+        start, end = (np.searchsorted(line[order], centres + edge, side) for edge, side in ((-window, "left"), (window, "right")))
+        # Places before the start wrap around to large numbers, so one comparison tests both edges.
+        count += place - start.astype(np.uint16)[:, None] < (end - start).astype(np.uint16)[:, None]
+    return count
+
+
 def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Add the ends where each vector lies furthest out, as a bit mask, and its lists."""
     for batch in batches:
@@ -79,11 +93,8 @@ def linker(similarity: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
         low, high, cell = int(rows["low"].iloc[0]), int(rows["high"].iloc[0]), int(rows["list"].iloc[0])
         part = rows["part"].to_numpy()
         left, right = np.flatnonzero(part == low), np.flatnonzero(part == high)
-        projected = vectors @ lines(dimension)[:, :COUNTED]
-        count = np.zeros((len(left), len(right)), np.uint8)
-        for k in range(COUNTED):
-            count += np.abs(projected[left, k][:, None] - projected[right, k][None, :]) <= window
-        near = count >= need
+        projected = lines(dimension)[:, :COUNTED].T @ vectors.T
+        near = collisions(projected[:, left], projected[:, right], window) >= need
         if low == high:
             near = np.triu(near, 1)
         # A pair that shares several lists counts in the first: no other common end may lie before this list's second.
