@@ -159,29 +159,25 @@ def first_places(windows: np.ndarray) -> np.ndarray:
     return windows[new]
 
 
-def parts_by(keys: np.ndarray, values: np.ndarray) -> Iterator[tuple[int, bytes]]:
-    """Each distinct key with the bytes of its values."""
-    order = np.argsort(keys, kind="stable")
-    keys, values = keys[order], values[order]
-    edges = np.flatnonzero(np.diff(keys)) + 1
-    for start, end in zip([0, *edges], [*edges, len(keys)]):
-        yield int(keys[start]), values[start:end].tobytes()
-
-
 def packed(held: list[np.ndarray], bits: int) -> pd.DataFrame:
     """A row for each bucket of the windows of several documents.  A document's windows lie together, which compresses well."""
     windows = first_places(np.concatenate(held))
-    windows = windows[np.argsort(windows["key"], kind="stable")]
-    return pd.DataFrame(parts_by((windows["a"] >> np.uint64(64 - bits)).astype(np.int64), windows), columns=["bucket", "windows"])
+    bucket = (windows["a"] >> np.uint64(64 - bits)).astype(np.int64)
+    order = np.lexsort([windows["key"], bucket])
+    numbers, starts = np.unique(bucket[order], return_index=True)
+    return pd.DataFrame({"bucket": numbers, "windows": [part.tobytes() for part in np.split(windows[order], starts[1:])]})
 
 
 def merge_places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """From sorted buckets, the windows that occur first in each document.  No more is held than a bucket's distinct windows and some new ones."""
+    """From sorted buckets, a row for each distinct window with the document that has it first.
+
+    No more is held than a bucket's distinct windows and some new ones.
+    """
     bucket, held, fresh = None, [np.zeros(0, WINDOW)], 0
 
     def owned() -> pd.DataFrame:
         first = first_places(np.concatenate(held))
-        return pd.DataFrame(parts_by(first["key"], first["a"]), columns=["owner", "own"])
+        return pd.DataFrame({"owner": first["key"], "own": first["a"].astype(np.int64)})
 
     for batch in batches:
         for number, part in zip(batch["bucket"], batch["windows"]):
@@ -239,7 +235,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
 
     named = rows.select("key", F.coalesce("row.doc_id", F.lit(LAST)).cast("long").alias("doc_id"), F.col("row.text").cast("binary").alias("text"))
     places = (named.mapInPandas(suspects, "bucket long, windows binary").repartition("bucket").sortWithinPartitions("bucket")
-              .mapInPandas(merge_places, "owner long, own binary"))
+              .mapInPandas(merge_places, "owner long, own long"))
     own = stored(places.groupBy("owner").agg(F.collect_list("own").alias("own")), "first-places")
 
     @F.pandas_udf("kept string, n_words long, n_removed long")
@@ -250,7 +246,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
             if len(words) >= window:
                 hashes = word_hashes(words)
                 at, values = sketch.suspects(hashes), run_hashes(hashes, window, FACTORS[0])
-                repeated = ~np.isin(values[at], np.frombuffer(b"".join([] if mine is None else mine), "<u8"))
+                repeated = ~np.isin(values[at], np.asarray([] if mine is None else mine, np.int64).view(np.uint64))
                 later = np.ones(len(values), bool)
                 later[np.unique(values, return_index=True)[1]] = False
                 edges = np.zeros(len(words) + 1, np.int64)

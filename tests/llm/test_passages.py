@@ -76,8 +76,7 @@ def test_first_places_do_not_depend_on_how_windows_arrive(monkeypatch):
     parts = pd.concat([passages.packed([part], 3) for part in np.split(windows, 30)]).sort_values("bucket")
     found = Counter()
     for owned in passages.merge_places(parts[i:i + 9] for i in range(0, len(parts), 9)):
-        for key, own in zip(owned["owner"], owned["own"]):
-            found.update((key, a) for a in np.frombuffer(own, "<u8").tolist())
+        found.update(zip(owned["owner"], owned["own"].to_numpy().view(np.uint64).tolist()))
     assert found == Counter((key, a) for (a, _), (_, key) in expected.items())
 
 
