@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from bayesmill.config import ExperimentConfig
 from bayesmill.operators import bayes
-from bayesmill.operators.features import hash_cells
+from bayesmill.operators.features import hash_vectors
 from bayesmill.operators.metrics import COUNT_COLUMNS, confusion, summary_ratios
-from bayesmill.operators.text import term_counts
+from bayesmill.operators.text import term_bags
 from bayesmill.plans.experiment import ExperimentError, HashExperiment
 from bayesmill.session import work_folder
 
@@ -49,9 +49,8 @@ def self_training(experiment: HashExperiment, messages: DataFrame, stop_words: D
     for r in bayes.fold_mass(experiment.training_cells()).groupBy("idx").agg(F.sum("m0"), F.sum("m1")).collect():
         mass[0][r[0]], mass[1][r[0]] = r[1], r[2]
     keep, folder = ("message_id",), work_folder(spark, "message-vectors")
-    counts = term_counts(messages.withColumnRenamed("body", "text"), stop_words, keep=keep)
-    (hash_cells(counts, [size], cfg.signed, keep=keep).groupBy("message_id").agg(F.collect_list(F.struct("idx", "value")).alias("buckets"))
-     .write.parquet(folder))
+    bags = term_bags(messages.withColumnRenamed("body", "text"), stop_words, keep=keep)
+    hash_vectors(bags, [size], cfg.signed, keep=keep).select("message_id", "buckets").write.parquet(folder)
     vectors = spark.read.parquet(folder)
     is_spam = 1 / (1 + F.exp(score(0) - score(1)))
     sums = F.concat("buckets", F.array(F.struct(F.lit(-1).cast("long").alias("idx"), F.lit(1).cast("long").alias("value"))))  # -1: the message itself

@@ -50,3 +50,9 @@ def test_profiles_read_the_text_once(spark, data_root):
     for job in (jobs.corpus_stats_job, jobs.fold_profile):
         text = plan_text(job(spark, f"{data_root}/sf0.01"))
         assert text.count("FileScan parquet") == 1, job.__name__
+
+
+def test_terms_are_counted_and_hashed_inside_their_document(spark, data_root):
+    """No aggregation over the occurrences or buckets of a corpus, which would be sorted on disk."""
+    text = plan_text(jobs.hash_feature_grid_job(spark, f"{data_root}/sf0.01"))
+    assert not re.search(r"Aggregate\(keys=\[[^]]*(idx|term)#", text)

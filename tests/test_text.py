@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from bayesmill.operators.text import corpus_stats, term_counts
 from bayesmill.sources.mail import scan_corpus, scan_stopwords
@@ -85,3 +86,11 @@ def test_folder_tree_reads_like_the_table(spark, tmp_path):
     got = {(r["doc_id"], r["fold"], r["label"], r["text"]) for r in docs.collect()}
     want = {(f"mailcorpus/bare/{p}", p.split("/")[0], int("spmsg" in p.split("/")[1]), b) for p, b in MINI}
     assert got == want
+
+
+def test_arrays_are_summed_up_by_key(spark):
+    from bayesmill.functions.arrays import summed
+    entries = [(7, -2), (0, 1), (7, 5), (9, -(1 << 30)), (0, -1), (2_000_000_000, 3)]
+    df = spark.createDataFrame([(entries,), ([],)], "a array<struct<k:bigint,w:bigint>>")
+    got = [[tuple(x) for x in r[0]] for r in df.select(summed(F.col("a"), lambda x: x.k, lambda x: x.w)).collect()]
+    assert got == [[(0, 0), (7, 3), (9, 1 << 30), (2_000_000_000, 3)], []]
