@@ -5,6 +5,7 @@ from __future__ import annotations
 from itertools import combinations
 
 from bayesmill import jobs
+from bayesmill.operators.near_duplicates import shared_band_keys
 
 
 def test_near_duplicates_against_brute_force(spark, data_root):
@@ -21,3 +22,9 @@ def test_near_duplicates_against_brute_force(spark, data_root):
     assert all(abs(exact[p] - j) < 1e-12 for p, j in got.items())
     strong = [p for p, j in exact.items() if j >= 0.9]
     assert sum(p in got for p in strong) >= 0.95 * len(strong)
+
+
+def test_one_common_band_makes_no_candidate(spark):
+    sigs = spark.createDataFrame([([1, 2, 3, 4, 5, 6],), ([1, 2, 0, 0, 0, 0],), ([1, 2, 0, 0, 5, 6],), ([5, 6, 1, 2, 3, 4],)], "sig array<bigint>")
+    keys = [set(r[0]) for r in sigs.select(shared_band_keys("sig", 2, 3)).collect()]
+    assert [len(keys[0] & other) for other in keys] == [3, 0, 1, 0]
