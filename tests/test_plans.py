@@ -56,3 +56,7 @@ def test_terms_are_counted_and_hashed_inside_their_document(spark, data_root):
     """No aggregation over the occurrences or buckets of a corpus, which would be sorted on disk."""
     text = plan_text(jobs.hash_feature_grid_job(spark, f"{data_root}/sf0.01"))
     assert not re.search(r"Aggregate\(keys=\[[^]]*(idx|term)#", text)
+
+
+def test_rotation_sorts_no_cells(spark, data_root):
+    assert "SortAggregate" not in plan_text(jobs.test_fold_rotation(spark, f"{data_root}/sf0.01"))
