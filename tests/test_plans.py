@@ -60,3 +60,7 @@ def test_terms_are_counted_and_hashed_inside_their_document(spark, data_root):
 
 def test_rotation_sorts_no_cells(spark, data_root):
     assert "SortAggregate" not in plan_text(jobs.test_fold_rotation(spark, f"{data_root}/sf0.01"))
+
+
+def test_refitted_rotation_sorts_no_cells(spark, data_root):
+    assert "SortAggregate" not in plan_text(jobs.refit_test_fold_rotation(spark, f"{data_root}/sf0.01"))
