@@ -30,6 +30,15 @@ def estimates(docs: list[float], mass: list[list[float]], smoothing: float) -> t
     return *priors, *[[log((m + smoothing) / (sum(row) + len(row) * smoothing)) for m in row] for row in mass]
 
 
+def bucket_shares(vectors: DataFrame, model: DataFrame) -> DataFrame:
+    """Bucket sums of the messages in either class by their probabilities under ``model`` (one row); idx -1 counts the messages."""
+    is_spam = 1 / (1 + F.exp(score(0) - score(1)))
+    sums = F.concat("buckets", F.array(F.struct(F.lit(-1).cast("long").alias("idx"), F.lit(1).cast("long").alias("value"))))
+    # The probability has a select of its own: beside inline, it would be computed again for each bucket.
+    spread = vectors.join(F.broadcast(model)).select("buckets", is_spam.alias("spam")).select("spam", F.inline(sums))
+    return spread.groupBy("idx").agg(F.sum(F.col("value") * (1 - F.col("spam"))), F.sum(F.col("value") * F.col("spam")))
+
+
 def self_training(experiment: HashExperiment, messages: DataFrame, stop_words: DataFrame | None, rounds: int = 10) -> DataFrame:
     """One row per round: expected spam among the messages, and the metrics of that round's model on the test fold.
 
@@ -52,14 +61,10 @@ def self_training(experiment: HashExperiment, messages: DataFrame, stop_words: D
     bags = term_bags(messages.withColumnRenamed("body", "text"), stop_words, keep=keep)
     hash_vectors(bags, [size], cfg.signed, keep=keep).select("message_id", "buckets").write.parquet(folder)
     vectors = spark.read.parquet(folder)
-    is_spam = 1 / (1 + F.exp(score(0) - score(1)))
-    sums = F.concat("buckets", F.array(F.struct(F.lit(-1).cast("long").alias("idx"), F.lit(1).cast("long").alias("value"))))  # -1: the message itself
     models, expected, model = [], [], estimates(docs, mass, cfg.smoothing)
     for number in range(rounds + 1):
         models.append((number, *model))
-        current = F.broadcast(spark.createDataFrame(models[-1:], MODEL))  # one row
-        shares = (vectors.join(current).select(is_spam.alias("spam"), F.inline(sums)).groupBy("idx")
-                  .agg(F.sum(F.col("value") * (1 - F.col("spam"))), F.sum(F.col("value") * F.col("spam"))).collect())
+        shares = bucket_shares(vectors, spark.createDataFrame(models[-1:], MODEL)).collect()
         soft = {r[0]: (r[1], r[2]) for r in shares}
         mail = soft.pop(-1, (0.0, 0.0))
         expected.append((number, float(mail[1])))

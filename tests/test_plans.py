@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
 from bayesmill import jobs
+from bayesmill.plans.selftraining import MODEL, bucket_shares
 
 
 def plan_text(df) -> str:
@@ -64,3 +67,9 @@ def test_rotation_sorts_no_cells(spark, data_root):
 
 def test_refitted_rotation_sorts_no_cells(spark, data_root):
     assert "SortAggregate" not in plan_text(jobs.refit_test_fold_rotation(spark, f"{data_root}/sf0.01"))
+
+
+def test_probabilities_of_messages_are_computed_before_their_buckets_are_spread(spark):
+    vectors = spark.range(3).select(F.array(F.struct(F.lit(0).cast("long").alias("idx"), F.col("id").alias("value"))).alias("buckets"))
+    text = plan_text(bucket_shares(vectors, spark.createDataFrame([(0, -1.0, -1.0, [-1.0], [-2.0])], MODEL)))
+    assert "EXP(" not in text[:text.index("Generate")] and "EXP(" in text
