@@ -7,6 +7,7 @@ import re
 from pyspark.sql import functions as F
 
 from bayesmill import jobs
+from bayesmill.operators.text import term_bags_by_stop_list
 from bayesmill.plans.selftraining import MODEL, bucket_shares
 
 
@@ -73,3 +74,9 @@ def test_probabilities_of_messages_are_computed_before_their_buckets_are_spread(
     vectors = spark.range(3).select(F.array(F.struct(F.lit(0).cast("long").alias("idx"), F.col("id").alias("value"))).alias("buckets"))
     text = plan_text(bucket_shares(vectors, spark.createDataFrame([(0, -1.0, -1.0, [-1.0], [-2.0])], MODEL)))
     assert "EXP(" not in text[:text.index("Generate")] and "EXP(" in text
+
+
+def test_stop_lists_are_compared_inside_each_document(spark, data_root):
+    words = spark.createDataFrame([("x", "the")], "stop_list string, word string")
+    text = plan_text(term_bags_by_stop_list(jobs.documents(spark, f"{data_root}/sf0.01"), words, ["none", "x"]))
+    assert text.count("Exchange") == 1 and "Join" not in text
