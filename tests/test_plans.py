@@ -80,3 +80,16 @@ def test_stop_lists_are_compared_inside_each_document(spark, data_root):
     words = spark.createDataFrame([("x", "the")], "stop_list string, word string")
     text = plan_text(term_bags_by_stop_list(jobs.documents(spark, f"{data_root}/sf0.01"), words, ["none", "x"]))
     assert text.count("Exchange") == 1 and "Join" not in text
+
+
+def test_reports_score_each_document_once(spark, data_root):
+    """The pooled rows are sums of the laps' rows, not a second pass over the corpus."""
+    d = f"{data_root}/sf0.01"
+    hashed, rotated = plan_text(jobs.results_report(spark, d)), plan_text(jobs.refit_test_fold_rotation(spark, d))
+    assert len(re.findall(r"Join \[model#\d+, num_features#\d+, idx#\d+L\]", hashed)) == 1
+    assert len(re.findall(r"Join \[fold#\d+, num_features#\d+, idx#\d+L\]", rotated)) == 1
+
+
+def test_forward_evaluation_stores_vectors_compressed(spark, data_root):
+    text = plan_text(jobs.forward_in_time_evaluation(spark, f"{data_root}/sf0.01"))
+    assert re.search(r"FileScan parquet \[[^]]*buckets#", text)
