@@ -7,7 +7,9 @@ import re
 from pyspark.sql import functions as F
 
 from bayesmill import jobs
+from bayesmill.config import ExperimentConfig
 from bayesmill.operators.text import term_bags_by_stop_list
+from bayesmill.plans.experiment import HashExperiment
 from bayesmill.plans.selftraining import MODEL, bucket_shares
 
 
@@ -62,6 +64,13 @@ def test_terms_are_counted_and_hashed_inside_their_document(spark, data_root):
     assert not re.search(r"Aggregate\(keys=\[[^]]*(idx|term)#", text)
 
 
+def test_experiments_hash_inside_each_document(spark, data_root):
+    """The text is shuffled once, and no hashed cell is grouped before it is stored."""
+    mail, stop = jobs.inputs(spark, f"{data_root}/sf0.01")
+    text = plan_text(HashExperiment(spark, mail, stop, ExperimentConfig(), materialize=False).cells)
+    assert text.count("Exchange") == 1 and not re.search(r"Aggregate\(keys=\[[^]]*(idx|term)#", text)
+
+
 def test_rotation_sorts_no_cells(spark, data_root):
     assert "SortAggregate" not in plan_text(jobs.test_fold_rotation(spark, f"{data_root}/sf0.01"))
 
